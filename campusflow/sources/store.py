@@ -29,6 +29,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """CSV with a header line; values holding commas, quotes or newlines are
     double-quoted with inner quotes doubled, and text stays UTF-8."""
     (df.write.mode(mode).option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 
