@@ -36,3 +36,34 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One JSON object per line; null fields are left out of each object."""
     df.write.mode(mode).option("ignoreNullFields", True).json(path)
+
+
+class RunOutputs:
+    """Where one run of a job writes.
+
+    Append-only tables (outbox, audit log, quarantine) get a new
+    ``batch=<run>`` folder per run, so the table is the union of its batches
+    and a rerun never rewrites earlier rows. Snapshots of changed tables go
+    to a new ``run=<run>`` folder, never over the snapshot that was read.
+    """
+
+    def __init__(self, spark, job: str, out_dir: str | None = None):
+        import uuid
+
+        from campusflow.session import output_root
+        self.spark = spark
+        self.job = job
+        self.run_id = uuid.uuid4().hex[:12]
+        self.root = (out_dir or output_root(spark)).rstrip("/")
+
+    def batch(self, table: str) -> str:
+        return f"{self.root}/{table}/batch={self.run_id}"
+
+    def snapshot(self, table: str) -> str:
+        return f"{self.root}/snapshots/{table}/run={self.run_id}"
+
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine/{self.job}/batch={self.run_id}"
+
+    def work(self, name: str) -> str:
+        return f"{self.root}/work/{self.job}/run={self.run_id}/{name}"
