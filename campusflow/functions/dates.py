@@ -63,3 +63,11 @@ def in_day_range(col: Column, start_date, end_date) -> Column:
 def fractional_days(start: Column, end: Column) -> Column:
     """``end - start`` in days, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(86_400_000_000.0)
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def epoch_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 of a ``TIMESTAMP_NTZ``, free of any time zone."""
+    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), col)

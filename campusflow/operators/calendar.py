@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campusflow.functions.dates import day_bounds, ts_lit
+from campusflow.functions.dates import day_bounds, epoch_micros, ts_lit
 
 RECURRING = ("daily", "weekly", "monthly")
 
@@ -180,8 +180,7 @@ def admit_events(events: DataFrame) -> DataFrame:
         "id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
     timed = good.where(F.col("programme_id").isNotNull()).select(
         "id", "programme_id", "created_at",
-        F.unix_micros(F.col("start_time").cast("timestamp")).alias("s"),
-        F.unix_micros(F.col("end_time").cast("timestamp")).alias("e"))
+        epoch_micros(F.col("start_time")).alias("s"), epoch_micros(F.col("end_time")).alias("e"))
     order = Window.partitionBy("programme_id").orderBy("s", "id")
     reach = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts_new = F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0)
