@@ -315,3 +315,35 @@ def add_programmes(programmes: DataFrame, requests: DataFrame, levels: DataFrame
     out_levels = numbered.select((F.col("_max") + F.col("_rank")).alias("id"), "programme_id",
                                  "level_name", "created_at")
     return new.drop("levels"), out_levels
+
+
+def _append_with_ids(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Number a request batch after the current maximum id, in seq order."""
+    max_id = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    ranked = rank_in_sequence(batch.dropDuplicates(["seq"]), "seq", "_rank")
+    return (ranked.join(max_id.hint("broadcast"))
+            .withColumn("id", F.col("_max") + F.col("_rank")).drop("_max", "_rank"))
+
+
+def append_uploads(documents: DataFrame, uploads: DataFrame) -> DataFrame:
+    """New document rows for uploads (seq, student_id, document_type, file_path, uploaded_at):
+    pending, no feedback, not yet verified."""
+    rows = _append_with_ids(documents, uploads)
+    return rows.select("id", "student_id", "document_type", "file_path",
+                       F.lit("pending").alias("status"),
+                       F.lit(None).cast("string").alias("admin_feedback"), "uploaded_at",
+                       F.lit(None).cast("timestamp_ntz").alias("verified_at"),
+                       F.lit(None).cast("bigint").alias("verified_by"))
+
+
+def register_devices(devices: DataFrame, registrations: DataFrame) -> DataFrame:
+    """New device rows for (seq, user_id, device_token, platform, registered_at)."""
+    return _append_with_ids(devices, registrations).select(
+        "id", "user_id", "device_token", "platform", "registered_at")
+
+
+def append_audit(audit: DataFrame, rows: DataFrame, administrators: DataFrame) -> DataFrame:
+    """Audit rows (seq, admin_id, action, description, timestamp) whose administrator exists."""
+    known = rows.join(administrators.select(F.col("id").alias("admin_id")), "admin_id", "left_semi")
+    return _append_with_ids(audit, known).select("id", "admin_id", "action", "description",
+                                                 "timestamp")
