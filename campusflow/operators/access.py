@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from campusflow.functions.dates import epoch_micros
 from campusflow.functions.formats import ip_version, valid_ip
+from campusflow.session import ship_package
 
 MICROS = 1_000_000
 BUCKET_SECONDS = 3600
@@ -60,8 +61,9 @@ def sessionize(rows: DataFrame, key: str, gap_seconds: int,
 
 
 RATE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("allowed", T.BooleanType()),
-    T.StructField("reason", T.StringType()), T.StructField("window_start_us", T.LongType())])
+    T.StructField("id", T.LongType()), T.StructField("ip", T.StringType()),
+    T.StructField("ts", T.TimestampNTZType()), T.StructField("allowed", T.BooleanType()),
+    T.StructField("reason", T.StringType()), T.StructField("window_start", T.TimestampNTZType())])
 
 
 def rate_fold(t: np.ndarray, limit: int, window_us: int,
@@ -87,13 +89,24 @@ def rate_fold(t: np.ndarray, limit: int, window_us: int,
     return allowed, starts, ws, count
 
 
+def rate_decisions(rows: pd.DataFrame, limit: int, window_us: int, state: dict | None = None):
+    """Decide sorted requests (id, ip, ts, t) from a key's state; returns (decisions, state)."""
+    ws = None if state is None else int(state["ws"])
+    count = 0 if state is None else int(state["count"])
+    t = rows["t"].to_numpy()
+    allowed, starts, ws, count = rate_fold(t, limit, window_us, ws, count)
+    ts = pd.to_datetime(rows["ts"])
+    out = pd.DataFrame({
+        "id": rows["id"].to_numpy(), "ip": rows["ip"].to_numpy(), "ts": ts.to_numpy(),
+        "allowed": allowed, "reason": np.where(allowed, None, "rate_limited"),
+        "window_start": (ts + pd.to_timedelta(starts - t, unit="us")).to_numpy()})
+    return out, {"ws": ws, "count": count}
+
+
 def _rate_group(limit: int, window_us: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["t", "id"], kind="mergesort")
-        allowed, starts, _, _ = rate_fold(pdf["t"].to_numpy(), limit, window_us)
-        return pd.DataFrame({"id": pdf["id"].to_numpy(), "allowed": allowed,
-                             "reason": np.where(allowed, None, "rate_limited"),
-                             "window_start_us": starts})
+        return rate_decisions(pdf, limit, window_us)[0]
     return run
 
 
@@ -104,24 +117,23 @@ def requests_once(log: DataFrame) -> DataFrame:
 
 def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> DataFrame:
     """Per-address anchored-window rate limit; invalid or null addresses are denied."""
+    ship_package(log.sparkSession)
     reqs = requests_once(log).select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"))
     ok = valid_ip(F.col("ip"))
     invalid = reqs.where(~ok).select("id", "ip", "ts", F.lit(False).alias("allowed"),
                                      F.lit("invalid_ip").alias("reason"),
                                      F.lit(None).cast("timestamp_ntz").alias("window_start"))
     valid = sessionize(reqs.where(ok), "ip", window_seconds)
-    decided = (valid.select("ip", "session", "id", "t")
+    decided = (valid.select("ip", "session", "id", "ts", "t")
                .groupBy("ip", "session")
                .applyInPandas(_rate_group(limit, window_seconds * MICROS), RATE_SCHEMA))
-    out = decided.join(reqs.select("id", "ip", "ts", "t"), "id").select(
-        "id", "ip", "ts", "allowed", "reason",
-        F.timestamp_add("MICROSECOND", F.col("window_start_us") - F.col("t"), F.col("ts"))
-        .alias("window_start"))
-    return invalid.unionByName(out)
+    return invalid.unionByName(decided)
 
 
-LOCK_SCHEMA = T.StructType([T.StructField("id", T.LongType()),
-                            T.StructField("outcome", T.StringType())])
+LOCK_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("username", T.StringType()),
+    T.StructField("ip", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("outcome", T.StringType())])
 
 
 def lockout_fold(t: np.ndarray, success: np.ndarray, max_attempts: int, ttl_us: int | None,
@@ -145,12 +157,24 @@ def lockout_fold(t: np.ndarray, success: np.ndarray, max_attempts: int, ttl_us:
     return out, failures, first
 
 
+def lockout_decisions(rows: pd.DataFrame, max_attempts: int, ttl_us: int | None,
+                      state: dict | None = None):
+    """Decide sorted attempts (id, username, ip, ts, t, success); returns (decisions, state)."""
+    failures = 0 if state is None else int(state["failures"])
+    first = None if state is None or pd.isna(state["first"]) else int(state["first"])
+    outcomes, failures, first = lockout_fold(rows["t"].to_numpy(),
+                                             rows["success"].to_numpy(dtype=bool),
+                                             max_attempts, ttl_us, failures, first)
+    out = pd.DataFrame({"id": rows["id"].to_numpy(), "username": rows["username"].to_numpy(),
+                        "ip": rows["ip"].to_numpy(), "ts": pd.to_datetime(rows["ts"]).to_numpy(),
+                        "outcome": outcomes})
+    return out, {"failures": failures, "first": first}
+
+
 def _lock_group(max_attempts: int, ttl_us: int | None):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["t", "id"], kind="mergesort")
-        out, _, _ = lockout_fold(pdf["t"].to_numpy(), pdf["success"].to_numpy(dtype=bool),
-                                 max_attempts, ttl_us)
-        return pd.DataFrame({"id": pdf["id"].to_numpy(), "outcome": out})
+        return lockout_decisions(pdf, max_attempts, ttl_us)[0]
     return run
 
 
@@ -167,19 +191,18 @@ def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None
     session; otherwise a quiet gap of at least ttl resets the state, which
     splits the history into independent sessions.
     """
+    ship_package(log.sparkSession)
     attempts = login_attempts(log).select("id", "username", "ip", "ts", "success",
                                           epoch_micros(F.col("ts")).alias("t"))
     if ttl_seconds is None:
         grouped = attempts.withColumn("session", F.lit(0).cast("bigint"))
     else:
         grouped = sessionize(attempts, "username", ttl_seconds)
-    decided = (grouped.select("username", "session", "id", "t", "success")
-               .groupBy("username", "session")
-               .applyInPandas(_lock_group(max_attempts,
-                                          None if ttl_seconds is None else ttl_seconds * MICROS),
-                              LOCK_SCHEMA))
-    return decided.join(attempts.select("id", "username", "ip", "ts"), "id").select(
-        "id", "username", "ip", "ts", "outcome")
+    return (grouped.select("username", "session", "id", "ip", "ts", "t", "success")
+            .groupBy("username", "session")
+            .applyInPandas(_lock_group(max_attempts,
+                                       None if ttl_seconds is None else ttl_seconds * MICROS),
+                           LOCK_SCHEMA))
 
 
 def security_audit(lockouts: DataFrame, limits: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.functions.dates import day_bounds, epoch_micros, ts_lit
+from campusflow.session import ship_package
 
 RECURRING = ("daily", "weekly", "monthly")
 
@@ -171,6 +172,7 @@ def admit_events(events: DataFrame) -> DataFrame:
     events are split into clusters of transitively overlapping intervals
     per programme, and each cluster is folded on its own in a pandas task.
     """
+    ship_package(events.sparkSession)
     valid = (F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
              & (F.col("start_time") < F.col("end_time")))
     invalid = events.where(~valid | valid.isNull()).select(

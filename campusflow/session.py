@@ -54,10 +54,41 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or run streams need it; clusters set it, tests set
-    their own scratch folder.
+    Jobs that cut lineage or run streams need it. Clusters set it; where it is
+    unset, a folder beside the job outputs is chosen and recorded in the session.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = output_root(spark) + "/checkpoints"
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers before a pandas-UDF stage runs.
+
+    The package is zipped once per application and added with ``addPyFile``,
+    which distributes it to every executor; installed copies make this a no-op
+    in effect.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="campusflow-pyfiles-")
+    archive = os.path.join(folder, "campusflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, names in os.walk(here):
+            for name in names:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("campusflow", os.path.relpath(full, here)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
