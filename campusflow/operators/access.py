@@ -65,20 +65,30 @@ RATE_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampNTZType()), T.StructField("allowed", T.BooleanType()),
     T.StructField("reason", T.StringType()), T.StructField("window_start", T.TimestampNTZType())])
 
+LOCK_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("username", T.StringType()),
+    T.StructField("ip", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("outcome", T.StringType())])
+
 
-def rate_fold(t: np.ndarray, limit: int, window_us: int,
-              ws: int | None = None, count: int = 0) -> tuple[np.ndarray, np.ndarray, int | None, int]:
-    """Anchored-window limit over sorted times; returns (allowed, window starts, final state).
+def rate_fold(keys: list, t: list, limit: int, window_us: int, init: dict | None = None):
+    """Anchored-window limit over rows sorted by (key, t, id).
 
-    A window opens at a request when none is open or the open one has
-    expired; inside it the first ``limit`` requests pass. Denials never
-    extend or reset the window.
+    A window opens at a request when its key has none open or the open one
+    has expired; inside it the first ``limit`` requests pass. Denials never
+    extend or reset the window. ``init`` maps a key to its (window start,
+    count) before these rows. Returns (allowed, window starts, final states).
     """
-    n = len(t)
-    allowed = np.zeros(n, dtype=bool)
-    starts = np.zeros(n, dtype=np.int64)
-    for i in range(n):
-        ti = int(t[i])
+    init = init or {}
+    final: dict = {}
+    allowed = [False] * len(t)
+    starts = [0] * len(t)
+    current = object()
+    ws, count = None, 0
+    for i, (k, ti) in enumerate(zip(keys, t)):
+        if k != current:
+            current = k
+            ws, count = init.get(k, (None, 0))
         if ws is None or ti >= ws + window_us:
             ws, count = ti, 1
             allowed[i] = True
@@ -86,67 +96,48 @@ def rate_fold(t: np.ndarray, limit: int, window_us: int,
             count += 1
             allowed[i] = True
         starts[i] = ws
-    return allowed, starts, ws, count
+        final[k] = (ws, count)
+    return allowed, starts, final
 
 
-def rate_decisions(rows: pd.DataFrame, limit: int, window_us: int, state: dict | None = None):
-    """Decide sorted requests (id, ip, ts, t) from a key's state; returns (decisions, state)."""
-    ws = None if state is None else int(state["ws"])
-    count = 0 if state is None else int(state["count"])
-    t = rows["t"].to_numpy()
-    allowed, starts, ws, count = rate_fold(t, limit, window_us, ws, count)
+def rate_decisions(rows: pd.DataFrame, keys: list, limit: int, window_us: int,
+                   init: dict | None = None):
+    """Decision frame for sorted requests (id, ip, ts, t); returns (decisions, final states)."""
+    t = rows["t"].tolist()
+    allowed, starts, final = rate_fold(keys, t, limit, window_us, init)
+    allowed = np.asarray(allowed, dtype=bool)
     ts = pd.to_datetime(rows["ts"])
+    shift = np.asarray(starts, dtype=np.int64) - np.asarray(t, dtype=np.int64)
     out = pd.DataFrame({
         "id": rows["id"].to_numpy(), "ip": rows["ip"].to_numpy(), "ts": ts.to_numpy(),
         "allowed": allowed, "reason": np.where(allowed, None, "rate_limited"),
-        "window_start": (ts + pd.to_timedelta(starts - t, unit="us")).to_numpy()})
-    return out, {"ws": ws, "count": count}
-
-
-def _rate_group(limit: int, window_us: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "id"], kind="mergesort")
-        return rate_decisions(pdf, limit, window_us)[0]
-    return run
-
-
-def requests_once(log: DataFrame) -> DataFrame:
-    """One row per request id (redelivered copies are identical)."""
-    return log.dropDuplicates(["id"])
-
-
-def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> DataFrame:
-    """Per-address anchored-window rate limit; invalid or null addresses are denied."""
-    ship_package(log.sparkSession)
-    reqs = requests_once(log).select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"))
-    ok = valid_ip(F.col("ip"))
-    invalid = reqs.where(~ok).select("id", "ip", "ts", F.lit(False).alias("allowed"),
-                                     F.lit("invalid_ip").alias("reason"),
-                                     F.lit(None).cast("timestamp_ntz").alias("window_start"))
-    valid = sessionize(reqs.where(ok), "ip", window_seconds)
-    decided = (valid.select("ip", "session", "id", "ts", "t")
-               .groupBy("ip", "session")
-               .applyInPandas(_rate_group(limit, window_seconds * MICROS), RATE_SCHEMA))
-    return invalid.unionByName(decided)
-
+        "window_start": (ts + pd.to_timedelta(shift, unit="us")).to_numpy()})
+    return out, final
 
-LOCK_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("username", T.StringType()),
-    T.StructField("ip", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("outcome", T.StringType())])
 
+def lockout_fold(keys: list, t: list, success: list, max_attempts: int, ttl_us: int | None,
+                 init: dict | None = None):
+    """Lockout over attempts sorted by (key, t, id); ``init`` maps a key to (failures, first).
 
-def lockout_fold(t: np.ndarray, success: np.ndarray, max_attempts: int, ttl_us: int | None,
-                 failures: int = 0, first: int | None = None):
-    """Lockout over sorted attempts; returns (outcomes, final failures, first failure time)."""
-    out = np.empty(len(t), dtype=object)
-    for i in range(len(t)):
-        ti = int(t[i])
+    Before each attempt an expired count (ttl passed since the first failure)
+    resets. A key at ``max_attempts`` failures is locked and the attempt
+    changes nothing; a success resets; a failure counts. Returns (outcomes,
+    final states).
+    """
+    init = init or {}
+    final: dict = {}
+    out = [None] * len(t)
+    current = object()
+    failures, first = 0, None
+    for i, (k, ti, ok) in enumerate(zip(keys, t, success)):
+        if k != current:
+            current = k
+            failures, first = init.get(k, (0, None))
         if failures > 0 and ttl_us is not None and ti >= first + ttl_us:
             failures, first = 0, None
         if failures >= max_attempts:
             out[i] = "locked"
-        elif success[i]:
+        elif ok:
             out[i] = "allowed"
             failures, first = 0, None
         else:
@@ -154,30 +145,64 @@ def lockout_fold(t: np.ndarray, success: np.ndarray, max_attempts: int, ttl_us:
             if failures == 0:
                 first = ti
             failures += 1
-    return out, failures, first
+        final[k] = (failures, first)
+    return out, final
 
 
-def lockout_decisions(rows: pd.DataFrame, max_attempts: int, ttl_us: int | None,
-                      state: dict | None = None):
-    """Decide sorted attempts (id, username, ip, ts, t, success); returns (decisions, state)."""
-    failures = 0 if state is None else int(state["failures"])
-    first = None if state is None or pd.isna(state["first"]) else int(state["first"])
-    outcomes, failures, first = lockout_fold(rows["t"].to_numpy(),
-                                             rows["success"].to_numpy(dtype=bool),
-                                             max_attempts, ttl_us, failures, first)
+def lockout_decisions(rows: pd.DataFrame, keys: list, max_attempts: int, ttl_us: int | None,
+                      init: dict | None = None):
+    """Decision frame for sorted attempts (id, username, ip, ts, t, success)."""
+    outcomes, final = lockout_fold(keys, rows["t"].tolist(), rows["success"].tolist(),
+                                   max_attempts, ttl_us, init)
     out = pd.DataFrame({"id": rows["id"].to_numpy(), "username": rows["username"].to_numpy(),
                         "ip": rows["ip"].to_numpy(), "ts": pd.to_datetime(rows["ts"]).to_numpy(),
                         "outcome": outcomes})
-    return out, {"failures": failures, "first": first}
+    return out, final
+
 
+def _folder(decide, key: str):
+    """mapInPandas body: fold a partition sorted by (key, session, t, id), batch by batch.
 
-def _lock_group(max_attempts: int, ttl_us: int | None):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["t", "id"], kind="mergesort")
-        return lockout_decisions(pdf, max_attempts, ttl_us)[0]
+    A key's rows may straddle two Arrow batches, so the last key's state is
+    carried into the next batch.
+    """
+    def run(batches):
+        carry: dict = {}
+        for pdf in batches:
+            keys = list(zip(pdf[key].tolist(), pdf["session"].tolist()))
+            out, final = decide(pdf, keys, carry)
+            carry = {keys[-1]: final[keys[-1]]} if keys else {}
+            yield out
     return run
 
 
+def requests_once(log: DataFrame) -> DataFrame:
+    """One row per request id (redelivered copies are identical)."""
+    return log.dropDuplicates(["id"])
+
+
+def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> DataFrame:
+    """Per-address anchored-window rate limit; invalid or null addresses are denied.
+
+    Sessions are hash-partitioned by (address, session) and sorted inside
+    each partition, so one Python loop per Arrow batch folds many sessions.
+    """
+    ship_package(log.sparkSession)
+    reqs = requests_once(log).select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"))
+    ok = valid_ip(F.col("ip"))
+    invalid = reqs.where(~ok).select("id", "ip", "ts", F.lit(False).alias("allowed"),
+                                     F.lit("invalid_ip").alias("reason"),
+                                     F.lit(None).cast("timestamp_ntz").alias("window_start"))
+    window_us = window_seconds * MICROS
+    decide = lambda pdf, keys, init: rate_decisions(pdf, keys, limit, window_us, init)
+    decided = (sessionize(reqs.where(ok), "ip", window_seconds)
+               .select("ip", "session", "id", "ts", "t")
+               .repartition("ip", "session")
+               .sortWithinPartitions("ip", "session", "t", "id")
+               .mapInPandas(_folder(decide, "ip"), RATE_SCHEMA))
+    return invalid.unionByName(decided)
+
+
 def login_attempts(log: DataFrame) -> DataFrame:
     """Sign-in attempts: '/login' rows with a username and a result, one per id."""
     return requests_once(log.where((F.col("path") == "/login") & F.col("username").isNotNull()
@@ -198,11 +223,12 @@ def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None
         grouped = attempts.withColumn("session", F.lit(0).cast("bigint"))
     else:
         grouped = sessionize(attempts, "username", ttl_seconds)
+    ttl_us = None if ttl_seconds is None else ttl_seconds * MICROS
+    decide = lambda pdf, keys, init: lockout_decisions(pdf, keys, max_attempts, ttl_us, init)
     return (grouped.select("username", "session", "id", "ip", "ts", "t", "success")
-            .groupBy("username", "session")
-            .applyInPandas(_lock_group(max_attempts,
-                                       None if ttl_seconds is None else ttl_seconds * MICROS),
-                           LOCK_SCHEMA))
+            .repartition("username", "session")
+            .sortWithinPartitions("username", "session", "t", "id")
+            .mapInPandas(_folder(decide, "username"), LOCK_SCHEMA))
 
 
 def security_audit(lockouts: DataFrame, limits: DataFrame) -> DataFrame:

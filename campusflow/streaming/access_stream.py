@@ -20,8 +20,8 @@ from campusflow.streaming.keyed_fold import FoldSpec, KeyedFoldStream
 def rate_spec(limit: int = 100, window_seconds: int = 60) -> FoldSpec:
     window_us = window_seconds * MICROS
 
-    def fold(rows: pd.DataFrame, state: dict | None):
-        return rate_decisions(rows, limit, window_us, state)
+    def fold(rows: pd.DataFrame, keys: list, states: dict):
+        return rate_decisions(rows, keys, limit, window_us, states)
 
     return FoldSpec(
         name="rate_limit", key="ip", columns=["id", "ts", "ip"],
@@ -39,8 +39,8 @@ def rate_spec(limit: int = 100, window_seconds: int = 60) -> FoldSpec:
 def lockout_spec(max_attempts: int = 3, ttl_seconds: int | None = 1800) -> FoldSpec:
     ttl_us = None if ttl_seconds is None else ttl_seconds * MICROS
 
-    def fold(rows: pd.DataFrame, state: dict | None):
-        return lockout_decisions(rows, max_attempts, ttl_us, state)
+    def fold(rows: pd.DataFrame, keys: list, states: dict):
+        return lockout_decisions(rows, keys, max_attempts, ttl_us, states)
 
     def expired(wm):
         done = F.col("failures") == 0

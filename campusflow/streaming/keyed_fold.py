@@ -49,7 +49,7 @@ class FoldSpec:
     immediate: Callable[[DataFrame], DataFrame] | None   # decisions needing no state
     decision_schema: T.StructType
     state_schema: T.StructType                           # per-key state, without the key
-    fold: Callable[[pd.DataFrame, dict | None], tuple[pd.DataFrame, dict | None]]
+    fold: Callable[[pd.DataFrame, list, dict], tuple[pd.DataFrame, dict]]  # rows, keys, states
     expired: Callable[[Column], Column]                  # state rows to drop, given a watermark
 
 
@@ -124,34 +124,56 @@ class KeyedFoldStream:
 
     # -- one batch --------------------------------------------------------
     def _fold(self, released: DataFrame, states: DataFrame) -> DataFrame:
+        """Fold released rows onto saved key states.
+
+        States and rows are hash-partitioned by key and sorted so that a key's
+        state row comes just before its rows in time order; one Python loop
+        per Arrow batch then folds every key of the partition. Output rows are
+        decisions (``_kind`` 'd') and final key states (``_kind`` 's').
+        """
         spec = self.spec
+        key = spec.key
+        state_names = [f.name for f in spec.state_schema.fields]
+        row_names = [f.name for f in self.row_struct.fields]
         dec_fields = spec.decision_schema.fields
         out_schema = T.StructType([T.StructField("_kind", T.StringType())] + dec_fields
                                   + [T.StructField("_key", T.StringType())]
                                   + spec.state_schema.fields)
-        dec_names = [f.name for f in dec_fields]
-        state_names = [f.name for f in spec.state_schema.fields]
-        key = spec.key
+        out_names = [f.name for f in out_schema.fields]
+        rows = released.select(*row_names, *[F.lit(None).cast(f.dataType).alias(f.name)
+                                             for f in spec.state_schema.fields],
+                               F.lit(0).alias("_st"))
+        saved = states.select(*[F.col(key) if n == key else
+                                F.lit(None).cast(self.row_struct[n].dataType).alias(n)
+                                for n in row_names], *state_names, F.lit(1).alias("_st"))
+        both = (rows.unionByName(saved).repartition(key)
+                .sortWithinPartitions(key, F.desc("_st"), "t", "id"))
+        decide = spec.fold
+
+        def run(batches):
+            known: dict = {}
+            for pdf in batches:
+                is_state = pdf["_st"].to_numpy() == 1
+                for k, *vals in pdf.loc[is_state, [key] + state_names].itertuples(index=False):
+                    known[k] = tuple(None if pd.isna(v) else int(v) for v in vals)
+                data = pdf.loc[~is_state]
+                if len(data):
+                    decisions, final = decide(data, data[key].tolist(), known)
+                    known.update(final)
+                    out = decisions.assign(_kind="d")
+                    for c in out_names:
+                        if c not in out.columns:
+                            out[c] = None
+                    yield out[out_names]
+            if known:
+                st = pd.DataFrame([(k, *v) for k, v in known.items()], columns=["_key"] + state_names)
+                st["_kind"] = "s"
+                for c in out_names:
+                    if c not in st.columns:
+                        st[c] = None
+                yield st[out_names]
 
-        def run(rows: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
-            k = rows[key].iloc[0] if len(rows) else st[key].iloc[0]
-            state = {c: st[c].iloc[0] for c in state_names} if len(st) else None
-            if len(rows):
-                rows = rows.sort_values(["t", "id"], kind="mergesort")
-                decisions, state = spec.fold(rows, state)
-            else:
-                decisions = pd.DataFrame(columns=dec_names)
-            parts = [decisions.assign(_kind="d")]
-            if state is not None:
-                parts.append(pd.DataFrame([{**state, "_key": k, "_kind": "s"}]))
-            out = pd.concat(parts, ignore_index=True)
-            for c in [f.name for f in out_schema.fields]:
-                if c not in out.columns:
-                    out[c] = None
-            return out[[f.name for f in out_schema.fields]]
-
-        return (released.groupBy(key).cogroup(states.groupBy(key))
-                .applyInPandas(run, out_schema))
+        return both.mapInPandas(run, out_schema)
 
     def _step(self, fresh: DataFrame, batch: str, prev, watermark_all: bool) -> None:
         spec = self.spec

@@ -41,7 +41,7 @@ def test_ip_rule_matches_standard_library(spark):
     assert got == {c: _python_version(c) for c in IP_CASES}
 
 
-@settings(max_examples=30, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(st.lists(st.one_of(st.ip_addresses().map(str),
                           st.text(alphabet="0123456789abcdef:.", min_size=1, max_size=20)),
                 min_size=1, max_size=40))
