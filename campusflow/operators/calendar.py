@@ -130,33 +130,37 @@ ADMISSION_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType())])
 
 
-def _admit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Admit one cluster of mutually reachable events in creation order.
+def _admit_partition(batches):
+    """Admit events of a partition sorted by (programme, cluster, created_at, id).
 
-    Admitted start and end times are kept in two sorted arrays, so asking
-    whether any admitted endpoint lies in [start, end] is a binary search.
+    Admitted start and end times of the current cluster are kept in two
+    sorted lists, so asking whether any admitted endpoint lies in
+    [start, end] is a binary search. A cluster may straddle Arrow batches;
+    its lists carry over.
     """
-    pdf = pdf.sort_values(["created_at", "id"], na_position="first", kind="mergesort")
+    import bisect
+    current = None
     starts: list = []
     ends: list = []
-    accepted = np.zeros(len(pdf), dtype=bool)
-    s_vals = pdf["s"].to_numpy(dtype="int64")
-    e_vals = pdf["e"].to_numpy(dtype="int64")
-    import bisect
-    for i in range(len(pdf)):
-        s, e = s_vals[i], e_vals[i]
-        clash = False
-        for arr in (starts, ends):
-            j = bisect.bisect_left(arr, s)
-            if j < len(arr) and arr[j] <= e:
-                clash = True
-                break
-        if not clash:
-            accepted[i] = True
-            bisect.insort(starts, s)
-            bisect.insort(ends, e)
-    return pd.DataFrame({"id": pdf["id"].to_numpy(), "accepted": accepted,
-                         "reason": np.where(accepted, None, "conflict")})
+    for pdf in batches:
+        keys = list(zip(pdf["programme_id"].tolist(), pdf["cluster"].tolist()))
+        accepted = []
+        for k, s, e in zip(keys, pdf["s"].tolist(), pdf["e"].tolist()):
+            if k != current:
+                current, starts, ends = k, [], []
+            clash = False
+            for arr in (starts, ends):
+                j = bisect.bisect_left(arr, s)
+                if j < len(arr) and arr[j] <= e:
+                    clash = True
+                    break
+            if not clash:
+                bisect.insort(starts, s)
+                bisect.insort(ends, e)
+            accepted.append(not clash)
+        ok = np.asarray(accepted, dtype=bool)
+        yield pd.DataFrame({"id": pdf["id"].to_numpy(), "accepted": ok,
+                            "reason": np.where(ok, None, "conflict")})
 
 
 def admit_events(events: DataFrame) -> DataFrame:
@@ -170,7 +174,8 @@ def admit_events(events: DataFrame) -> DataFrame:
 
     Only events whose intervals overlap can affect each other, so valid
     events are split into clusters of transitively overlapping intervals
-    per programme, and each cluster is folded on its own in a pandas task.
+    per programme; clusters are hash-partitioned, sorted within partitions
+    and folded by one Python loop per Arrow batch.
     """
     ship_package(events.sparkSession)
     valid = (F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
@@ -189,8 +194,10 @@ def admit_events(events: DataFrame) -> DataFrame:
     clustered = (timed.select("*", starts_new.alias("_new"))
                  .select("*", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
                          .alias("cluster")))
-    folded = (clustered.groupBy("programme_id", "cluster")
-              .applyInPandas(_admit_group, ADMISSION_SCHEMA))
+    folded = (clustered.select("programme_id", "cluster", "created_at", "id", "s", "e")
+              .repartition("programme_id", "cluster")
+              .sortWithinPartitions("programme_id", "cluster", "created_at", "id")
+              .mapInPandas(_admit_partition, ADMISSION_SCHEMA))
     return invalid.unionByName(free).unionByName(folded)
 
 
