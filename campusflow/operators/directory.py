@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.dates import midnight, ts_lit
 from campusflow.functions.display import document_badge, student_badge
+from campusflow.operators.sequencing import rank_within_key
 
 
 def _no_filter(value) -> bool:
@@ -130,22 +131,20 @@ def upcoming_events_per_student(students: DataFrame, events: DataFrame, as_of,
 
 def documents_newest_first(documents: DataFrame) -> DataFrame:
     """Each student's documents ranked newest first (ties by lower id, null times last)."""
-    w = Window.partitionBy("student_id").orderBy(F.desc_nulls_last("uploaded_at"), F.asc("id"))
-    return (documents.where(F.col("student_id").isNotNull())
-            .select("student_id", "id", F.row_number().over(w).alias("rank"), "document_type",
-                    "status", "admin_feedback", "uploaded_at"))
+    docs = documents.where(F.col("student_id").isNotNull())
+    ranked = rank_within_key(docs, "student_id", "uploaded_at", "id", descending=True)
+    return ranked.select("student_id", "id", "rank", "document_type", "status", "admin_feedback",
+                         "uploaded_at")
 
 
 def version_history(documents: DataFrame) -> DataFrame:
     """Versions per (student, document type), oldest first; the highest is the latest."""
-    key = ["student_id", "document_type"]
-    w = Window.partitionBy(*key).orderBy(F.asc_nulls_last("uploaded_at"), F.asc("id"))
-    ranked = (documents.where(F.col("student_id").isNotNull())
-              .select("id", *key, F.row_number().over(w).alias("version"), "uploaded_at",
-                      "file_path",
-                      F.count(F.lit(1)).over(Window.partitionBy(*key)).alias("n")))
-    return ranked.select("id", *key, "version", (F.col("version") == F.col("n")).alias("is_latest"),
-                         "uploaded_at", "file_path")
+    docs = documents.where(F.col("student_id").isNotNull()).withColumn(
+        "_key", F.struct("student_id", "document_type"))
+    ranked = rank_within_key(docs, "_key", "uploaded_at", "id", name="version", total="_n")
+    return ranked.select("id", "student_id", "document_type", "version",
+                         (F.col("version") == F.col("_n")).alias("is_latest"), "uploaded_at",
+                         "file_path")
 
 
 def email_lookup(keys: DataFrame, students: DataFrame) -> DataFrame:

@@ -37,3 +37,36 @@ def latest_by(df: DataFrame, key: str, order: str, value_cols: list[str],
     return rows.groupBy(key).agg(
         F.max_by(F.struct(*value_cols), F.col(order)).alias("_latest")
     ).select(key, *[F.col(f"_latest.{c}").alias(c) for c in value_cols])
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def rank_within_key(df: DataFrame, key: str, ts: str, tie: str, descending: bool = False,
+                    name: str = "rank", total: str | None = None,
+                    bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """1-based rank per ``key`` by ``ts`` (ascending or descending, nulls last), ties by ``tie``.
+
+    A key's rows are ranked per calendar-day bucket, and each bucket is
+    offset by the rows of the key's earlier buckets, taken from a running sum
+    over the per-(key, bucket) counts. A key with a huge share of rows is thus
+    spread over its days instead of one task. ``total`` adds the key's row count.
+    """
+    from campusflow.functions.dates import epoch_micros
+
+    last = F.lit(-(2 ** 62) if descending else 2 ** 62)
+    bucket = F.coalesce(F.floor(epoch_micros(F.col(ts)) / F.lit(bucket_micros)), last)
+    order_ts = F.col(ts).desc_nulls_last() if descending else F.col(ts).asc_nulls_last()
+    b = df.withColumn("_b", bucket)
+    local = F.row_number().over(Window.partitionBy(key, "_b").orderBy(order_ts, F.col(tie).asc()))
+    counts = b.groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    order_b = F.col("_b").desc() if descending else F.col("_b").asc()
+    before = Window.partitionBy(key).orderBy(order_b).rowsBetween(Window.unboundedPreceding, -1)
+    summary = counts.select(key, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                            .alias("_offset"),
+                            F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
+    ranked = (b.withColumn("_local", local).join(summary, [key, "_b"])
+              .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")))
+    if total:
+        ranked = ranked.withColumn(total, F.col("_total"))
+    return ranked.drop("_b", "_local", "_offset", "_total")

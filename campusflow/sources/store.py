@@ -7,8 +7,12 @@ plan above it runs only once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from campusflow.session import checkpoint_root, output_root
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
                   partition_by: list[str] | None = None) -> None:
@@ -48,9 +52,6 @@ class RunOutputs:
     """
 
     def __init__(self, spark, job: str, out_dir: str | None = None):
-        import uuid
-
-        from campusflow.session import output_root
         self.spark = spark
         self.job = job
         self.run_id = uuid.uuid4().hex[:12]
@@ -66,4 +67,5 @@ class RunOutputs:
         return f"{self.root}/quarantine/{self.job}/batch={self.run_id}"
 
     def work(self, name: str) -> str:
-        return f"{self.root}/work/{self.job}/run={self.run_id}/{name}"
+        """Intermediate table that cuts a plan's lineage, in the shared checkpoint folder."""
+        return f"{checkpoint_root(self.spark)}/work/{self.job}/run={self.run_id}/{name}"
