@@ -163,6 +163,35 @@ def _admit_partition(batches):
                             "reason": np.where(ok, None, "conflict")})
 
 
+def overlap_clusters(intervals: DataFrame, key: str, bucket_micros: int = 86_400_000_000) -> DataFrame:
+    """Label each interval (columns s, e, id) with ``cluster``: the start of its group of
+    transitively overlapping closed intervals within ``key``.
+
+    An interval opens a cluster when it starts after every earlier-starting
+    interval of its key has ended. The running maximum end is computed per
+    (key, start-day bucket) and carried across buckets through a small
+    per-bucket summary, so a busy key is never sorted in one task.
+    """
+    b = intervals.withColumn("_b", F.floor(F.col("s") / F.lit(bucket_micros)))
+    in_bucket = Window.partitionBy(key, "_b").orderBy("s", "id")
+    before_row = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_reach", F.max("e").over(before_row))
+    per_key = Window.partitionBy(key).orderBy("_b")
+    before_bucket = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    ends = b.groupBy(key, "_b").agg(F.max("e").alias("_bmax"))
+    carry_e = ends.select(key, "_b", F.max("_bmax").over(before_bucket).alias("_carry_e"))
+    b = b.join(carry_e, [key, "_b"])
+    reach = F.greatest(F.col("_reach"), F.col("_carry_e"))
+    b = b.withColumn("_new", reach.isNull() | (F.col("s") > reach))
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_local", F.max(F.when(F.col("_new"), F.col("s"))).over(upto))
+    starts = b.groupBy(key, "_b").agg(F.max(F.when(F.col("_new"), F.col("s"))).alias("_bs"))
+    carry_s = starts.select(key, "_b", F.max("_bs").over(before_bucket).alias("_carry_s"))
+    return (b.join(carry_s, [key, "_b"])
+            .withColumn("cluster", F.coalesce(F.col("_local"), F.col("_carry_s")))
+            .drop("_b", "_reach", "_carry_e", "_new", "_local", "_carry_s"))
+
+
 def admit_events(events: DataFrame) -> DataFrame:
     """Admit events in creation order (created_at, then id).
 
@@ -174,8 +203,9 @@ def admit_events(events: DataFrame) -> DataFrame:
 
     Only events whose intervals overlap can affect each other, so valid
     events are split into clusters of transitively overlapping intervals
-    per programme; clusters are hash-partitioned, sorted within partitions
-    and folded by one Python loop per Arrow batch.
+    per programme (see :func:`overlap_clusters`); clusters are
+    hash-partitioned, sorted within partitions and folded by one Python loop
+    per Arrow batch.
     """
     ship_package(events.sparkSession)
     valid = (F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
@@ -188,12 +218,7 @@ def admit_events(events: DataFrame) -> DataFrame:
     timed = good.where(F.col("programme_id").isNotNull()).select(
         "id", "programme_id", "created_at",
         epoch_micros(F.col("start_time")).alias("s"), epoch_micros(F.col("end_time")).alias("e"))
-    order = Window.partitionBy("programme_id").orderBy("s", "id")
-    reach = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_new = F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0)
-    clustered = (timed.select("*", starts_new.alias("_new"))
-                 .select("*", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
-                         .alias("cluster")))
+    clustered = overlap_clusters(timed, "programme_id")
     folded = (clustered.select("programme_id", "cluster", "created_at", "id", "s", "e")
               .repartition("programme_id", "cluster")
               .sortWithinPartitions("programme_id", "cluster", "created_at", "id")

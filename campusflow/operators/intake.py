@@ -31,13 +31,17 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
     return expr
 
 
+def max_id(table: DataFrame) -> int:
+    """The largest stored id (0 for an empty table), fetched as one scalar."""
+    return table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+
 def _assign_student_ids(outcomes: DataFrame, students: DataFrame) -> DataFrame:
     """student_id = max stored id + rank of the submission among accepted ones by seq."""
-    max_id = students.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
     accepted = rank_in_sequence(outcomes.where(F.col("reason").isNull()).select("seq"),
                                 "seq", "_rank")
-    numbered = accepted.join(max_id.hint("broadcast")).select(
-        "seq", (F.col("_max_id") + F.col("_rank")).alias("student_id"))
+    numbered = accepted.select("seq", (F.lit(max_id(students)) + F.col("_rank"))
+                               .alias("student_id"))
     return outcomes.join(numbered, "seq", "left")
 
 
@@ -295,10 +299,9 @@ def add_programmes(programmes: DataFrame, requests: DataFrame, levels: DataFrame
     Returns the new programme rows (ids after the stored maximum, in seq
     order) and their level rows: the list split on commas, trimmed, blanks dropped.
     """
-    max_id = programmes.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     ranked = rank_in_sequence(requests.dropDuplicates(["seq"]), "seq", "_rank")
-    new = ranked.join(max_id.hint("broadcast")).select(
-        (F.col("_max") + F.col("_rank")).alias("id"), "name", "description",
+    new = ranked.select(
+        (F.lit(max_id(programmes)) + F.col("_rank")).alias("id"), "name", "description",
         F.col("requested_at").alias("created_at"), "levels")
     # Position in the typed list orders levels within a programme; a list is
     # short, so 2**20 positions per programme leave room to spare.
@@ -310,19 +313,16 @@ def add_programmes(programmes: DataFrame, requests: DataFrame, levels: DataFrame
     first_pos = trimmed.groupBy("programme_id", "level_name").agg(
         F.min("pos").alias("pos"), F.first("created_at").alias("created_at"))
     keyed = first_pos.select("*", (F.col("programme_id") * (1 << 20) + F.col("pos")).alias("seq"))
-    max_level = levels.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-    numbered = rank_in_sequence(keyed, "seq", "_rank").join(max_level.hint("broadcast"))
-    out_levels = numbered.select((F.col("_max") + F.col("_rank")).alias("id"), "programme_id",
+    numbered = rank_in_sequence(keyed, "seq", "_rank")
+    out_levels = numbered.select((F.lit(max_id(levels)) + F.col("_rank")).alias("id"), "programme_id",
                                  "level_name", "created_at")
     return new.drop("levels"), out_levels
 
 
 def _append_with_ids(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Number a request batch after the current maximum id, in seq order."""
-    max_id = current.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     ranked = rank_in_sequence(batch.dropDuplicates(["seq"]), "seq", "_rank")
-    return (ranked.join(max_id.hint("broadcast"))
-            .withColumn("id", F.col("_max") + F.col("_rank")).drop("_max", "_rank"))
+    return ranked.withColumn("id", F.lit(max_id(current)) + F.col("_rank")).drop("_rank")
 
 
 def append_uploads(documents: DataFrame, uploads: DataFrame) -> DataFrame:

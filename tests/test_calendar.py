@@ -112,3 +112,14 @@ def test_ical_feed_lines(spark, root):
     text = [r.line for r in lines.collect()]
     assert any(t.startswith("BEGIN:VCALENDAR") for t in text)
     assert sum(t.startswith("BEGIN:VEVENT") for t in text) == Q.calendar_period(spark, root).count()
+
+
+def test_admission_across_midnight(spark):
+    h = lambda x: dt.datetime(2024, 1, 1) + dt.timedelta(hours=x)
+    events = spark.createDataFrame([
+        _event(1, h(22), h(27)),                     # runs past midnight
+        _event(2, h(25), h(26)),                     # next day, inside event 1
+        _event(3, h(26.5), h(30)),                   # meets event 1's end
+        _event(4, h(31), h(32))], SCHEMA)
+    got = {r.id: (r.accepted, r.reason) for r in C.admit_events(events).collect()}
+    assert got == {1: (True, None), 2: (True, None), 3: (False, "conflict"), 4: (True, None)}
