@@ -55,12 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or run streams need it. Clusters set it; where it is
-    unset, a folder beside the job outputs is chosen and recorded in the session.
+    unset, a folder beside the job outputs is used.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = output_root(spark) + "/checkpoints"
-        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
 
 
