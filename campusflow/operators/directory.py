@@ -212,3 +212,29 @@ def login_user_resolution(log: DataFrame, admins: DataFrame, students: DataFrame
         F.coalesce(F.col("a.id"), F.col("s.id")).alias("user_id"),
         F.coalesce(F.col("a.name"), F.col("s.name")).alias("user_name"),
         "attempts", "failures")
+
+
+def reviewer_workload(decisions: DataFrame, documents: DataFrame, admins: DataFrame) -> DataFrame:
+    """Per reviewer: decisions (redelivered copies once), verdict mix, documents touched,
+    mean hours from upload to decision, and the first and last decision time.
+
+    Decisions are aggregated per reviewer with partial aggregation, so a
+    reviewer who makes most decisions does not funnel rows into one task;
+    reviewers missing from the administrators table keep null name and role.
+    """
+    decs = decisions.dropDuplicates(["seq"])
+    uploads = documents.select(F.col("id").alias("document_id"), "uploaded_at")
+    hours = F.timestamp_diff("MICROSECOND", F.col("uploaded_at"), F.col("decided_at")) / 3.6e9
+    per = (decs.join(uploads, "document_id", "left").groupBy("admin_id").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.count_if(F.col("status") == "verified").alias("verified"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+        F.count_distinct("document_id").alias("documents"),
+        F.avg(hours).alias("avg_hours_to_decision"),
+        F.min("decided_at").alias("first_decision"),
+        F.max("decided_at").alias("last_decision")))
+    staff = admins.select(F.col("id").alias("admin_id"), "name", "role")
+    return per.join(staff, "admin_id", "left").select(
+        "admin_id", "name", "role", "decisions", "verified", "rejected",
+        (F.col("verified") / F.col("decisions")).alias("verified_share"), "documents",
+        "avg_hours_to_decision", "first_decision", "last_decision")

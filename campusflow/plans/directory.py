@@ -200,3 +200,27 @@ SELECT n.username,
        n.attempts, n.failures
 FROM n LEFT JOIN ad ON ad.email = n.username LEFT JOIN st ON st.email = n.username
 """
+
+
+def reviewer_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Workload and verdict mix per reviewer over all review decisions."""
+    t = Tables(spark, root)
+    return D.reviewer_workload(t.review_decisions, t.student_documents, t.administrators)
+
+
+REVIEWER_WORKLOAD_SQL = """
+WITH d AS (SELECT DISTINCT * FROM review_decisions),
+p AS (
+  SELECT d.admin_id, count(*)::BIGINT AS decisions,
+         count(*) FILTER (WHERE d.status = 'verified')::BIGINT AS verified,
+         count(*) FILTER (WHERE d.status = 'rejected')::BIGINT AS rejected,
+         count(DISTINCT d.document_id)::BIGINT AS documents,
+         avg(date_diff('microsecond', x.uploaded_at, d.decided_at) / 3.6e9) AS avg_hours_to_decision,
+         min(d.decided_at) AS first_decision, max(d.decided_at) AS last_decision
+  FROM d LEFT JOIN student_documents x ON x.id = d.document_id
+  GROUP BY d.admin_id)
+SELECT p.admin_id, a.name, a.role, p.decisions, p.verified, p.rejected,
+       p.verified::DOUBLE / p.decisions AS verified_share, p.documents, p.avg_hours_to_decision,
+       p.first_decision, p.last_decision
+FROM p LEFT JOIN administrators a ON a.id = p.admin_id
+"""

@@ -22,6 +22,7 @@ from tests.conftest import assert_same_rows
     (Q.push_audience, Q.PUSH_AUDIENCE_SQL),
     (Q.status_badges, Q.STATUS_BADGES_SQL),
     (Q.login_user_resolution, Q.LOGIN_USER_RESOLUTION_SQL),
+    (Q.reviewer_workload, Q.REVIEWER_WORKLOAD_SQL),
 ])
 def test_directory_matches_sql(spark, duck, root, query, sql):
     assert_same_rows(query(spark, root), duck, sql)
