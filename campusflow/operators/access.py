@@ -10,6 +10,8 @@ that holds a large share of all rows is never sorted in a single task.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -18,7 +20,8 @@ from pyspark.sql import types as T
 
 from campusflow.functions.dates import epoch_micros
 from campusflow.functions.formats import ip_version, valid_ip
-from campusflow.session import ship_package
+from campusflow.operators.sequencing import last_marked_at_or_before, rank_within_key
+from campusflow.session import checkpoint_root, ship_package
 
 MICROS = 1_000_000
 BUCKET_SECONDS = 3600
@@ -181,11 +184,16 @@ def requests_once(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["id"])
 
 
-def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> DataFrame:
+def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60,
+               max_session_rows: int | None = 2_000_000, work_dir: str | None = None) -> DataFrame:
     """Per-address anchored-window rate limit; invalid or null addresses are denied.
 
     Sessions are hash-partitioned by (address, session) and sorted inside
     each partition, so one Python loop per Arrow batch folds many sessions.
+    A session longer than ``max_session_rows`` (an address busy for a long
+    time without a quiet minute) is decided by the distributed path of
+    :func:`_distributed_windows` instead, writing its steps under
+    ``work_dir`` (default: the checkpoint folder).
     """
     ship_package(log.sparkSession)
     reqs = requests_once(log).select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"))
@@ -195,9 +203,17 @@ def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> Da
                                      F.lit(None).cast("timestamp_ntz").alias("window_start"))
     window_us = window_seconds * MICROS
     decide = lambda pdf, keys, init: rate_decisions(pdf, keys, limit, window_us, init)
-    decided = (sessionize(reqs.where(ok), "ip", window_seconds)
-               .select("ip", "session", "id", "ts", "t")
-               .repartition("ip", "session")
+    sessions = sessionize(reqs.where(ok), "ip", window_seconds).select(
+        "ip", "session", "id", "ts", "t")
+    if max_session_rows is not None:
+        sizes = sessions.groupBy("ip", "session").agg(F.count(F.lit(1)).alias("_rows"))
+        long_ones = sizes.where(F.col("_rows") > max_session_rows).select("ip", "session")
+        if long_ones.limit(1).count() > 0:
+            work = work_dir or f"{checkpoint_root(log.sparkSession)}/work/rate_limit/{uuid.uuid4().hex[:12]}"
+            big = sessions.join(long_ones, ["ip", "session"], "left_semi")
+            sessions = sessions.join(long_ones, ["ip", "session"], "left_anti")
+            invalid = invalid.unionByName(_distributed_windows(big, limit, window_us, work))
+    decided = (sessions.repartition("ip", "session")
                .sortWithinPartitions("ip", "session", "t", "id")
                .mapInPandas(_folder(decide, "ip"), RATE_SCHEMA))
     return invalid.unionByName(decided)
@@ -241,3 +257,70 @@ def security_audit(lockouts: DataFrame, limits: DataFrame) -> DataFrame:
         "id", F.lit("rate_limited").alias("action"), F.col("ts").alias("timestamp"),
         F.lit(None).cast("string").alias("user_id"), F.col("ip").alias("ip_address"))
     return logins.unionByName(limited)
+
+
+def _distributed_windows(rows: DataFrame, limit: int, window_us: int, work: str) -> DataFrame:
+    """Exact rate-limit decisions for very long sessions without folding a session in one task.
+
+    ``rows`` holds (ip, session, id, ts, t). With rows of a session numbered
+    r = 1..n by (t, id), the window opened at row r is followed by one opened
+    at next(r) = 1 + #{rows with t < t_r + window}. Window starts are the
+    chain 1, next(1), next(next(1)), ...; a row is allowed when its position
+    in the window of the latest start at or before it is within ``limit``.
+
+    next() is counted with per-(session, window-length bucket) windows that
+    interleave the probe time t_r + window with the rows. The chain is found
+    by pointer doubling: jump_k = next applied 2**k times (log n self-joins
+    keyed by (session, row)), then marks spread from row 1 along
+    jump_K .. jump_0. Each step is written under ``work`` to cut lineage.
+    """
+    spark = rows.sparkSession
+    keyed = rows.withColumn("k", F.concat_ws("\u0001", F.col("ip"), F.col("session").cast("string")))
+    ranked = rank_within_key(keyed, "k", "ts", "id", name="r", dtype="long",
+                             bucket_micros=window_us)
+    ranked.write.mode("overwrite").parquet(f"{work}/ranked")
+    ranked = spark.read.parquet(f"{work}/ranked")
+    n_rows = ranked.groupBy("k").agg(F.max("r").alias("n"))
+    data = ranked.select("k", "r", F.col("t").alias("time"), F.lit(1).alias("kind"))
+    probes = ranked.select("k", "r", (F.col("t") + F.lit(window_us)).alias("time"),
+                           F.lit(0).alias("kind"))
+    events = data.unionByName(probes).withColumn("b", F.floor(F.col("time") / F.lit(window_us)))
+    in_bucket = (Window.partitionBy("k", "b").orderBy("time", "kind", "r")
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    events = events.withColumn("run", F.sum("kind").over(in_bucket))
+    per_bucket = events.groupBy("k", "b").agg(F.sum("kind").alias("c"))
+    before = Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("k", "b", F.coalesce(F.sum("c").over(before), F.lit(0))
+                               .alias("before"))
+    nxt = (events.where(F.col("kind") == 0).join(prefix, ["k", "b"]).join(n_rows, "k")
+           .select("k", "r", (F.col("before") + F.col("run") + 1).alias("j"), "n")
+           .select("k", "r", F.when(F.col("j") <= F.col("n"), F.col("j")).alias("j")))
+    path = f"{work}/jump0"
+    nxt.write.mode("overwrite").parquet(path)
+    levels = [spark.read.parquet(path)]
+    longest = n_rows.agg(F.max("n")).first()[0] or 1
+    k = 0
+    while (1 << (k + 1)) <= longest:
+        prev = levels[-1]
+        a, b = prev.alias("a"), prev.alias("b")
+        doubled = (a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.j") == F.col("b.r")), "left")
+                   .select(F.col("a.k").alias("k"), F.col("a.r").alias("r"), F.col("b.j").alias("j")))
+        k += 1
+        path = f"{work}/jump{k}"
+        doubled.write.mode("overwrite").parquet(path)
+        levels.append(spark.read.parquet(path))
+    marks = n_rows.select("k", F.lit(1).cast("long").alias("r"))
+    for level, jumps in reversed(list(enumerate(levels))):
+        reached = (marks.join(jumps, ["k", "r"]).where(F.col("j").isNotNull())
+                   .select("k", F.col("j").alias("r")))
+        path = f"{work}/marks{level}"
+        marks.unionByName(reached).write.mode("overwrite").parquet(path)
+        marks = spark.read.parquet(path)
+    flagged = (ranked.join(marks.withColumn("start", F.lit(True)), ["k", "r"], "left")
+               .withColumn("start", F.coalesce("start", F.lit(False))))
+    with_w = last_marked_at_or_before(flagged, "k", "r", "start", "w")
+    starts = ranked.select("k", F.col("r").alias("w"), F.col("ts").alias("window_start"))
+    allowed = (F.col("r") - F.col("w") + 1) <= F.lit(limit)
+    return (with_w.join(starts, ["k", "w"])
+            .select("id", "ip", "ts", allowed.alias("allowed"),
+                    F.when(~allowed, F.lit("rate_limited")).alias("reason"), "window_start"))

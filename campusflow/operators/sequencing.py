@@ -44,7 +44,7 @@ DAY_MICROS = 86_400_000_000
 
 def rank_within_key(df: DataFrame, key: str, ts: str, tie: str, descending: bool = False,
                     name: str = "rank", total: str | None = None,
-                    bucket_micros: int = DAY_MICROS) -> DataFrame:
+                    bucket_micros: int = DAY_MICROS, dtype: str = "int") -> DataFrame:
     """1-based rank per ``key`` by ``ts`` (ascending or descending, nulls last), ties by ``tie``.
 
     A key's rows are ranked per calendar-day bucket, and each bucket is
@@ -66,7 +66,25 @@ def rank_within_key(df: DataFrame, key: str, ts: str, tie: str, descending: bool
                             .alias("_offset"),
                             F.sum("_n").over(Window.partitionBy(key)).alias("_total"))
     ranked = (b.withColumn("_local", local).join(summary, [key, "_b"])
-              .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")))
+              .withColumn(name, (F.col("_offset") + F.col("_local")).cast(dtype)))
     if total:
         ranked = ranked.withColumn(total, F.col("_total"))
     return ranked.drop("_b", "_local", "_offset", "_total")
+
+
+def last_marked_at_or_before(df: DataFrame, key: str, pos: str, marked: str, name: str,
+                             block: int = BUCKET_WIDTH) -> DataFrame:
+    """Per ``key``, the largest ``pos`` at or before each row's ``pos`` whose ``marked`` is true.
+
+    A running maximum per (key, block of positions), carried across blocks
+    through a per-block summary, so long keys are split over many tasks.
+    """
+    b = df.withColumn("_blk", F.floor(F.col(pos) / F.lit(block)))
+    upto = Window.partitionBy(key, "_blk").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_loc", F.max(F.when(F.col(marked), F.col(pos))).over(upto))
+    per = b.groupBy(key, "_blk").agg(F.max(F.when(F.col(marked), F.col(pos))).alias("_bm"))
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per.select(key, "_blk", F.max("_bm").over(before).alias("_carry"))
+    return (b.join(carry, [key, "_blk"])
+            .withColumn(name, F.coalesce(F.col("_loc"), F.col("_carry")))
+            .drop("_blk", "_loc", "_carry"))

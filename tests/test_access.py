@@ -148,3 +148,24 @@ def test_sessions_cross_hour_buckets(spark):
     t = lambda s: int((at(s) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
     assert got == {1: t(3590), 2: t(3590), 3: t(3590), 4: t(3590), 5: t(7300), 6: t(7300),
                    7: t(20000)}
+
+
+def test_long_sessions_take_the_distributed_path(spark, root, tmp_path):
+    log = Tables(spark, root).access_log
+    got = {r.id: (r.allowed, r.reason, r.window_start)
+           for r in A.rate_limit(log, limit=5, max_session_rows=0,
+                                 work_dir=str(tmp_path / "w")).collect()}
+    assert got == _brute_rate(log.collect(), limit=5)
+
+
+def test_distributed_path_on_a_continuous_burst(spark, tmp_path):
+    # Made-up traffic: one address every 7 seconds for two hours, no quiet minute.
+    rows = [(i + 1, T0 + dt.timedelta(seconds=7 * i), "203.0.113.9", "GET", "/", None, None, None)
+            for i in range(1100)]
+    rows += [(5000 + i, T0 + dt.timedelta(seconds=7 * i), "203.0.113.9", "GET", "/", None, None, None)
+             for i in range(0, 1100, 97)]
+    log = _log(spark, rows)
+    got = {r.id: (r.allowed, r.reason, r.window_start)
+           for r in A.rate_limit(log, limit=6, max_session_rows=0,
+                                 work_dir=str(tmp_path / "w")).collect()}
+    assert got == _brute_rate(log.collect(), limit=6)
