@@ -167,14 +167,25 @@ def _folder(decide, key: str):
     """mapInPandas body: fold a partition sorted by (key, session, t, id), batch by batch.
 
     A key's rows may straddle two Arrow batches, so the last key's state is
-    carried into the next batch.
+    carried into the next batch. Redelivered copies of a request are dropped
+    here, after the sort, instead of by a separate shuffle.
     """
     def run(batches):
         carry: dict = {}
+        last_id = None
         for pdf in batches:
+            # Redelivered copies share key, time and id, so they sit next to each other.
+            ids = pdf["id"].tolist()
+            keep = [i == 0 and ids[0] != last_id or i > 0 and ids[i] != ids[i - 1]
+                    for i in range(len(ids))]
+            if ids:
+                last_id = ids[-1]
+            pdf = pdf[keep]
+            if not len(pdf):
+                continue
             keys = list(zip(pdf[key].tolist(), pdf["session"].tolist()))
             out, final = decide(pdf, keys, carry)
-            carry = {keys[-1]: final[keys[-1]]} if keys else {}
+            carry = {keys[-1]: final[keys[-1]]}
             yield out
     return run
 
@@ -196,21 +207,24 @@ def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60,
     ``work_dir`` (default: the checkpoint folder).
     """
     ship_package(log.sparkSession)
-    reqs = requests_once(log).select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"))
+    reqs = log.select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"))
     ok = valid_ip(F.col("ip"))
-    invalid = reqs.where(~ok).select("id", "ip", "ts", F.lit(False).alias("allowed"),
+    invalid = requests_once(reqs.where(~ok)).select("id", "ip", "ts", F.lit(False).alias("allowed"),
                                      F.lit("invalid_ip").alias("reason"),
                                      F.lit(None).cast("timestamp_ntz").alias("window_start"))
     window_us = window_seconds * MICROS
     decide = lambda pdf, keys, init: rate_decisions(pdf, keys, limit, window_us, init)
     sessions = sessionize(reqs.where(ok), "ip", window_seconds).select(
         "ip", "session", "id", "ts", "t")
-    if max_session_rows is not None:
+    busy = (reqs.where(ok).groupBy("ip").agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > max_session_rows)) if max_session_rows is not None else None
+    # Only an address with more rows than the threshold can have a long session.
+    if busy is not None and busy.limit(1).count() > 0:
         sizes = sessions.groupBy("ip", "session").agg(F.count(F.lit(1)).alias("_rows"))
         long_ones = sizes.where(F.col("_rows") > max_session_rows).select("ip", "session")
         if long_ones.limit(1).count() > 0:
             work = work_dir or f"{checkpoint_root(log.sparkSession)}/work/rate_limit/{uuid.uuid4().hex[:12]}"
-            big = sessions.join(long_ones, ["ip", "session"], "left_semi")
+            big = requests_once(sessions.join(long_ones, ["ip", "session"], "left_semi"))
             sessions = sessions.join(long_ones, ["ip", "session"], "left_anti")
             invalid = invalid.unionByName(_distributed_windows(big, limit, window_us, work))
     decided = (sessions.repartition("ip", "session")
@@ -220,9 +234,9 @@ def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60,
 
 
 def login_attempts(log: DataFrame) -> DataFrame:
-    """Sign-in attempts: '/login' rows with a username and a result, one per id."""
-    return requests_once(log.where((F.col("path") == "/login") & F.col("username").isNotNull()
-                                   & F.col("success").isNotNull()))
+    """Sign-in attempts: '/login' rows with a username and a result (copies included)."""
+    return log.where((F.col("path") == "/login") & F.col("username").isNotNull()
+                     & F.col("success").isNotNull())
 
 
 def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None = 1800) -> DataFrame:

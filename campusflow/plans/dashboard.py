@@ -7,6 +7,7 @@ results for cross-checking in DuckDB.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.functions.dates import DEFAULT_AS_OF
 from campusflow.operators import metrics as M
@@ -84,9 +85,9 @@ def enrolment_forecast(spark: SparkSession, root: str, horizon: int = 30) -> Dat
 
 def programme_enrolment_forecast(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
     students = Tables(spark, root).students
-    daily = (students.where(students.created_at.isNotNull())
-             .groupBy("programme_id", M.F.to_date("created_at").alias("date"))
-             .agg(M.F.count(M.F.lit(1)).alias("count")))
+    daily = (students.where(F.col("created_at").isNotNull())
+             .groupBy("programme_id", F.to_date("created_at").alias("date"))
+             .agg(F.count(F.lit(1)).alias("count")))
     return M.enrolment_forecast(daily, horizon, by="programme_id")
 
 

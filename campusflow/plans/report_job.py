@@ -43,6 +43,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def _remove_created(spark: SparkSession, paths: list[str]) -> None:
     """Delete folders this run created (and only those)."""
     for path in paths:
@@ -79,7 +84,8 @@ def run_reports(spark: SparkSession, root: str, report_types, start_date, end_da
         for kind in kinds:
             detail, summary = _report_frames(t, kind, start_date, end_date, filters or {})
             folder = f"{base}/{kind}"
-            created.append(folder)
+            if not _exists(spark, folder):
+                created.append(folder)
             _write(detail, f"{folder}/detail", fmt)
             _write(summary, f"{folder}/summary", fmt)
             reread = (spark.read.schema(detail.schema).option("header", True).csv(f"{folder}/detail")

@@ -45,3 +45,25 @@ def test_custom_sql_binds_parameters(spark, root):
     from campusflow.plans import dashboard
     assert got == dashboard.student_metrics(spark, root).first().active_students
     assert J.custom_sql_report(spark, root).count() > 0
+
+
+def test_failed_run_removes_only_what_it_created(spark, root, tmp_path, monkeypatch):
+    base = tmp_path / "reports"
+    (base / "financial").mkdir(parents=True)
+    (base / "financial" / "kept.txt").write_text("from an earlier run")
+    calls = []
+    real = J._write
+
+    def failing(df, path, fmt):
+        calls.append(path)
+        if "verification" in path:
+            raise RuntimeError("disk full")
+        real(df, path, fmt)
+
+    monkeypatch.setattr(J, "_write", failing)
+    with pytest.raises(RuntimeError):
+        J.run_reports(spark, root, ["enrollment", "financial", "verification"], "2024-01-01",
+                      "2024-01-31", None, "csv", str(base))
+    assert not (base / "enrollment").exists()
+    assert (base / "financial" / "kept.txt").exists()
+    assert not (base / "verification").exists()
