@@ -320,10 +320,11 @@ def ics_fold(line: Column) -> Column:
 
 
 def ical_lines(events: DataFrame) -> DataFrame:
-    """iCalendar lines per programme: one VEVENT block per event between feed header and footer.
+    """iCalendar lines: one feed per programme and month of start, each a header,
+    one VEVENT block per event in start order, and a footer.
 
-    Returns (programme_id, sort_key, line); writing the lines of a programme
-    in sort_key order gives its feed.
+    Returns (programme_id, month, sort_key, line); writing one feed's lines in
+    sort_key order gives that feed. Monthly feeds bound what one writer holds.
     """
     fmt = lambda c: F.date_format(c, "yyyyMMdd'T'HHmmss")
     block = F.concat_ws("\r\n",
@@ -337,23 +338,25 @@ def ical_lines(events: DataFrame) -> DataFrame:
                         ics_fold(F.concat(F.lit("LOCATION:"),
                                           ics_text(F.coalesce("location", F.lit(""))))),
                         F.lit("END:VEVENT"))
-    body = events.select("programme_id",
-                         F.struct(F.lit(1).alias("part"), F.col("start_time").alias("at"),
-                                  F.col("id").alias("id")).alias("sort_key"),
-                         block.alias("line"))
-    progs = events.select("programme_id").distinct()
-    header = progs.select("programme_id", F.struct(F.lit(0).alias("part"),
-                                                   F.lit(None).cast("timestamp_ntz").alias("at"),
-                                                   F.lit(None).cast("bigint").alias("id"))
+    dated = events.withColumn("month", F.date_format("start_time", "yyyy-MM"))
+    none_at = F.lit(None).cast("timestamp_ntz")
+    none_id = F.lit(None).cast("bigint")
+    body = dated.select("programme_id", "month",
+                        F.struct(F.lit(1).alias("part"), F.col("start_time").alias("at"),
+                                 F.col("id").alias("id")).alias("sort_key"),
+                        block.alias("line"))
+    feeds = dated.select("programme_id", "month").distinct()
+    name = F.concat(F.lit("X-WR-CALNAME:Programme "),
+                    F.coalesce(F.col("programme_id").cast("string"), F.lit("none")),
+                    F.lit(" "), F.col("month"))
+    header = feeds.select("programme_id", "month",
+                          F.struct(F.lit(0).alias("part"), none_at.alias("at"), none_id.alias("id"))
                           .alias("sort_key"),
                           F.concat_ws("\r\n", F.lit("BEGIN:VCALENDAR"), F.lit("VERSION:2.0"),
-                                      F.lit("PRODID:-//campusflow//calendar//EN"),
-                                      F.concat(F.lit("X-WR-CALNAME:Programme "),
-                                               F.coalesce(F.col("programme_id").cast("string"),
-                                                          F.lit("none")))).alias("line"))
-    footer = progs.select("programme_id", F.struct(F.lit(2).alias("part"),
-                                                   F.lit(None).cast("timestamp_ntz").alias("at"),
-                                                   F.lit(None).cast("bigint").alias("id"))
+                                      F.lit("PRODID:-//campusflow//calendar//EN"), name)
+                          .alias("line"))
+    footer = feeds.select("programme_id", "month",
+                          F.struct(F.lit(2).alias("part"), none_at.alias("at"), none_id.alias("id"))
                           .alias("sort_key"), F.lit("END:VCALENDAR").alias("line"))
     return header.unionByName(body).unionByName(footer)
 

@@ -107,8 +107,17 @@ def test_delete_and_reminders(spark):
     assert got[(4, "push")].reason == "unknown_event" and got[(0, "email")].accepted is False
 
 
-def test_ical_feed_lines(spark, root):
-    lines = Q.calendar_ical_feed(spark, root)
+def test_ical_feed_lines(spark, root, tmp_path):
+    lines = Q.calendar_ical_feed(spark, root, out_dir=str(tmp_path))
+    import glob
+    feeds = glob.glob(str(tmp_path / "calendar_ics" / "*" / "programme=*" / "month=*"))
+    assert feeds
+    for feed in feeds:
+        parts = sorted(p for p in glob.glob(feed + "/part-*") if not p.endswith(".crc"))
+        text = "".join(open(p, encoding="utf-8").read() for p in parts)
+        assert text.startswith("BEGIN:VCALENDAR") and text.rstrip().endswith("END:VCALENDAR")
+        starts = [line for line in text.splitlines() if line.startswith("DTSTART:")]
+        assert starts == sorted(starts)
     text = [r.line for r in lines.collect()]
     assert any(t.startswith("BEGIN:VCALENDAR") for t in text)
     assert sum(t.startswith("BEGIN:VEVENT") for t in text) == Q.calendar_period(spark, root).count()
