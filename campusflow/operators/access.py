@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from campusflow.functions.dates import epoch_micros
 from campusflow.functions.formats import ip_version, valid_ip
-from campusflow.operators.sequencing import last_marked_at_or_before, rank_within_key
+from campusflow.operators.sequencing import (last_marked_at_or_before, rank_within_key,
+                                             running_sum_by_key)
 from campusflow.session import checkpoint_root, ship_package
 
 MICROS = 1_000_000
@@ -239,7 +240,8 @@ def login_attempts(log: DataFrame) -> DataFrame:
                      & F.col("success").isNotNull())
 
 
-def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None = 1800) -> DataFrame:
+def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None = 1800,
+                  max_session_rows: int | None = 2_000_000, work_dir: str | None = None) -> DataFrame:
     """Lock a username after ``max_attempts`` failures; success resets; locks lapse after ttl.
 
     With ``ttl_seconds`` None locks never lapse and each username is one
@@ -255,10 +257,23 @@ def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None
         grouped = sessionize(attempts, "username", ttl_seconds)
     ttl_us = None if ttl_seconds is None else ttl_seconds * MICROS
     decide = lambda pdf, keys, init: lockout_decisions(pdf, keys, max_attempts, ttl_us, init)
-    return (grouped.select("username", "session", "id", "ip", "ts", "t", "success")
-            .repartition("username", "session")
-            .sortWithinPartitions("username", "session", "t", "id")
-            .mapInPandas(_folder(decide, "username"), LOCK_SCHEMA))
+    sessions = grouped.select("username", "session", "id", "ip", "ts", "t", "success")
+    long_part = None
+    busy = (attempts.groupBy("username").agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") > max_session_rows)) if max_session_rows is not None else None
+    # Only a username with more attempts than the threshold can have a long session.
+    if busy is not None and busy.limit(1).count() > 0:
+        sizes = sessions.groupBy("username", "session").agg(F.count(F.lit(1)).alias("_rows"))
+        long_ones = sizes.where(F.col("_rows") > max_session_rows).select("username", "session")
+        if long_ones.limit(1).count() > 0:
+            work = work_dir or f"{checkpoint_root(log.sparkSession)}/work/login_lockout/{uuid.uuid4().hex[:12]}"
+            big = requests_once(sessions.join(long_ones, ["username", "session"], "left_semi"))
+            sessions = sessions.join(long_ones, ["username", "session"], "left_anti")
+            long_part = _distributed_lockout(big, max_attempts, ttl_us, work)
+    folded = (sessions.repartition("username", "session")
+              .sortWithinPartitions("username", "session", "t", "id")
+              .mapInPandas(_folder(decide, "username"), LOCK_SCHEMA))
+    return folded if long_part is None else folded.unionByName(long_part)
 
 
 def security_audit(lockouts: DataFrame, limits: DataFrame) -> DataFrame:
@@ -273,32 +288,19 @@ def security_audit(lockouts: DataFrame, limits: DataFrame) -> DataFrame:
     return logins.unionByName(limited)
 
 
-def _distributed_windows(rows: DataFrame, limit: int, window_us: int, work: str) -> DataFrame:
-    """Exact rate-limit decisions for very long sessions without folding a session in one task.
+def _next_index(ranked: DataFrame, offset_us: int) -> DataFrame:
+    """For rows (k, r, t) numbered by (t, id) within key k: (k, r, j) with
+    j = 1 + #{rows of k with t < t_r + offset}, null past the key's last row.
 
-    ``rows`` holds (ip, session, id, ts, t). With rows of a session numbered
-    r = 1..n by (t, id), the window opened at row r is followed by one opened
-    at next(r) = 1 + #{rows with t < t_r + window}. Window starts are the
-    chain 1, next(1), next(next(1)), ...; a row is allowed when its position
-    in the window of the latest start at or before it is within ``limit``.
-
-    next() is counted with per-(session, window-length bucket) windows that
-    interleave the probe time t_r + window with the rows. The chain is found
-    by pointer doubling: jump_k = next applied 2**k times (log n self-joins
-    keyed by (session, row)), then marks spread from row 1 along
-    jump_K .. jump_0. Each step is written under ``work`` to cut lineage.
+    Counted per (key, offset-length bucket) by interleaving each probe time
+    t_r + offset with the rows, plus a running total over the per-bucket
+    counts, so no window spans a whole key.
     """
-    spark = rows.sparkSession
-    keyed = rows.withColumn("k", F.concat_ws("\u0001", F.col("ip"), F.col("session").cast("string")))
-    ranked = rank_within_key(keyed, "k", "ts", "id", name="r", dtype="long",
-                             bucket_micros=window_us)
-    ranked.write.mode("overwrite").parquet(f"{work}/ranked")
-    ranked = spark.read.parquet(f"{work}/ranked")
     n_rows = ranked.groupBy("k").agg(F.max("r").alias("n"))
     data = ranked.select("k", "r", F.col("t").alias("time"), F.lit(1).alias("kind"))
-    probes = ranked.select("k", "r", (F.col("t") + F.lit(window_us)).alias("time"),
+    probes = ranked.select("k", "r", (F.col("t") + F.lit(offset_us)).alias("time"),
                            F.lit(0).alias("kind"))
-    events = data.unionByName(probes).withColumn("b", F.floor(F.col("time") / F.lit(window_us)))
+    events = data.unionByName(probes).withColumn("b", F.floor(F.col("time") / F.lit(offset_us)))
     in_bucket = (Window.partitionBy("k", "b").orderBy("time", "kind", "r")
                  .rowsBetween(Window.unboundedPreceding, 0))
     events = events.withColumn("run", F.sum("kind").over(in_bucket))
@@ -306,30 +308,64 @@ def _distributed_windows(rows: DataFrame, limit: int, window_us: int, work: str)
     before = Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("k", "b", F.coalesce(F.sum("c").over(before), F.lit(0))
                                .alias("before"))
-    nxt = (events.where(F.col("kind") == 0).join(prefix, ["k", "b"]).join(n_rows, "k")
-           .select("k", "r", (F.col("before") + F.col("run") + 1).alias("j"), "n")
-           .select("k", "r", F.when(F.col("j") <= F.col("n"), F.col("j")).alias("j")))
+    return (events.where(F.col("kind") == 0).join(prefix, ["k", "b"]).join(n_rows, "k")
+            .select("k", "r", (F.col("before") + F.col("run") + 1).alias("j"), "n")
+            .select("k", "r", F.when(F.col("j") <= F.col("n"), F.col("j")).alias("j")))
+
+
+def _chain(jump0: DataFrame, firsts: DataFrame, work: str) -> DataFrame:
+    """Rows (k, r) reached from each key's first row in ``firsts`` (k, r) by repeatedly
+    following jump0 (k, r, j), found by pointer doubling.
+
+    jump_{i+1} = jump_i applied twice (a self-join on (key, row)); marks then
+    spread from the first rows along jump_K .. jump_0, each level doubling
+    the reached distances. Every level is written under ``work``.
+    """
+    spark = jump0.sparkSession
     path = f"{work}/jump0"
-    nxt.write.mode("overwrite").parquet(path)
+    jump0.write.mode("overwrite").parquet(path)
     levels = [spark.read.parquet(path)]
-    longest = n_rows.agg(F.max("n")).first()[0] or 1
-    k = 0
-    while (1 << (k + 1)) <= longest:
-        prev = levels[-1]
-        a, b = prev.alias("a"), prev.alias("b")
+    longest = levels[0].groupBy("k").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 1
+    level = 0
+    while (1 << (level + 1)) <= longest:
+        a, b = levels[-1].alias("a"), levels[-1].alias("b")
         doubled = (a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.j") == F.col("b.r")), "left")
                    .select(F.col("a.k").alias("k"), F.col("a.r").alias("r"), F.col("b.j").alias("j")))
-        k += 1
-        path = f"{work}/jump{k}"
+        level += 1
+        path = f"{work}/jump{level}"
         doubled.write.mode("overwrite").parquet(path)
         levels.append(spark.read.parquet(path))
-    marks = n_rows.select("k", F.lit(1).cast("long").alias("r"))
-    for level, jumps in reversed(list(enumerate(levels))):
+    marks = firsts.select("k", "r")
+    for depth, jumps in reversed(list(enumerate(levels))):
         reached = (marks.join(jumps, ["k", "r"]).where(F.col("j").isNotNull())
                    .select("k", F.col("j").alias("r")))
-        path = f"{work}/marks{level}"
+        path = f"{work}/marks{depth}"
         marks.unionByName(reached).write.mode("overwrite").parquet(path)
         marks = spark.read.parquet(path)
+    return marks
+
+
+def _ranked_sessions(rows: DataFrame, key: str, bucket_us: int, work: str) -> DataFrame:
+    keyed = rows.withColumn("k", F.concat_ws("\u0001", F.col(key), F.col("session").cast("string")))
+    ranked = rank_within_key(keyed, "k", "ts", "id", name="r", dtype="long",
+                             bucket_micros=bucket_us)
+    ranked.write.mode("overwrite").parquet(f"{work}/ranked")
+    return rows.sparkSession.read.parquet(f"{work}/ranked")
+
+
+def _distributed_windows(rows: DataFrame, limit: int, window_us: int, work: str) -> DataFrame:
+    """Exact rate-limit decisions for very long sessions without folding a session in one task.
+
+    ``rows`` holds (ip, session, id, ts, t). With rows of a session numbered
+    r = 1..n by (t, id), the window opened at row r is followed by one opened
+    at next(r) = 1 + #{rows with t < t_r + window}. Window starts are the
+    chain 1, next(1), next(next(1)), ... (see :func:`_chain`); a row is
+    allowed when its position in the window of the latest start at or before
+    it is within ``limit``.
+    """
+    ranked = _ranked_sessions(rows, "ip", window_us, work)
+    firsts = ranked.where(F.col("r") == 1).select("k", "r")
+    marks = _chain(_next_index(ranked, window_us), firsts, work)
     flagged = (ranked.join(marks.withColumn("start", F.lit(True)), ["k", "r"], "left")
                .withColumn("start", F.coalesce("start", F.lit(False))))
     with_w = last_marked_at_or_before(flagged, "k", "r", "start", "w")
@@ -338,3 +374,72 @@ def _distributed_windows(rows: DataFrame, limit: int, window_us: int, work: str)
     return (with_w.join(starts, ["k", "w"])
             .select("id", "ip", "ts", allowed.alias("allowed"),
                     F.when(~allowed, F.lit("rate_limited")).alias("reason"), "window_start"))
+
+
+def _distributed_lockout(rows: DataFrame, max_attempts: int, ttl_us: int | None,
+                         work: str) -> DataFrame:
+    """Exact lockout outcomes for very long sessions without folding a session in one task.
+
+    Attempts of a session are numbered r = 1..n by (t, id). The state is idle
+    until a failure starts an episode at s (first failure time t_s). Within
+    the episode, failures count up; a success before the lock engages (the
+    ``max_attempts``-th failure, at L) is allowed and ends the episode; after
+    L everything is locked; the first attempt at or after t_s + ttl (X)
+    finds the state reset and is handled as idle. So each possible start s
+    determines its end, and the next episode starts at the first failure at
+    or after that end. Episode starts are the chain of that step from the
+    session's first failure (pointer doubling, :func:`_chain`); each attempt
+    is then decided from the latest episode start at or before it.
+    """
+    spark = rows.sparkSession
+    day = 86_400_000_000
+    ranked = _ranked_sessions(rows, "username", ttl_us or day, work)
+    fail = ~F.col("success")
+    counted = running_sum_by_key(ranked, "k", "r", F.when(fail, 1).otherwise(0), "cf")
+    # First success at or after each row: the largest -r' <= -r among successes.
+    counted = last_marked_at_or_before(counted.withColumn("_neg", -F.col("r")), "k", "_neg",
+                                       "success", "_neg_s")
+    counted = counted.withColumn("next_success", -F.col("_neg_s")).drop("_neg", "_neg_s")
+    counted.write.mode("overwrite").parquet(f"{work}/counted")
+    counted = spark.read.parquet(f"{work}/counted")
+    failures = counted.where(fail).select("k", "cf", F.col("r").alias("fr"))
+    starts = counted.where(fail).select("k", F.col("r").alias("s"), "cf", "next_success")
+    lock = failures.select("k", (F.col("cf") - (max_attempts - 1)).alias("cf"),
+                           F.col("fr").alias("lock_at"))
+    episodes = starts.join(lock, ["k", "cf"], "left")
+    if ttl_us is not None:
+        expiry = _next_index(counted.select("k", "r", "t"), ttl_us).select(
+            "k", F.col("r").alias("s"), F.col("j").alias("expire_at"))
+        episodes = episodes.join(expiry, ["k", "s"], "left")
+    else:
+        episodes = episodes.withColumn("expire_at", F.lit(None).cast("long"))
+    succ, lock_at, exp = F.col("next_success"), F.col("lock_at"), F.col("expire_at")
+    by_success = (succ.isNotNull() & (exp.isNull() | (succ < exp))
+                  & (lock_at.isNull() | (succ < lock_at)))
+    episodes = (episodes.withColumn("by_success", F.coalesce(by_success, F.lit(False)))
+                .withColumn("idle_at", F.when(F.col("by_success"), succ + 1).otherwise(exp)))
+    episodes.write.mode("overwrite").parquet(f"{work}/episodes")
+    episodes = spark.read.parquet(f"{work}/episodes")
+    before_idle = counted.select("k", (F.col("r") + 1).alias("idle_at"),
+                                 F.col("cf").alias("cf_before"))
+    nxt = (episodes.join(before_idle, ["k", "idle_at"], "left")
+           .join(failures.select("k", (F.col("cf") - 1).alias("cf_before"),
+                                 F.col("fr").alias("j")), ["k", "cf_before"], "left")
+           .select("k", F.col("s").alias("r"), "j"))
+    firsts = failures.where(F.col("cf") == 1).select("k", F.col("fr").alias("r"))
+    marks = _chain(nxt, firsts, work)
+    flagged = (counted.join(marks.withColumn("start", F.lit(True)), ["k", "r"], "left")
+               .withColumn("start", F.coalesce("start", F.lit(False))))
+    with_e = last_marked_at_or_before(flagged, "k", "r", "start", "e")
+    info = episodes.select("k", F.col("s").alias("e"), "next_success", "lock_at", "by_success",
+                           "idle_at").withColumnRenamed("next_success", "e_success")
+    r = F.col("r")
+    outcome = (F.when(F.col("e").isNull(), "allowed")
+               .when(F.col("idle_at").isNotNull() & (r >= F.col("idle_at")), "allowed")
+               .when(r == F.col("e"), "failed")
+               .when(F.col("by_success") & (r == F.col("e_success")), "allowed")
+               .when(~F.col("success") & (F.col("lock_at").isNull() | (r <= F.col("lock_at"))),
+                     "failed")
+               .otherwise("locked"))
+    return (with_e.join(info, ["k", "e"], "left")
+            .select("id", "username", "ip", "ts", outcome.alias("outcome")))
