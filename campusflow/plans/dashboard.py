@@ -241,3 +241,16 @@ FROM payments p LEFT JOIN students s ON s.id = p.student_id
 WHERE p.status = 'pending' AND p.student_id IS NOT NULL
 GROUP BY p.student_id, s.email
 """
+
+METRIC_BUNDLE_SQL = f"""
+SELECT 'total_students' AS metric, (SELECT count(*) FROM students)::DOUBLE AS value
+UNION ALL SELECT 'active_students', active_students::DOUBLE FROM ({STUDENT_METRICS_SQL})
+UNION ALL SELECT 'new_registrations', new_registrations::DOUBLE FROM ({STUDENT_METRICS_SQL})
+UNION ALL SELECT 'retention_rate', retention_rate FROM ({RETENTION_RATE_SQL})
+UNION ALL SELECT 'verification_rate', verification_rate FROM ({VERIFICATION_RATE_SQL})
+UNION ALL SELECT 'pending_documents', pending_documents::DOUBLE FROM ({DOCUMENT_SUMMARY_SQL})
+UNION ALL SELECT 'avg_processing_days', avg_processing_days FROM ({DOCUMENT_SUMMARY_SQL})
+UNION ALL SELECT 'total_programmes', (SELECT count(*) FROM programmes)::DOUBLE
+UNION ALL SELECT 'payment_status:' || coalesce(status, 'null'), count(*)::DOUBLE
+FROM payments GROUP BY status
+"""

@@ -120,3 +120,22 @@ def test_programme_intake_levels(spark):
     assert [tuple(r)[:2] for r in new.collect()] == [(5, "New")]
     assert sorted((r.id, r.programme_id, r.level_name) for r in lv.collect()) == [
         (10, 5, "100"), (11, 5, "200")]
+
+
+def test_welcome_rows_name_the_submission(spark, root):
+    rows = Q.welcome_messages(spark, root).collect()
+    accepted = Q.registration_intake(spark, root).where("outcome = 'accepted'").count()
+    assert len(rows) == accepted > 0
+    for r in rows:
+        assert r.name in r.body and r.programme in r.body and r.level in r.body
+        assert (r.template, r.status) == ("welcome", "pending")
+
+
+def test_review_notices_carry_feedback(spark, root):
+    rows = Q.review_notices(spark, root).collect()
+    assert rows
+    for r in rows:
+        assert r.document_type in r.body
+        if r.feedback:
+            assert r.feedback in r.body
+        assert r.template == "document_" + r.template.split("_", 1)[1]
