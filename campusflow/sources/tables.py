@@ -31,3 +31,19 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table exported as JSON (one object per line, or one array with
+    ``multiLine``) with the table's declared schema.
+
+    A missing path yields an empty table with that schema, so a job that
+    reads an optional export (such as an FAQ file) still runs.
+    """
+    schema = SCHEMAS[name]
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("multiLine", path.endswith(".json")).json(path)

@@ -51,3 +51,18 @@ def test_match_tie_and_no_overlap(spark):
     assert got[4].faq_id == 2
     tokens = {r.id: r.tokens for r in H.query_tokens(tickets).collect()}
     assert tokens[4] == ["exam", "results"] and tokens[3] == []
+
+
+def test_faq_json_export_round_trip(spark, root, tmp_path):
+    from campusflow.sources.tables import Tables, read_json_table
+    faq = Tables(spark, root).faq
+    faq.write.json(str(tmp_path / "faq_lines"))
+    back = read_json_table(spark, str(tmp_path / "faq_lines"), "faq")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, faq.collect()))
+    missing = read_json_table(spark, str(tmp_path / "nope.json"), "faq")
+    assert missing.count() == 0 and missing.schema == faq.schema
+    import json
+    (tmp_path / "faq.json").write_text(json.dumps(
+        [{"id": 1, "question": "Where is the library?", "answer": "Hall 2", "category": "academic"}]))
+    one = read_json_table(spark, str(tmp_path / "faq.json"), "faq").collect()
+    assert [r.answer for r in one] == ["Hall 2"]
