@@ -36,16 +36,18 @@ def ip_validity(log: DataFrame) -> DataFrame:
 
 
 def sessionize(rows: DataFrame, key: str, gap_seconds: int,
-               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int | None = None) -> DataFrame:
     """Add ``session`` (epoch micros of the session's first row) per ``key``.
 
     A row starts a session when it is the key's first row or comes at least
     ``gap_seconds`` after the previous row (by ``t``, then ``id``). Windows
-    run per (key, hour bucket); the previous bucket's last time and last
+    run per (key, time bucket); the previous bucket's last time and last
     session start reach the next bucket through a per-bucket summary.
     """
     gap = gap_seconds * MICROS
-    b = rows.withColumn("_b", F.floor(F.col("t") / F.lit(bucket_seconds * MICROS)))
+    # Ten gaps per bucket, at most an hour: a bucket bounds what one window task sorts.
+    width = bucket_seconds or min(BUCKET_SECONDS, 10 * gap_seconds)
+    b = rows.withColumn("_b", F.floor(F.col("t") / F.lit(width * MICROS)))
     in_bucket = Window.partitionBy(key, "_b").orderBy("t", "id")
     b = b.withColumn("_prev", F.lag("t").over(in_bucket))
     per_key = Window.partitionBy(key).orderBy("_b")
