@@ -33,7 +33,8 @@ def rate_spec(limit: int = 100, window_seconds: int = 60) -> FoldSpec:
         state_schema=T.StructType([T.StructField("ws", T.LongType()),
                                    T.StructField("count", T.LongType())]),
         fold=fold,
-        expired=lambda wm: F.col("ws") + F.lit(window_us) <= wm)
+        expired=lambda wm: F.col("ws") + F.lit(window_us) <= wm,
+        reset_gap_seconds=window_seconds)
 
 
 def lockout_spec(max_attempts: int = 3, ttl_seconds: int | None = 1800) -> FoldSpec:
@@ -56,7 +57,7 @@ def lockout_spec(max_attempts: int = 3, ttl_seconds: int | None = 1800) -> FoldS
         immediate=None, decision_schema=LOCK_SCHEMA,
         state_schema=T.StructType([T.StructField("failures", T.LongType()),
                                    T.StructField("first", T.LongType())]),
-        fold=fold, expired=expired)
+        fold=fold, expired=expired, reset_gap_seconds=ttl_seconds)
 
 
 def _job_dirs(spark: SparkSession, name: str, out_dir: str | None, checkpoint_dir: str | None):

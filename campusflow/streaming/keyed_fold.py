@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.functions.dates import epoch_micros
+from campusflow.operators.access import sessionize
 from campusflow.session import ship_package
 from campusflow.sources.schemas import SCHEMAS
 
@@ -51,6 +52,7 @@ class FoldSpec:
     state_schema: T.StructType                           # per-key state, without the key
     fold: Callable[[pd.DataFrame, list, dict], tuple[pd.DataFrame, dict]]  # rows, keys, states
     expired: Callable[[Column], Column]                  # state rows to drop, given a watermark
+    reset_gap_seconds: int | None = None                 # a quiet gap that resets a key
 
 
 def with_prior_max(df: DataFrame, carried_max) -> DataFrame:
@@ -126,10 +128,14 @@ class KeyedFoldStream:
     def _fold(self, released: DataFrame, states: DataFrame) -> DataFrame:
         """Fold released rows onto saved key states.
 
-        States and rows are hash-partitioned by key and sorted so that a key's
-        state row comes just before its rows in time order; one Python loop
-        per Arrow batch then folds every key of the partition. Output rows are
-        decisions (``_kind`` 'd') and final key states (``_kind`` 's').
+        When the fold has a reset gap, a key's released rows are cut into
+        sessions at such gaps (so a busy key spreads over tasks); the saved
+        state joins the key's first session and later sessions start fresh.
+        States and rows are hash-partitioned by (key, session) and sorted so
+        that the state row comes just before its session's rows; one Python
+        loop per Arrow batch folds every session of the partition. Output rows
+        are decisions (``_kind`` 'd') and per-session final states (``_kind``
+        's'); the state kept for a key is that of its last session.
         """
         spec = self.spec
         key = spec.key
@@ -137,28 +143,39 @@ class KeyedFoldStream:
         row_names = [f.name for f in self.row_struct.fields]
         dec_fields = spec.decision_schema.fields
         out_schema = T.StructType([T.StructField("_kind", T.StringType())] + dec_fields
-                                  + [T.StructField("_key", T.StringType())]
+                                  + [T.StructField("_key", T.StringType()),
+                                     T.StructField("_sess", T.LongType())]
                                   + spec.state_schema.fields)
         out_names = [f.name for f in out_schema.fields]
-        rows = released.select(*row_names, *[F.lit(None).cast(f.dataType).alias(f.name)
-                                             for f in spec.state_schema.fields],
+        if spec.reset_gap_seconds is not None:
+            released = sessionize(released, key, spec.reset_gap_seconds)
+        else:
+            released = released.withColumn("session", F.lit(0).cast("long"))
+        firsts = released.groupBy(key).agg(F.min("session").alias("session"))
+        rows = released.select(*row_names, "session",
+                               *[F.lit(None).cast(f.dataType).alias(f.name)
+                                 for f in spec.state_schema.fields],
                                F.lit(0).alias("_st"))
-        saved = states.select(*[F.col(key) if n == key else
-                                F.lit(None).cast(self.row_struct[n].dataType).alias(n)
-                                for n in row_names], *state_names, F.lit(1).alias("_st"))
-        both = (rows.unionByName(saved).repartition(key)
-                .sortWithinPartitions(key, F.desc("_st"), "t", "id"))
+        saved = (states.join(firsts, key, "left")
+                 .withColumn("session", F.coalesce("session", F.lit(0).cast("long")))
+                 .select(*[F.col(key) if n == key else
+                           F.lit(None).cast(self.row_struct[n].dataType).alias(n)
+                           for n in row_names], "session", *state_names, F.lit(1).alias("_st")))
+        both = (rows.unionByName(saved).repartition(key, "session")
+                .sortWithinPartitions(key, "session", F.desc("_st"), "t", "id"))
         decide = spec.fold
 
         def run(batches):
             known: dict = {}
             for pdf in batches:
                 is_state = pdf["_st"].to_numpy() == 1
-                for k, *vals in pdf.loc[is_state, [key] + state_names].itertuples(index=False):
-                    known[k] = tuple(None if pd.isna(v) else int(v) for v in vals)
+                for k, sess, *vals in pdf.loc[is_state, [key, "session"] + state_names].itertuples(
+                        index=False):
+                    known[(k, sess)] = tuple(None if pd.isna(v) else int(v) for v in vals)
                 data = pdf.loc[~is_state]
                 if len(data):
-                    decisions, final = decide(data, data[key].tolist(), known)
+                    keys = list(zip(data[key].tolist(), data["session"].tolist()))
+                    decisions, final = decide(data, keys, known)
                     known.update(final)
                     out = decisions.assign(_kind="d")
                     for c in out_names:
@@ -166,7 +183,8 @@ class KeyedFoldStream:
                             out[c] = None
                     yield out[out_names]
             if known:
-                st = pd.DataFrame([(k, *v) for k, v in known.items()], columns=["_key"] + state_names)
+                st = pd.DataFrame([(k, sess, *v) for (k, sess), v in known.items()],
+                                  columns=["_key", "_sess"] + state_names)
                 st["_kind"] = "s"
                 for c in out_names:
                     if c not in st.columns:
@@ -218,8 +236,10 @@ class KeyedFoldStream:
         decisions = immediate.select(dec_cols).unionByName(
             folded.where(F.col("_kind") == "d").select(dec_cols))
         decisions.write.mode("overwrite").parquet(f"{self.out}/decisions/batch={batch}")
-        states = folded.where(F.col("_kind") == "s").select(
-            F.col("_key").alias(spec.key), *[f.name for f in spec.state_schema.fields])
+        state_cols = [f.name for f in spec.state_schema.fields]
+        states = (folded.where(F.col("_kind") == "s").groupBy(F.col("_key").alias(spec.key))
+                  .agg(F.max_by(F.struct(*state_cols), "_sess").alias("_s"))
+                  .select(spec.key, *[F.col(f"_s.{c}").alias(c) for c in state_cols]))
         if watermark is not None and not watermark_all:
             states = states.where(~spec.expired(F.lit(watermark)))
         version = batch
