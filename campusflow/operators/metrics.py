@@ -260,3 +260,21 @@ def metric_bundle(students: DataFrame, documents: DataFrame, programmes: DataFra
     if "payment_status" in wanted:
         keep = keep | F.col("metric").startswith("payment_status:")
     return out.where(keep)
+
+
+def duplicate_transactions(payments: DataFrame) -> DataFrame:
+    """Transaction ids carried by more than one ledger row, for reconciliation.
+
+    Per repeated non-null transaction_id: how many rows carry it, the first and
+    last payment id, how many distinct statuses and students they show, and
+    their exact total. Aggregated per id (partial aggregation first), so a
+    heavily repeated id never gathers its rows in one place.
+    """
+    return (payments.where(F.col("transaction_id").isNotNull())
+            .groupBy("transaction_id")
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.min("id").alias("first_payment_id"), F.max("id").alias("last_payment_id"),
+                 F.count_distinct("status").alias("statuses"),
+                 F.count_distinct("student_id").alias("students"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"))
+            .where(F.col("payments") > 1))

@@ -254,3 +254,18 @@ UNION ALL SELECT 'total_programmes', (SELECT count(*) FROM programmes)::DOUBLE
 UNION ALL SELECT 'payment_status:' || coalesce(status, 'null'), count(*)::DOUBLE
 FROM payments GROUP BY status
 """
+
+
+def duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids shared by several payments (retries), for reconciliation."""
+    return M.duplicate_transactions(Tables(spark, root).payments)
+
+
+DUPLICATE_TRANSACTIONS_SQL = """
+SELECT transaction_id, count(*)::BIGINT AS payments, min(id) AS first_payment_id,
+       max(id) AS last_payment_id, count(DISTINCT status)::BIGINT AS statuses,
+       count(DISTINCT student_id)::BIGINT AS students,
+       coalesce(sum(amount), 0)::DECIMAL(28,2) AS total_amount
+FROM payments WHERE transaction_id IS NOT NULL
+GROUP BY transaction_id HAVING count(*) > 1
+"""

@@ -27,6 +27,7 @@ from tests.conftest import assert_same_rows
     (Q.programme_enrolment_forecast, Q.PROGRAMME_ENROLMENT_FORECAST_SQL),
     (Q.pending_payment_reminders, Q.PENDING_PAYMENT_REMINDERS_SQL),
     (Q.metric_bundle, Q.METRIC_BUNDLE_SQL),
+    (Q.duplicate_transactions, Q.DUPLICATE_TRANSACTIONS_SQL),
 ])
 def test_dashboard_matches_sql(spark, duck, root, query, sql):
     assert_same_rows(query(spark, root), duck, sql)
