@@ -1,0 +1,37 @@
+"""Connected components of a link table, by alternating star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from campusflow.sources.store import RunOutputs, write_and_reload
+
+
+def connected_components(links: DataFrame, out: RunOutputs, name: str) -> DataFrame:
+    """``(id, component)`` for every id that occurs in ``links (a, b)``.
+
+    ``component`` is the smallest id reachable. Each pass points the larger
+    neighbours of a node, then its smaller ones, at the smallest id in its
+    neighbourhood, so chains shorten geometrically. Every pass is written to
+    the shared folder: a lost executor costs one pass, and the plan stays short.
+    """
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v")
+    before = None
+    for step in range(64):
+        edges = write_and_reload(_contract(edges), out.work(f"{name}-{step}"))
+        after = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v") % 1_000_003)).first()
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("v").alias("id")).distinct().select("id", F.col("id").alias("component"))
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("v", "u"))
+    low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    large = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    low = large.groupBy("u").agg(F.min("v").alias("m"))
+    small = large.join(low, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return small.union(low).distinct()
