@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import jaccard_join, line_dedup, source_mixing
+from campusflow.llm import byte_bpe, fingerprints, jaccard_join, line_dedup, source_mixing
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,3 +32,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     rows = counts.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")))
     return rows.select("doc_id", "size", "source_size", "target",
                        (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+
+
+def token_digests(spark: SparkSession, root: str, rank_path: str | None = None) -> DataFrame:
+    """Token count of each document, with hashes of its ids and of the text they decode to."""
+    path = rank_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(_table(spark, root, "documents"), path)
+    return byte_bpe.decode_documents(encoded, path).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted-sampling fingerprints, and how they react to an edit and to another document."""
+    return fingerprints.fingerprint_with_edits(_table(spark, root, "documents"))
