@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import byte_bpe, fingerprints, jaccard_join, line_dedup, source_mixing
+from campusflow.llm import byte_bpe, fingerprints, jaccard_join, line_dedup, source_mixing, suffix_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +47,10 @@ def token_digests(spark: SparkSession, root: str, rank_path: str | None = None)
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Weighted-sampling fingerprints, and how they react to an edit and to another document."""
     return fingerprints.fingerprint_with_edits(_table(spark, root, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the bytes lost to strings of 400 bytes that occur elsewhere, and the hash of the rest."""
+    kept = suffix_dedup.remove_repeats(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
