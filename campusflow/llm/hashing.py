@@ -15,6 +15,8 @@ MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 MIX_B = np.uint64(0x94D049BB133111EB)
 
 MAX_CACHED_WORDS = 1_000_000
+#: Byte table: ASCII letters in lower case, ASCII punctuation as spaces.
+PLAIN = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256)).lower()
 
 
 class _WordHashes(dict):
@@ -41,6 +43,11 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def plain_words(data: bytes) -> list[bytes]:
+    """Words of a UTF-8 text in lower case, with ASCII punctuation read as white space."""
+    return data.translate(PLAIN).split()
+
+
 def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words))
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import byte_bpe, fingerprints, jaccard_join, line_dedup, source_mixing, suffix_dedup
+from campusflow.llm import (byte_bpe, fingerprints, jaccard_join, license_scan, line_dedup, quality_classifier,
+                            sentence_dedup, source_mixing, suffix_dedup, top_search)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +55,36 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     kept = suffix_dedup.remove_repeats(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passages_once(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that an earlier document holds."""
+    return sentence_dedup.drop_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in all documents, with their places."""
+    return license_scan.scan_licenses(_table(spark, root, "documents"))
+
+
+def ratings(labels: DataFrame) -> DataFrame:
+    """``doc_id, grade`` from two yes-or-no labels: 0 harmful, 1 poor, 2 good."""
+    harmful, good = F.coalesce("toxic", F.lit(0)) > 0, F.col("quality") > 0
+    return labels.select("doc_id", F.when(harmful, 0).when(good, 2).when(~good, 1).alias("grade"))
+
+
+def quality_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade of every document, the probability of the best grade, and whether to keep it."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = quality_classifier.fit_ratings(docs, ratings(_table(spark, root, "labels")))
+    graded = quality_classifier.grade_documents(docs, model)
+    return graded.select("doc_id", "expected_grade", "p_top", (F.col("p_top") >= 0.5).alias("keep"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of highest inner product for every fiftieth one, in steps of 1/256 per component."""
+    vector = F.col("embedding")
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    rows = _table(spark, root, "embeddings").where(finite).select(
+        "vec_id", F.transform(vector, lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return top_search.top_products(rows, F.col("vec_id") % 50 == 0)
