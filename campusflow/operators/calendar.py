@@ -258,53 +258,64 @@ def schedule_reminders(events: DataFrame, requests: DataFrame) -> DataFrame:
         .alias("due_at"))
 
 
+#: Columns of an event that a patch may set.
+PATCHABLE = ("title", "description", "start_time", "end_time", "event_type", "location", "max_participants")
+
+
 def patch_events(events: DataFrame, patches: DataFrame) -> DataFrame:
-    """Patch stored events with (event_id, title, location, description, start_time, end_time).
-
-    Null patch fields keep the stored value. Only a patch that moves an
-    event's times is re-checked for conflicts, against the other stored
-    events of its programme; a conflicting patch is rejected and leaves the
-    event unchanged. Text changes to a recurring parent carry to the events
-    of its series. Returns every stored event after the batch with
-    ``patched`` and ``reason``.
+    """Apply patches (seq, event_id, fields, and the new values) to stored events.
+
+    A patch sets the columns that ``fields`` names, to null too; names that
+    events lack are ignored. Of several patches to a column the latest counts,
+    and an event's patches are accepted or rejected together. What a recurring
+    parent gets, the events of its series get as well, unless they have a patch
+    of their own for it; its times move theirs by as much. Events whose times
+    change fail with 'invalid_time' when they would not end after their start,
+    and with 'conflict' when another event of the programme, or an event
+    moved by an earlier patch, is in the way. A rejected parent leaves its
+    series alone. Returns every event with all its columns, ``patched`` and
+    ``reason``.
     """
-    p = patches.select(F.col("event_id").alias("id"), *[F.col(c).alias(f"_p_{c}") for c in
-                       ("title", "location", "description", "start_time", "end_time")])
-    joined = events.join(p, "id", "left")
-    moved = ((F.col("_p_start_time").isNotNull() & (F.col("_p_start_time") != F.col("start_time")))
-             | (F.col("_p_end_time").isNotNull() & (F.col("_p_end_time") != F.col("end_time"))))
-    proposed = joined.select(
-        "*", F.coalesce("_p_start_time", "start_time").alias("_new_start"),
-        F.coalesce("_p_end_time", "end_time").alias("_new_end"), moved.alias("_moved"))
-    candidates = proposed.where("_moved").select(
-        "id", "programme_id", F.col("_new_start").alias("start_time"),
-        F.col("_new_end").alias("end_time"))
-    others = events.join(candidates.select("id"), "id", "left_anti")
-    clashes = (endpoint_conflicts(others.unionByName(candidates, allowMissingColumns=True),
-                                  candidates)
-               .join(candidates.select(F.col("id").alias("conflicting_id")), "conflicting_id",
-                     "left_anti")
-               .select(F.col("event_id").alias("id")).distinct()
-               .withColumn("_clash", F.lit(True)))
-    bad_time = F.col("_new_end") <= F.col("_new_start")
-    decided = proposed.join(clashes, "id", "left").withColumn("reason", F.when(
-        F.col("_moved") & bad_time, F.lit("invalid_time")).when(
-        F.col("_moved") & F.col("_clash").isNotNull(), F.lit("conflict")))
-    ok = F.col("_p_title").isNotNull() | F.col("_p_location").isNotNull() \
-        | F.col("_p_description").isNotNull() | F.col("_moved")
-    applied = F.col("reason").isNull() & ok
-    series = decided.where(applied & F.col("recurrence").isin(*RECURRING)).select(
-        F.col("id").alias("parent_event_id"), F.col("_p_title").alias("_s_title"),
-        F.col("_p_location").alias("_s_location"), F.col("_p_description").alias("_s_description"))
-    with_series = decided.join(series, "parent_event_id", "left")
-    pick = lambda c: F.when(applied, F.coalesce(f"_p_{c}", c)).otherwise(
-        F.coalesce(f"_s_{c}", c))
-    return with_series.select(
-        "id", pick("title").alias("title"), pick("description").alias("description"),
-        F.when(applied, F.col("_new_start")).otherwise(F.col("start_time")).alias("start_time"),
-        F.when(applied, F.col("_new_end")).otherwise(F.col("end_time")).alias("end_time"),
-        "programme_id", "event_type", pick("location").alias("location"), "recurrence",
-        "parent_event_id", applied.alias("patched"), "reason")
+    wanted = patches.dropDuplicates(["seq"]).groupBy("event_id").agg(*[
+        F.max(F.when(F.array_contains("fields", c), F.struct("seq", F.col(c).alias("value")))).alias(f"_{c}")
+        for c in PATCHABLE])
+    wanted = wanted.withColumn("_seq", F.greatest(*[F.col(f"_{c}.seq") for c in PATCHABLE])).where("_seq is not null")
+    own = events.join(wanted.withColumnRenamed("event_id", "id"), "id", "left")
+
+    shift = {c: F.when(F.col(f"_{c}").isNotNull(), F.timestamp_diff("MICROSECOND", F.col(c), F.col(f"_{c}.value")))
+             for c in ("start_time", "end_time")}
+    series = own.where(F.col("_seq").isNotNull() & F.col("recurrence").isin(*RECURRING)).select(
+        F.col("id").alias("parent_event_id"), F.col("_seq").alias("_parent_seq"),
+        *[shift.get(c, F.col(f"_{c}")).alias(f"_parent_{c}") for c in PATCHABLE])
+
+    def proposed(c: str) -> Column:
+        parent = F.col(f"_parent_{c}")
+        carried = F.timestamp_add("MICROSECOND", parent, F.col(c)) if c in shift else parent["value"]
+        return (F.when(F.col(f"_{c}").isNotNull(), F.col(f"_{c}.value"))
+                .when(parent.isNotNull(), carried).otherwise(F.col(c)).alias(f"_new_{c}"))
+
+    asked = own.join(series, "parent_event_id", "left").select(
+        *events.columns, F.col("_seq").isNotNull().alias("_own"), F.col("_parent_seq").isNotNull().alias("_series"),
+        F.coalesce("_seq", "_parent_seq").alias("_seq"), *[proposed(c) for c in PATCHABLE])
+    start, end = F.col("_new_start_time"), F.col("_new_end_time")
+    moved = ~(start.eqNullSafe(F.col("start_time")) & end.eqNullSafe(F.col("end_time")))
+    moves = asked.where(moved & (start < end)).select(
+        "id", "programme_id", start.alias("start_time"), end.alias("end_time"), F.col("_seq").alias("created_at"))
+    taken = endpoint_conflicts(events, moves).select(F.col("event_id").alias("id")).distinct()
+    among = admit_events(moves.join(taken, "id", "left_anti")).where("not accepted").select("id")
+    clashes = taken.unionByName(among).withColumn("_clash", F.lit(True))
+    decided = asked.join(clashes, "id", "left").withColumn(
+        "reason", F.when(moved & (end <= start), "invalid_time").when(F.col("_clash"), "conflict"))
+
+    refused = decided.where("_own and reason is not null").select(
+        F.col("id").alias("parent_event_id"), F.lit(True).alias("_refused"))
+    decided = decided.join(refused, "parent_event_id", "left")
+    alone = F.col("_series") & ~F.col("_own") & F.coalesce("_refused", F.lit(False))
+    patched = (F.col("_own") | F.col("_series")) & F.col("reason").isNull() & ~alone
+    values = {c: F.when(patched, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in PATCHABLE}
+    values["date"] = F.when(patched & moved, start).otherwise(F.col("date"))
+    return decided.select(*[values.get(c, F.col(c)).alias(c) for c in events.columns],
+                          patched.alias("patched"), F.when(~alone, F.col("reason")).alias("reason"))
 
 
 def ics_text(col: Column) -> Column:
@@ -315,8 +326,13 @@ def ics_text(col: Column) -> Column:
 
 
 def ics_fold(line: Column) -> Column:
-    """Fold a content line after every 73 characters with CRLF and a leading space."""
-    return F.regexp_replace(line, "(.{73})(?=.)", "$1\r\n ")
+    """Fold a content line with CRLF and a leading space, so that no part has more than 75 bytes.
+
+    A character takes up to four bytes, so lines with any beyond ASCII fold earlier.
+    """
+    wide = F.octet_length(line) > F.char_length(line)
+    return F.when(wide, F.regexp_replace(line, "(.{18})(?=.)", "$1\r\n ")).otherwise(
+        F.regexp_replace(line, "(.{73})(?=.)", "$1\r\n "))
 
 
 def ical_lines(events: DataFrame) -> DataFrame:
@@ -326,10 +342,11 @@ def ical_lines(events: DataFrame) -> DataFrame:
     Returns (programme_id, month, sort_key, line); writing one feed's lines in
     sort_key order gives that feed. Monthly feeds bound what one writer holds.
     """
-    fmt = lambda c: F.date_format(c, "yyyyMMdd'T'HHmmss")
+    fmt = lambda c: F.date_format(c, "yyyyMMdd'T'HHmmss'Z'")
     block = F.concat_ws("\r\n",
                         F.lit("BEGIN:VEVENT"),
                         F.concat(F.lit("UID:event-"), F.col("id").cast("string")),
+                        F.concat(F.lit("DTSTAMP:"), fmt(F.coalesce("created_at", "start_time"))),
                         ics_fold(F.concat(F.lit("SUMMARY:"), ics_text(F.col("title")))),
                         F.concat(F.lit("DTSTART:"), fmt(F.col("start_time"))),
                         F.concat(F.lit("DTEND:"), fmt(F.col("end_time"))),

@@ -96,3 +96,11 @@ def help_articles(faq: DataFrame, category: str | None = None) -> DataFrame:
     return (rows.select("category", F.col("id").alias("article_id"),
                         F.col("question").alias("title"), F.col("answer").alias("body"))
             .orderBy(F.asc_nulls_last("category"), F.desc("article_id")))
+
+
+def lookup_tickets(tickets: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row per distinct ``ticket_id`` asked for: whether it exists, and its columns or nulls."""
+    stored = tickets.withColumnRenamed("id", "ticket_id").withColumn("found", F.lit(True))
+    joined = ids.select("ticket_id").distinct().join(stored, "ticket_id", "left")
+    rest = [c for c in tickets.columns if c != "id"]
+    return joined.select("ticket_id", F.coalesce("found", F.lit(False)).alias("found"), *rest)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.formats import valid_email, valid_phone
-from campusflow.operators.sequencing import latest_by, rank_in_sequence
+from campusflow.operators.sequencing import latest_by, rank_in_groups, rank_in_sequence
 
 DOCUMENT_STATUSES = ("pending", "verified", "rejected")
 TICKET_CATEGORIES = ("technical", "academic", "administrative", "financial")
@@ -265,9 +265,9 @@ def process_refunds(payments: DataFrame, requests: DataFrame) -> DataFrame:
                            F.col("status").alias("_pstatus"),
                            F.col("payment_method").alias("_method"))
     reqs = requests.dropDuplicates(["seq"]).join(pays, "payment_id", "left")
-    negative = F.col("amount") < 0
+    negative = F.coalesce(F.col("amount") < 0, F.lit(False))
     not_completed = ~F.coalesce(F.col("_pstatus") == "completed", F.lit(False))
-    too_large = F.col("amount") > F.col("_paid")
+    too_large = F.coalesce(F.col("amount") > F.col("_paid"), F.lit(False))
     eligible = ~negative & ~not_completed & ~too_large
     first = (reqs.where(eligible).groupBy("payment_id")
              .agg(F.min("seq").alias("_first_seq")))
@@ -303,8 +303,6 @@ def add_programmes(programmes: DataFrame, requests: DataFrame, levels: DataFrame
     new = ranked.select(
         (F.lit(max_id(programmes)) + F.col("_rank")).alias("id"), "name", "description",
         F.col("requested_at").alias("created_at"), "levels")
-    # Position in the typed list orders levels within a programme; a list is
-    # short, so 2**20 positions per programme leave room to spare.
     parts = new.select(F.col("id").alias("programme_id"), "created_at",
                        F.posexplode(F.split(F.coalesce("levels", F.lit("")), ",")))
     trimmed = (parts.select("programme_id", "created_at", "pos",
@@ -312,8 +310,7 @@ def add_programmes(programmes: DataFrame, requests: DataFrame, levels: DataFrame
                .where(F.col("level_name") != ""))
     first_pos = trimmed.groupBy("programme_id", "level_name").agg(
         F.min("pos").alias("pos"), F.first("created_at").alias("created_at"))
-    keyed = first_pos.select("*", (F.col("programme_id") * (1 << 20) + F.col("pos")).alias("seq"))
-    numbered = rank_in_sequence(keyed, "seq", "_rank")
+    numbered = rank_in_groups(first_pos, "programme_id", "pos", "_rank")
     out_levels = numbered.select((F.lit(max_id(levels)) + F.col("_rank")).alias("id"), "programme_id",
                                  "level_name", "created_at")
     return new.drop("levels"), out_levels

@@ -212,6 +212,7 @@ def pending_payment_reminders(payments: DataFrame, students: DataFrame) -> DataF
 
 STUDENT_METRICS = ("total_students", "active_students", "new_registrations", "retention_rate")
 DOCUMENT_METRICS = ("verification_rate", "pending_documents", "avg_processing_days")
+PAYMENT_STATUSES = ("pending", "completed", "failed", "refunded")
 ALL_METRICS = STUDENT_METRICS + DOCUMENT_METRICS + ("total_programmes", "payment_status")
 
 
@@ -230,7 +231,8 @@ def metric_bundle(students: DataFrame, documents: DataFrame, programmes: DataFra
     and one ``payment_status:<status>`` row per stored payment status.
     """
     wanted = list(ALL_METRICS) if names is None else list(names)
-    unknown = [n for n in wanted if n not in ALL_METRICS and not n.startswith("payment_status:")]
+    per_status = [f"payment_status:{status}" for status in (*PAYMENT_STATUSES, "null")]
+    unknown = [n for n in wanted if n not in ALL_METRICS and n not in per_status]
     if unknown:
         raise ValueError(f"unknown metric names: {unknown}")
     cutoff = ts_lit(_cutoff(as_of, 30))

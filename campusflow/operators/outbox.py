@@ -24,13 +24,18 @@ def fill_placeholders(template: Column, data: Column) -> Column:
     """Replace each ``{{ key }}`` (or ``{{key}}``) in ``template`` with ``data[key]``.
 
     ``data`` is a map of strings; placeholders without a key stay as typed,
-    and a null value fills in as an empty string.
+    and a null value fills in as an empty string. The template is read once,
+    so a value that looks like a placeholder is plain text.
     """
-    def step(acc: Column, entry: Column) -> Column:
-        value = F.coalesce(entry["value"], F.lit(""))
-        spaced = F.replace(acc, F.concat(F.lit("{{ "), entry["key"], F.lit(" }}")), value)
-        return F.replace(spaced, F.concat(F.lit("{{"), entry["key"], F.lit("}}")), value)
-    return F.aggregate(F.map_entries(data), template, step)
+    slot = r"^\{\{ ?([^{}]*?) ?\}\}"
+
+    def fill(part: Column) -> Column:
+        key = F.regexp_extract(part, slot, 1)
+        known = part.rlike(slot) & F.coalesce(F.map_contains_key(data, key), F.lit(False))
+        after = F.substr(part, F.char_length(F.regexp_extract(part, slot, 0)) + 1)
+        return F.when(known, F.concat(F.coalesce(F.try_element_at(data, key), F.lit("")), after)).otherwise(part)
+
+    return F.array_join(F.transform(F.split(template, r"(?=\{\{)"), fill), "")
 
 
 def mail_merge(rows: DataFrame, templates: DataFrame) -> DataFrame:

@@ -18,16 +18,22 @@ def rank_in_sequence(df: DataFrame, seq: str = "seq", name: str = "rank",
     running total over the small per-bucket count table supplies the offset
     of each bucket.
     """
-    bucket = F.floor(F.col(seq) / F.lit(width)).alias("_bucket")
-    with_bucket = df.select("*", bucket)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0))
-                            .alias("_offset"))
-    local = Window.partitionBy("_bucket").orderBy(seq)
-    return (with_bucket.join(offsets, "_bucket")
+    with_bucket = df.withColumn("_bucket", F.floor(F.col(seq) / F.lit(width)))
+    return rank_in_groups(with_bucket, "_bucket", seq, name).drop("_bucket")
+
+
+def rank_in_groups(df: DataFrame, group: str, seq: str, name: str = "rank") -> DataFrame:
+    """Add the 1-based rank of each row by ``group``, then by ``seq`` within it, across the whole frame.
+
+    Groups are ranked on their own; only the table of group sizes is read in order.
+    """
+    counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy(group).orderBy(seq)
+    return (df.join(offsets, group)
             .withColumn(name, (F.col("_offset") + F.row_number().over(local)).cast("bigint"))
-            .drop("_bucket", "_offset"))
+            .drop("_offset"))
 
 
 def latest_by(df: DataFrame, key: str, order: str, value_cols: list[str],

@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def changes_since(cursors: DataFrame, students: DataFrame, events: DataFrame,
-                  documents: DataFrame, notices: DataFrame | None = None) -> DataFrame:
+def _month(time: Column) -> Column:
+    return (F.year(time) * 12 + F.month(time)).cast("int")
+
+
+def changes_since(cursors: DataFrame, students: DataFrame, events: DataFrame, documents: DataFrame,
+                  updates: DataFrame) -> DataFrame:
     """Rows (user_id, kind, item_id, changed_at) for changes after each cursor.
 
-    ``cursors`` holds (user_id, last_sync). A student's profile changes at its
-    creation; a calendar event of the student's programme at its creation; a
-    document at its upload or verification, whichever is later; a notice at
-    its creation. Each source is joined to the cursors on its own key.
+    ``cursors`` holds (user_id, last_sync); a user that never synced gets
+    everything. ``updates`` holds profile edits and notifications. A profile
+    also changes when its student is created, a calendar event of the student's
+    programme when it is created, and a document when it is uploaded or
+    verified, whichever is later. Calendar events meet the users by programme
+    and month, so a user is only compared with months it has not seen.
     """
-    cur = cursors.select("user_id", "last_sync")
-    people = students.select(F.col("id").alias("user_id"), "programme_id", "created_at")
-    profile = (people.join(cur, "user_id").where(F.col("created_at") > F.col("last_sync"))
-               .select("user_id", F.lit("profile").alias("kind"), F.col("user_id").alias("item_id"),
-                       F.col("created_at").alias("changed_at")))
-    programme_of = people.join(cur, "user_id").where(F.col("programme_id").isNotNull()).select(
-        "user_id", "programme_id", "last_sync")
-    calendar = (programme_of.join(events.select(F.col("id").alias("item_id"), "programme_id",
-                                                F.col("created_at").alias("changed_at")),
-                                  "programme_id")
-                .where(F.col("changed_at") > F.col("last_sync"))
-                .select("user_id", F.lit("calendar").alias("kind"), "item_id", "changed_at"))
-    changed = F.greatest(F.col("uploaded_at"), F.col("verified_at"))
-    docs = (documents.select(F.col("student_id").alias("user_id"), F.col("id").alias("item_id"),
-                             changed.alias("changed_at"))
-            .join(cur, "user_id").where(F.col("changed_at") > F.col("last_sync"))
-            .select("user_id", F.lit("document").alias("kind"), "item_id", "changed_at"))
-    out = profile.unionByName(calendar).unionByName(docs)
-    if notices is not None:
-        note = (notices.select(F.col("recipient_id").alias("user_id"), F.col("id").alias("item_id"),
-                               F.col("created_at").alias("changed_at"))
-                .join(cur, "user_id").where(F.col("changed_at") > F.col("last_sync"))
-                .select("user_id", F.lit("notification").alias("kind"), "item_id", "changed_at"))
-        out = out.unionByName(note)
-    return out
+    beginning = F.lit("0001-01-01").cast("timestamp_ntz")
+    cur = cursors.select("user_id", F.coalesce("last_sync", beginning).alias("last_sync"))
+    created = students.select(F.col("id").alias("user_id"), F.lit("profile").alias("kind"),
+                              F.col("id").alias("item_id"), F.col("created_at").alias("changed_at"))
+    edited = updates.select("user_id", "kind", F.col("id").alias("item_id"), "changed_at")
+    handled = documents.select(F.col("student_id").alias("user_id"), F.lit("document").alias("kind"),
+                               F.col("id").alias("item_id"),
+                               F.greatest("uploaded_at", "verified_at").alias("changed_at"))
+    own = (created.unionByName(edited).unionByName(handled).join(cur, "user_id")
+           .where(F.col("changed_at") > F.col("last_sync")))
+
+    dated = events.where("created_at is not null").select(
+        "programme_id", _month(F.col("created_at")).alias("month"), F.col("id").alias("item_id"),
+        F.col("created_at").alias("changed_at"))
+    months = dated.select("programme_id", "month").distinct()
+    people = (students.select(F.col("id").alias("user_id"), "programme_id").join(cur, "user_id")
+              .join(months, "programme_id").where(F.col("month") >= _month(F.col("last_sync"))))
+    calendar = (people.join(dated, ["programme_id", "month"]).where(F.col("changed_at") > F.col("last_sync"))
+                .withColumn("kind", F.lit("calendar")))
+    columns = ["user_id", "kind", "item_id", "changed_at"]
+    return own.select(columns).unionByName(calendar.select(columns))

@@ -59,11 +59,11 @@ def event_reminders(spark: SparkSession, root: str, requests: DataFrame) -> Data
     return C.schedule_reminders(Tables(spark, root).calendar_events, requests)
 
 
-def event_patch(spark: SparkSession, root: str, patches: DataFrame,
-                out_dir: str | None = None) -> DataFrame:
-    """Apply event patches; write the patched calendar snapshot and return it."""
+def event_patch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the requested event patches; write the patched calendar snapshot and return it."""
     run = RunOutputs(spark, "event_patch", out_dir)
-    patched = C.patch_events(Tables(spark, root).calendar_events, patches)
+    t = Tables(spark, root)
+    patched = C.patch_events(t.calendar_events, t.event_patches)
     return write_and_reload(patched, run.snapshot("calendar_events"))
 
 
@@ -101,7 +101,7 @@ def calendar_ical_feed(spark: SparkSession, root: str, start_date=PERIOD_START,
      .repartition("programme", "month")
      .sortWithinPartitions("programme", "month", "sort_key")
      .select("programme", "month", "line")
-     .write.mode("overwrite").partitionBy("programme", "month").text(path))
+     .write.mode("overwrite").option("lineSep", "\r\n").partitionBy("programme", "month").text(path))
     return lines
 
 

@@ -18,13 +18,10 @@ def roster_search(spark: SparkSession, root: str, term: str | None = None,
 
 
 def roster_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the whole roster as one CSV dataset with a header; return the rows written."""
+    """Write the whole roster as one CSV dataset with a header; return the rows written, newest first."""
     rows = roster_search(spark, root)
-    path = out_dir or new_run_dir(spark, "roster_export")
-    write_csv(rows, path)
-    return (spark.read.schema(rows.schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path)
-            .orderBy(F.desc_nulls_last("created_at"), F.asc("id")))
+    write_csv(rows, out_dir or new_run_dir(spark, "roster_export"))
+    return rows
 
 
 def review_queue(spark: SparkSession, root: str, status: str | None = None) -> DataFrame:

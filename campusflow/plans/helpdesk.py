@@ -16,6 +16,11 @@ def query_tokens(spark: SparkSession, root: str) -> DataFrame:
     return H.query_tokens(Tables(spark, root).support_tickets)
 
 
+def ticket_lookup(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
+    """The tickets asked for by ``ticket_id``, with ``found`` false where there is none."""
+    return H.lookup_tickets(Tables(spark, root).support_tickets, ids)
+
+
 def faq_tfidf(spark: SparkSession, root: str) -> DataFrame:
     return H.faq_tfidf(Tables(spark, root).faq)
 

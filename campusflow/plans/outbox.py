@@ -45,10 +45,10 @@ def delivery_tally(spark: SparkSession, root: str, deliveries: DataFrame) -> Dat
     return O.delivery_tally(deliveries)
 
 
-def sync_changes(spark: SparkSession, root: str, cursors: DataFrame,
-                 notices: DataFrame | None = None) -> DataFrame:
+def sync_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each student's mobile app has to fetch since it last synced."""
     t = Tables(spark, root)
-    return changes_since(cursors, t.students, t.calendar_events, t.student_documents, notices)
+    return changes_since(t.sync_cursors, t.students, t.calendar_events, t.student_documents, t.app_updates)
 
 
 def upload_intake(spark: SparkSession, root: str, uploads: DataFrame, devices: DataFrame,

@@ -88,7 +88,8 @@ def run_reports(spark: SparkSession, root: str, report_types, start_date, end_da
                 created.append(folder)
             _write(detail, f"{folder}/detail", fmt)
             _write(summary, f"{folder}/summary", fmt)
-            reread = (spark.read.schema(detail.schema).option("header", True).csv(f"{folder}/detail")
+            reread = (spark.read.schema(detail.schema).option("header", True).option("escape", '"')
+                      .option("multiLine", True).csv(f"{folder}/detail")
                       if fmt == "csv" else spark.read.schema(detail.schema).json(f"{folder}/detail"))
             count = reread.agg(F.count(F.lit(1)).alias("detail_rows")).select(
                 F.lit(kind).alias("report_type"), "detail_rows",

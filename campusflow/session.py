@@ -9,16 +9,16 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_KEY = "campusflow.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "campusflow", extra: dict | None = None) -> SparkSession:
     """A session with the settings every job here assumes.
 
     UTC session time, ANSI arithmetic, adaptive execution with skew-join
-    splitting, and no web UI.
+    splitting, and no web UI. The number of shuffle partitions stays the
+    cluster's own unless given.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
@@ -28,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -61,6 +61,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "access_log": _schema(
         "id bigint, ts ts, ip string, method string, path string, username string, "
         "success boolean, user_agent string"),
+    "event_patches": T.StructType(
+        _schema("seq bigint, event_id bigint").fields
+        + [T.StructField("fields", T.ArrayType(T.StringType()), True)]
+        + _schema("title string, description string, start_time ts, end_time ts, event_type string, "
+                  "location string, max_participants int, requested_at ts").fields),
+    "app_updates": _schema(
+        "id bigint, kind string, user_id bigint, field string, value string, title string, "
+        "message string, type string, changed_at ts"),
+    "sync_cursors": _schema("user_id bigint, last_sync ts"),
 }
 
 # Tables that jobs write: the message outbox, audit log and device registry.

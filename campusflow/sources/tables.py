@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.sources.schemas import SCHEMAS
 
@@ -34,11 +35,12 @@ class Tables:
 
 
 def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table exported as JSON (one object per line, or one array with
-    ``multiLine``) with the table's declared schema.
+    """Read a table exported as JSON with the table's declared schema.
 
-    A missing path yields an empty table with that schema, so a job that
-    reads an optional export (such as an FAQ file) still runs.
+    The file holds one record per line, or one array of records over any
+    number of lines; its first character tells which. A missing or unreadable
+    file yields an empty table with that schema, so a job that reads an
+    optional export (such as an FAQ file) still runs.
     """
     schema = SCHEMAS[name]
     jvm = spark.sparkContext._jvm
@@ -46,4 +48,6 @@ def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("multiLine", path.endswith(".json")).json(path)
+    first = spark.read.text(path).where(F.col("value").rlike(r"\S")).first()
+    array = first is not None and first.value.lstrip("\ufeff \t").startswith("[")
+    return spark.read.schema(schema).option("multiLine", array).option("mode", "DROPMALFORMED").json(path)
