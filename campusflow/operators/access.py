@@ -278,16 +278,24 @@ def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None
     return folded if long_part is None else folded.unionByName(long_part)
 
 
-def security_audit(lockouts: DataFrame, limits: DataFrame) -> DataFrame:
-    """Audit rows: failed and locked sign-ins, and rate-limited requests."""
-    logins = lockouts.where(F.col("outcome").isin("failed", "locked")).select(
+def refused_logins(lockouts: DataFrame) -> DataFrame:
+    """Audit rows of failed and locked sign-ins."""
+    return lockouts.where(F.col("outcome").isin("failed", "locked")).select(
         "id", F.concat(F.col("outcome"), F.lit("_login")).alias("action"),
         F.col("ts").alias("timestamp"), F.col("username").alias("user_id"),
         F.col("ip").alias("ip_address"))
-    limited = limits.where(F.col("reason") == "rate_limited").select(
+
+
+def limited_requests(limits: DataFrame) -> DataFrame:
+    """Audit rows of requests over the rate limit."""
+    return limits.where(F.col("reason") == "rate_limited").select(
         "id", F.lit("rate_limited").alias("action"), F.col("ts").alias("timestamp"),
         F.lit(None).cast("string").alias("user_id"), F.col("ip").alias("ip_address"))
-    return logins.unionByName(limited)
+
+
+def security_audit(lockouts: DataFrame, limits: DataFrame) -> DataFrame:
+    """Audit rows: failed and locked sign-ins, and rate-limited requests."""
+    return refused_logins(lockouts).unionByName(limited_requests(limits))
 
 
 def _next_index(ranked: DataFrame, offset_us: int) -> DataFrame:

@@ -6,137 +6,99 @@ seen every row and released it past the watermark gives the batch answer.
 
 from __future__ import annotations
 
-import pandas as pd
+import dataclasses
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from campusflow.functions.formats import valid_ip
-from campusflow.operators.access import (LOCK_SCHEMA, MICROS, RATE_SCHEMA, lockout_decisions,
-                                         rate_decisions)
+from campusflow.operators.access import (LOCK_SCHEMA, MICROS, RATE_SCHEMA, limited_requests, lockout_decisions,
+                                         rate_decisions, refused_logins)
 from campusflow.session import checkpoint_root, output_root
 from campusflow.streaming.keyed_fold import FoldSpec, KeyedFoldStream
 
+
 def rate_spec(limit: int = 100, window_seconds: int = 60) -> FoldSpec:
     window_us = window_seconds * MICROS
 
-    def fold(rows: pd.DataFrame, keys: list, states: dict):
-        return rate_decisions(rows, keys, limit, window_us, states)
+    def judged(decided: DataFrame) -> DataFrame:
+        """Invalid addresses are denied, whatever their own window says."""
+        ok = valid_ip(F.col("ip"))
+        return decided.select("id", "ip", "ts", (ok & F.col("allowed")).alias("allowed"),
+                              F.when(ok, F.col("reason")).otherwise("invalid_ip").alias("reason"),
+                              F.when(ok, F.col("window_start")).alias("window_start"))
 
     return FoldSpec(
-        name="rate_limit", key="ip", columns=["id", "ts", "ip"],
-        eligible=lambda df: df.where(valid_ip(F.col("ip"))),
-        immediate=lambda df: df.where(~valid_ip(F.col("ip"))).select(
-            "id", "ip", "ts", F.lit(False).alias("allowed"), F.lit("invalid_ip").alias("reason"),
-            F.lit(None).cast("timestamp_ntz").alias("window_start")),
-        decision_schema=RATE_SCHEMA,
-        state_schema=T.StructType([T.StructField("ws", T.LongType()),
-                                   T.StructField("count", T.LongType())]),
-        fold=fold,
-        expired=lambda wm: F.col("ws") + F.lit(window_us) <= wm,
-        reset_gap_seconds=window_seconds)
+        name="rate_limit", key="ip", columns=["id", "ip"], takes=F.lit(True), schema=RATE_SCHEMA,
+        fold=lambda rows, keys, states: rate_decisions(rows, keys, limit, window_us, states),
+        ends=lambda state: state[0] + window_us, result=judged)
 
 
 def lockout_spec(max_attempts: int = 3, ttl_seconds: int | None = 1800) -> FoldSpec:
     ttl_us = None if ttl_seconds is None else ttl_seconds * MICROS
 
-    def fold(rows: pd.DataFrame, keys: list, states: dict):
-        return lockout_decisions(rows, keys, max_attempts, ttl_us, states)
-
-    def expired(wm):
-        done = F.col("failures") == 0
-        if ttl_us is not None:
-            done = done | (F.col("first") + F.lit(ttl_us) <= wm)
-        return done
+    def ends(state: tuple) -> int | None:
+        failures, first = state
+        if not failures:
+            return 0
+        return None if ttl_us is None else first + ttl_us
 
     return FoldSpec(
-        name="login_lockout", key="username",
-        columns=["id", "ts", "ip", "path", "username", "success"],
-        eligible=lambda df: df.where((F.col("path") == "/login") & F.col("username").isNotNull()
-                                     & F.col("success").isNotNull()),
-        immediate=None, decision_schema=LOCK_SCHEMA,
-        state_schema=T.StructType([T.StructField("failures", T.LongType()),
-                                   T.StructField("first", T.LongType())]),
-        fold=fold, expired=expired, reset_gap_seconds=ttl_seconds)
-
-
-def _job_dirs(spark: SparkSession, name: str, out_dir: str | None, checkpoint_dir: str | None):
-    out = out_dir or f"{output_root(spark)}/streams/{name}"
-    ckpt = checkpoint_dir or f"{checkpoint_root(spark)}/{name}"
-    return out, ckpt
-
-
-def _source(root: str, source: str | None) -> tuple[str, str]:
-    """The folder to watch and the file pattern: by default the stored access log file."""
-    if source:
-        return source, "*.parquet"
-    return root, "access_log.parquet"
+        name="login_lockout", key="username", columns=["id", "ip", "username", "success"],
+        takes=F.coalesce((F.col("path") == "/login") & F.col("username").isNotNull() & F.col("success").isNotNull(),
+                         F.lit(False)),
+        schema=LOCK_SCHEMA,
+        fold=lambda rows, keys, states: lockout_decisions(rows, keys, max_attempts, ttl_us, states), ends=ends)
+
+
+def _stream(spark: SparkSession, job: str, specs: list[FoldSpec], root: str, source: str | None,
+            lateness_seconds: int, out_dir: str | None, checkpoint_dir: str | None, finish: bool) -> KeyedFoldStream:
+    """Run the folds over what has arrived: by default over the stored access log file.
+
+    Each watched folder has its own outputs and checkpoints.
+    """
+    folder, glob = (source, "*.parquet") if source else (root, "access_log.parquet")
+    own = f"{job}/{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    stream = KeyedFoldStream(spark, specs, folder, out_dir or f"{output_root(spark)}/streams/{own}",
+                             checkpoint_dir or f"{checkpoint_root(spark)}/{own}", lateness_seconds, glob=glob)
+    stream.run_available()
+    if finish:
+        stream.finish()
+    return stream
 
 
 def rate_limit_stream(spark: SparkSession, root: str, source: str | None = None,
                       lateness_seconds: int = 12 * 3600, limit: int = 100,
                       window_seconds: int = 60, out_dir: str | None = None,
                       checkpoint_dir: str | None = None, finish: bool = True) -> DataFrame:
-    """Run the rate limit over the access log as a stream; return all decisions so far."""
-    out, ckpt = _job_dirs(spark, "rate_limit_stream", out_dir, checkpoint_dir)
-    folder, glob = _source(root, source)
-    job = KeyedFoldStream(spark, rate_spec(limit, window_seconds), folder, out, ckpt,
-                          lateness_seconds, glob=glob)
-    job.run_available()
-    if finish:
-        job.finish()
-    return job.decisions()
+    """Run the rate limit over the access log as a stream; return all decisions so far.
+
+    ``finish`` says that the log is complete: what is still held gets decided,
+    and rows that come later are late.
+    """
+    spec = rate_spec(limit, window_seconds)
+    return _stream(spark, "rate_limit_stream", [spec], root, source, lateness_seconds, out_dir, checkpoint_dir,
+                   finish).results(spec)
 
 
 def login_lockout_stream(spark: SparkSession, root: str, source: str | None = None,
                          lateness_seconds: int = 12 * 3600, max_attempts: int = 3,
                          ttl_seconds: int | None = 1800, out_dir: str | None = None,
                          checkpoint_dir: str | None = None, finish: bool = True) -> DataFrame:
-    out, ckpt = _job_dirs(spark, "login_lockout_stream", out_dir, checkpoint_dir)
-    folder, glob = _source(root, source)
-    job = KeyedFoldStream(spark, lockout_spec(max_attempts, ttl_seconds), folder, out, ckpt,
-                          lateness_seconds, glob=glob)
-    job.run_available()
-    if finish:
-        job.finish()
-    return job.decisions()
-
-
-def _audit_writer(audit_dir: str, kind: str):
-    def write(decisions: DataFrame, batch: str) -> None:
-        if kind == "rate":
-            rows = decisions.where(F.col("reason") == "rate_limited").select(
-                "id", F.lit("rate_limited").alias("action"), F.col("ts").alias("timestamp"),
-                F.lit(None).cast("string").alias("user_id"), F.col("ip").alias("ip_address"))
-        else:
-            rows = decisions.where(F.col("outcome").isin("failed", "locked")).select(
-                "id", F.concat(F.col("outcome"), F.lit("_login")).alias("action"),
-                F.col("ts").alias("timestamp"), F.col("username").alias("user_id"),
-                F.col("ip").alias("ip_address"))
-        # One folder per (source, batch): a replayed batch rewrites only its own rows.
-        rows.write.mode("overwrite").parquet(f"{audit_dir}/source={kind}/batch={batch}")
-    return write
-
-
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("action", T.StringType()),
-    T.StructField("timestamp", T.TimestampNTZType()), T.StructField("user_id", T.StringType()),
-    T.StructField("ip_address", T.StringType())])
+    """Run the account lockout over sign-in attempts as a stream; return all outcomes so far."""
+    spec = lockout_spec(max_attempts, ttl_seconds)
+    return _stream(spark, "login_lockout_stream", [spec], root, source, lateness_seconds, out_dir, checkpoint_dir,
+                   finish).results(spec)
 
 
 def security_audit_trail(spark: SparkSession, root: str, source: str | None = None,
                          lateness_seconds: int = 12 * 3600, out_dir: str | None = None,
                          checkpoint_dir: str | None = None, finish: bool = True) -> DataFrame:
     """Append audit rows for failed and locked sign-ins and rate-limited requests as they are decided."""
-    out, ckpt = _job_dirs(spark, "security_audit_trail", out_dir, checkpoint_dir)
-    folder, glob = _source(root, source)
-    audit_dir = f"{out}/audit"
-    for kind, spec in (("rate", rate_spec()), ("login", lockout_spec())):
-        job = KeyedFoldStream(spark, spec, folder, f"{out}/{kind}", f"{ckpt}/{kind}",
-                              lateness_seconds, glob=glob,
-                              on_decisions=_audit_writer(audit_dir, kind))
-        job.run_available()
-        if finish:
-            job.finish()
-    return spark.read.schema(AUDIT_SCHEMA).parquet(audit_dir).select(
-        [f.name for f in AUDIT_SCHEMA.fields])
+    rate, login = rate_spec(), lockout_spec()
+    limited = dataclasses.replace(rate, name="audit_requests", result=lambda rows: limited_requests(rate.result(rows)))
+    refused = dataclasses.replace(login, name="audit_logins", result=refused_logins)
+    stream = _stream(spark, "security_audit_trail", [limited, refused], root, source, lateness_seconds, out_dir,
+                     checkpoint_dir, finish)
+    return stream.results(refused).unionByName(stream.results(limited))

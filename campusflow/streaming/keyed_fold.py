@@ -1,29 +1,24 @@
-"""Event-time ordered keyed folds over a file stream, exactly once across restarts.
-
-Each micro-batch runs in ``foreachBatch`` as ordinary batch Spark work:
-
-1. drop ids already seen (redelivered copies);
-2. mark late rows: a row is late when its time is more than the allowed
-   lateness behind the largest time seen before it in arrival (id) order;
-   late rows go to a side output and get no decision;
-3. add the rest to a pending buffer, advance the watermark (largest time
-   seen minus the lateness) and release buffered rows older than it, which
-   no later on-time row can precede;
-4. fold the released rows per key in (time, id) order, starting from each
-   key's saved state, and drop key state the watermark has made irrelevant.
-
-Every table a batch reads or writes is versioned by batch id under the
-checkpoint folder: batch N reads version N-1 and overwrites version N. A
-batch replayed after a failure therefore recomputes the same outputs over
-the same paths, so a restart neither loses nor repeats rows. ``finish``
-releases what is still buffered once the input is known to be complete,
-which is the same as the watermark passing every row.
+"""Event-time ordered keyed folds over a log that arrives as files.
+
+Two streaming queries, each with its own checkpoint:
+
+1. *Arrivals* marks late rows. A row is late when its time is more than the
+   allowed lateness behind the largest time before it in arrival (id) order.
+   Late rows go to a side output, the others to the table of on-time rows.
+2. *Decisions* reads the on-time rows with a watermark. A stateful operator
+   holds the rows of each key until the watermark has passed them, so that no
+   earlier row can still come, folds them in order of time and id, and drops a
+   key's state once it says nothing about later rows.
+
+State, watermark and the files of the result belong to the engine, which makes
+a restart neither lose nor repeat a decision and never rewrite a file.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,28 +26,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.functions.dates import epoch_micros
-from campusflow.operators.access import sessionize
 from campusflow.session import ship_package
 from campusflow.sources.schemas import SCHEMAS
 
 MICROS = 1_000_000
 ID_BUCKET = 1 << 16
+#: Keys share this many state entries, as one call per key would cost more than its rows.
+STATE_GROUPS = 2048
+#: Time of the row that closes a log: the start of the year 2200.
+CLOSED = 7_258_118_400 * MICROS
 
 
 @dataclass
 class FoldSpec:
-    """A keyed fold: which rows it takes, what it decides at once, how it folds, when state ends."""
+    """A keyed fold over log rows."""
 
     name: str
     key: str
-    columns: list[str]                                   # row columns the fold reads
-    eligible: Callable[[DataFrame], DataFrame]           # rows that enter the fold
-    immediate: Callable[[DataFrame], DataFrame] | None   # decisions needing no state
-    decision_schema: T.StructType
-    state_schema: T.StructType                           # per-key state, without the key
+    columns: list[str]                        # columns that the fold reads, besides the time
+    takes: Column                             # which rows take part
+    schema: T.StructType                      # of what the fold decides
     fold: Callable[[pd.DataFrame, list, dict], tuple[pd.DataFrame, dict]]  # rows, keys, states
-    expired: Callable[[Column], Column]                  # state rows to drop, given a watermark
-    reset_gap_seconds: int | None = None                 # a quiet gap that resets a key
+    ends: Callable[[tuple], int | None]       # when a state stops to matter (microseconds), if ever
+    result: Callable[[DataFrame], DataFrame] = lambda decided: decided
 
 
 def with_prior_max(df: DataFrame, carried_max) -> DataFrame:
@@ -73,194 +69,61 @@ def with_prior_max(df: DataFrame, carried_max) -> DataFrame:
             .drop("_b", "_local", "_carry"))
 
 
+def _stateful(spec: FoldSpec):
+    """The stateful operator's function for one group of keys."""
+    columns, fold, state_end = ["who", "t", *spec.columns], spec.fold, spec.ends
+
+    def run(_, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        held = json.loads(state.get[0]) if state.exists else {"rows": {c: [] for c in columns}, "keys": []}
+        watermark = state.getCurrentWatermarkMs() * 1000
+        for frame in frames:
+            # An on-time row is never behind the watermark; one that is was delivered again.
+            fresh = frame[(frame["t"] >= watermark) & (frame["t"] < CLOSED)]
+            for c in columns:
+                held["rows"][c] += fresh[c].tolist()
+        known = {key: tuple(values) for key, *values in held["keys"]}
+        rows = pd.DataFrame(held["rows"]).drop_duplicates("id").sort_values(["who", "t", "id"])
+        ready = rows[rows["t"] < watermark]
+        if len(ready):
+            ready = ready.assign(ts=pd.to_datetime(ready["t"], unit="us"))
+            decided, final = fold(ready, ready["who"].tolist(), known)
+            known.update(final)
+            yield decided
+        waiting = rows[rows["t"] >= watermark]
+        ends = {key: state_end(values) for key, values in known.items()}
+        known = {key: values for key, values in known.items() if ends[key] is None or ends[key] > watermark}
+        if not len(waiting) and not known:
+            if state.exists:
+                state.remove()
+            return
+        state.update((json.dumps({"rows": {c: waiting[c].tolist() for c in columns},
+                                  "keys": [[key, *values] for key, values in known.items()]}),))
+        times = [*waiting["t"].tolist(), *(ends[key] for key in known if ends[key] is not None)]
+        if times:
+            state.setTimeoutTimestamp(min(times) // 1000 + 1)
+
+    return run
+
+
 class KeyedFoldStream:
-    """Run a :class:`FoldSpec` over parquet log files arriving in ``source``."""
+    """Run folds over Parquet log files arriving in ``source``.
+
+    A group of keys keeps its on-time rows of the allowed lateness in one state
+    entry, so that entry grows with the traffic of its busiest key in that time.
+    """
 
-    def __init__(self, spark: SparkSession, spec: FoldSpec, source: str, out_dir: str,
+    def __init__(self, spark: SparkSession, specs: list[FoldSpec], source: str, out_dir: str,
                  checkpoint_dir: str, lateness_seconds: int = 12 * 3600,
-                 max_files_per_trigger: int | None = None, glob: str | None = None,
-                 on_decisions: Callable[[DataFrame, str], None] | None = None):
-        self.spark = spark
-        self.spec = spec
-        self.source = source
-        self.out = out_dir.rstrip("/")
-        self.ckpt = checkpoint_dir.rstrip("/")
-        self.lateness = lateness_seconds * MICROS
-        self.max_files = max_files_per_trigger
-        self.glob = glob
-        self.on_decisions = on_decisions
+                 max_files_per_trigger: int | None = None, glob: str | None = None):
+        self.spark, self.specs, self.source = spark, specs, source
+        self.out, self.ckpt = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
+        self.lateness = lateness_seconds
+        self.max_files, self.glob = max_files_per_trigger, glob
+        names = {"id"}.union(*(spec.columns for spec in specs), *({spec.key} for spec in specs), {"path"})
+        fields = [f for f in SCHEMAS["access_log"].fields if f.name in names]
+        self.row_schema = T.StructType([*fields, T.StructField("t", T.LongType())])
         ship_package(spark)
-        key_field = T.StructField(spec.key, T.StringType())
-        self.state_struct = T.StructType([key_field] + spec.state_schema.fields)
-        row_fields = [f for f in SCHEMAS["access_log"].fields if f.name in spec.columns]
-        self.row_struct = T.StructType(row_fields + [T.StructField("t", T.LongType())])
-
-    # -- versioned tables -------------------------------------------------
-    def _path(self, kind: str, version) -> str:
-        return f"{self.ckpt}/state/{kind}/v={version}"
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _latest_version(self) -> int | None:
-        p, fs = self._fs(f"{self.ckpt}/state/meta")
-        if not fs.exists(p):
-            return None
-        done = [s.getPath().getName() for s in fs.listStatus(p)]
-        nums = [int(n[2:]) for n in done if n.startswith("v=") and n[2:].lstrip("-").isdigit()]
-        committed = [n for n in nums if fs.exists(self._fs(self._path("meta", n) + "/_SUCCESS")[0])]
-        return max(committed) if committed else None
-
-    def _read(self, kind: str, version, schema: T.StructType) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._path(kind, version))
-
-    def _max_t(self, version):
-        if version is None:
-            return None
-        return self._read("meta", version, T.StructType([T.StructField("max_t", T.LongType())])
-                          ).first()["max_t"]
-
-    # -- one batch --------------------------------------------------------
-    def _fold(self, released: DataFrame, states: DataFrame) -> DataFrame:
-        """Fold released rows onto saved key states.
-
-        When the fold has a reset gap, a key's released rows are cut into
-        sessions at such gaps (so a busy key spreads over tasks); the saved
-        state joins the key's first session and later sessions start fresh.
-        States and rows are hash-partitioned by (key, session) and sorted so
-        that the state row comes just before its session's rows; one Python
-        loop per Arrow batch folds every session of the partition. Output rows
-        are decisions (``_kind`` 'd') and per-session final states (``_kind``
-        's'); the state kept for a key is that of its last session.
-        """
-        spec = self.spec
-        key = spec.key
-        state_names = [f.name for f in spec.state_schema.fields]
-        row_names = [f.name for f in self.row_struct.fields]
-        dec_fields = spec.decision_schema.fields
-        out_schema = T.StructType([T.StructField("_kind", T.StringType())] + dec_fields
-                                  + [T.StructField("_key", T.StringType()),
-                                     T.StructField("_sess", T.LongType())]
-                                  + spec.state_schema.fields)
-        out_names = [f.name for f in out_schema.fields]
-        if spec.reset_gap_seconds is not None:
-            released = sessionize(released, key, spec.reset_gap_seconds)
-        else:
-            released = released.withColumn("session", F.lit(0).cast("long"))
-        firsts = released.groupBy(key).agg(F.min("session").alias("session"))
-        rows = released.select(*row_names, "session",
-                               *[F.lit(None).cast(f.dataType).alias(f.name)
-                                 for f in spec.state_schema.fields],
-                               F.lit(0).alias("_st"))
-        saved = (states.join(firsts, key, "left")
-                 .withColumn("session", F.coalesce("session", F.lit(0).cast("long")))
-                 .select(*[F.col(key) if n == key else
-                           F.lit(None).cast(self.row_struct[n].dataType).alias(n)
-                           for n in row_names], "session", *state_names, F.lit(1).alias("_st")))
-        both = (rows.unionByName(saved).repartition(key, "session")
-                .sortWithinPartitions(key, "session", F.desc("_st"), "t", "id"))
-        decide = spec.fold
-
-        def run(batches):
-            known: dict = {}
-            for pdf in batches:
-                is_state = pdf["_st"].to_numpy() == 1
-                for k, sess, *vals in pdf.loc[is_state, [key, "session"] + state_names].itertuples(
-                        index=False):
-                    known[(k, sess)] = tuple(None if pd.isna(v) else int(v) for v in vals)
-                data = pdf.loc[~is_state]
-                if len(data):
-                    keys = list(zip(data[key].tolist(), data["session"].tolist()))
-                    decisions, final = decide(data, keys, known)
-                    known.update(final)
-                    out = decisions.assign(_kind="d")
-                    for c in out_names:
-                        if c not in out.columns:
-                            out[c] = None
-                    yield out[out_names]
-            if known:
-                st = pd.DataFrame([(k, sess, *v) for (k, sess), v in known.items()],
-                                  columns=["_key", "_sess"] + state_names)
-                st["_kind"] = "s"
-                for c in out_names:
-                    if c not in st.columns:
-                        st[c] = None
-                yield st[out_names]
-
-        return both.mapInPandas(run, out_schema)
-
-    def _step(self, fresh: DataFrame, batch: str, prev, watermark_all: bool) -> None:
-        spec = self.spec
-        buffer_prev = self._read("buffer", prev, self.row_struct)
-        states_prev = self._read("keys", prev, self.state_struct)
-        seen_prev = self._read("seen", prev, T.StructType([T.StructField("id", T.LongType()),
-                                                           T.StructField("t", T.LongType())]))
-        max_prev = self._max_t(prev)
-        if fresh is None:
-            max_new, ok = max_prev, None
-        else:
-            fresh = fresh.join(seen_prev.select("id"), "id", "left_anti")
-            marked = with_prior_max(fresh, max_prev).withColumn(
-                "_late", F.col("prior_max").isNotNull()
-                & (F.col("prior_max") - F.col("t") > F.lit(self.lateness)))
-            work = f"{self.ckpt}/work/{batch}"
-            marked.drop("prior_max").write.mode("overwrite").parquet(f"{work}/marked")
-            marked = self.spark.read.parquet(f"{work}/marked")
-            (marked.where("_late").drop("_late", "t")
-             .write.mode("overwrite").parquet(f"{self.out}/late/batch={batch}"))
-            ok = marked.where(~F.col("_late")).drop("_late")
-            top = marked.agg(F.max("t")).first()[0]
-            max_new = top if max_prev is None else (max_prev if top is None else max(top, max_prev))
-        watermark = None if max_new is None else max_new - self.lateness
-        immediate = (spec.immediate(ok) if (ok is not None and spec.immediate is not None)
-                     else self.spark.createDataFrame([], spec.decision_schema))
-        pending = buffer_prev
-        if ok is not None:
-            pending = pending.unionByName(spec.eligible(ok).select(
-                [f.name for f in self.row_struct.fields]))
-        if watermark_all:
-            released, keep = pending, pending.limit(0)
-        elif watermark is None:
-            released, keep = pending.limit(0), pending
-        else:
-            released = pending.where(F.col("t") < F.lit(watermark))
-            keep = pending.where(F.col("t") >= F.lit(watermark))
-        folded_path = f"{self.ckpt}/work/{batch}/folded"
-        self._fold(released, states_prev).write.mode("overwrite").parquet(folded_path)
-        folded = self.spark.read.parquet(folded_path)
-        dec_cols = [f.name for f in spec.decision_schema.fields]
-        decisions = immediate.select(dec_cols).unionByName(
-            folded.where(F.col("_kind") == "d").select(dec_cols))
-        decisions.write.mode("overwrite").parquet(f"{self.out}/decisions/batch={batch}")
-        state_cols = [f.name for f in spec.state_schema.fields]
-        states = (folded.where(F.col("_kind") == "s").groupBy(F.col("_key").alias(spec.key))
-                  .agg(F.max_by(F.struct(*state_cols), "_sess").alias("_s"))
-                  .select(spec.key, *[F.col(f"_s.{c}").alias(c) for c in state_cols]))
-        if watermark is not None and not watermark_all:
-            states = states.where(~spec.expired(F.lit(watermark)))
-        version = batch
-        keep.write.mode("overwrite").parquet(self._path("buffer", version))
-        states.write.mode("overwrite").parquet(self._path("keys", version))
-        seen = seen_prev if fresh is None else seen_prev.unionByName(fresh.select("id", "t"))
-        if watermark is not None:
-            seen = seen.where(F.col("t") >= F.lit(watermark - self.lateness))
-        seen.write.mode("overwrite").parquet(self._path("seen", version))
-        if self.on_decisions is not None:
-            self.on_decisions(self.spark.read.parquet(f"{self.out}/decisions/batch={batch}"), batch)
-        self.spark.createDataFrame([(max_new,)], "max_t bigint").write.mode("overwrite").parquet(
-            self._path("meta", version))
-
-    def _batch(self, batch_df: DataFrame, batch_id: int) -> None:
-        rows = (batch_df.dropDuplicates(["id"])
-                .select(*[F.col(c) for c in self.spec.columns if c != "t"],
-                        epoch_micros(F.col("ts")).alias("t")))
-        self._step(rows, str(batch_id), batch_id - 1 if batch_id > 0 else None, False)
-
-    # -- driving the stream -----------------------------------------------
     def run_available(self) -> None:
         """Process every file now in the source, then stop (restartable)."""
         reader = self.spark.readStream.schema(SCHEMAS["access_log"])
@@ -268,20 +131,73 @@ class KeyedFoldStream:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
-        query = (reader.parquet(self.source).writeStream
-                 .foreachBatch(self._batch)
-                 .option("checkpointLocation", f"{self.ckpt}/stream")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        (reader.parquet(self.source).writeStream.foreachBatch(self._arrive)
+         .option("checkpointLocation", f"{self.ckpt}/stream")
+         .trigger(availableNow=True).start().awaitTermination())
+        self._decide()
 
     def finish(self) -> None:
-        """Release and fold everything still buffered: the input is complete."""
-        latest = self._latest_version()
-        self._step(None, "final", latest, True)
+        """Close the log: everything still held is decided, and rows that come later are late."""
+        if self._largest_time() != CLOSED:
+            end = [tuple({"id": 0, "t": CLOSED}.get(name) for name in self.row_schema.names)]
+            self.spark.createDataFrame(end, self.row_schema).write.mode("overwrite").parquet(
+                f"{self.out}/on_time/batch=-1")
+            self._note_largest(-1, CLOSED)
+        self._decide()
 
-    def decisions(self) -> DataFrame:
-        return (self.spark.read.schema(self.spec.decision_schema).parquet(f"{self.out}/decisions")
-                .select([f.name for f in self.spec.decision_schema.fields]))
+    def results(self, spec: FoldSpec) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out}/{spec.name}")
 
     def late_rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out}/late").drop("batch")
+        return self.spark.read.schema(self.row_schema).parquet(f"{self.out}/late").drop("batch", "t")
+
+    def _largest_time(self, before: int | None = None) -> int | None:
+        """Largest time of the batches before one, from a table with a row per batch."""
+        self._make(f"{self.ckpt}/largest")
+        noted = self.spark.read.schema("batch long, t long").parquet(f"{self.ckpt}/largest/*") if self._filled(
+            f"{self.ckpt}/largest") else self.spark.createDataFrame([], "batch long, t long")
+        return (noted if before is None else noted.where(F.col("batch") < before)).agg(F.max("t")).first()[0]
+
+    def _note_largest(self, batch: int, t: int | None) -> None:
+        self.spark.createDataFrame([(batch, t)], "batch long, t long").write.mode("overwrite").parquet(
+            f"{self.ckpt}/largest/{batch}")
+
+    def _path(self, path: str):
+        p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _make(self, path: str) -> None:
+        p, fs = self._path(path)
+        fs.mkdirs(p)
+
+    def _filled(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return len(fs.listStatus(p)) > 0
+
+    def _arrive(self, batch: DataFrame, number: int) -> None:
+        """Sort one batch into late and on-time rows; a batch that is run again replaces its own files."""
+        rows = batch.dropDuplicates(["id"]).withColumn("t", epoch_micros(F.col("ts"))).select(self.row_schema.names)
+        marked = with_prior_max(rows, self._largest_time(number)).withColumn(
+            "late", F.coalesce(F.col("prior_max") - F.col("t") > self.lateness * MICROS, F.lit(False)))
+        work = f"{self.ckpt}/marked/{number}"
+        marked.drop("prior_max").write.mode("overwrite").parquet(work)
+        marked = self.spark.read.parquet(work)
+        for name, part in (("late", marked.where("late")), ("on_time", marked.where("not late"))):
+            part.select(self.row_schema.names).write.mode("overwrite").parquet(f"{self.out}/{name}/batch={number}")
+        self._note_largest(number, marked.agg(F.max("t")).first()[0])
+
+    def _decide(self) -> None:
+        self._make(f"{self.out}/on_time")
+        for spec in self.specs:
+            # A second more, since the engine drops rows that are exactly at the watermark.
+            rows = (self.spark.readStream.schema(self.row_schema).parquet(f"{self.out}/on_time")
+                    .withColumn("at", F.timestamp_micros("t")).withWatermark("at", f"{self.lateness + 1} seconds")
+                    .where(spec.takes | (F.col("t") == CLOSED))
+                    .withColumn("who", F.coalesce(spec.key, F.lit(""))))
+            decided = (rows.select(F.pmod(F.xxhash64("who"), F.lit(STATE_GROUPS)).alias("grp"), "at", "who", "t",
+                                   *spec.columns)
+                       .groupBy("grp").applyInPandasWithState(_stateful(spec), spec.schema, "held string", "append",
+                                                              "EventTimeTimeout"))
+            (spec.result(decided).writeStream.format("parquet").outputMode("append")
+             .option("path", f"{self.out}/{spec.name}").option("checkpointLocation", f"{self.ckpt}/{spec.name}")
+             .trigger(availableNow=True).start().awaitTermination())

@@ -88,19 +88,43 @@ def test_late_rows_go_to_side_output(spark, root, tmp_path):
          (4, t0 + dt.timedelta(hours=9), "10.0.0.2", "GET", "/", None, None, None)], log)
     incoming = str(tmp_path / "incoming")
     first.coalesce(1).write.parquet(incoming)
-    job = S.KeyedFoldStream(spark, S.rate_spec(), incoming, str(tmp_path / "out"),
+    spec = S.rate_spec()
+    job = S.KeyedFoldStream(spark, [spec], incoming, str(tmp_path / "out"),
                             str(tmp_path / "ckpt"), glob="*.parquet")
     job.run_available()
     job.finish()
-    assert sorted(r.id for r in job.decisions().collect()) == [1, 2, 4]
+    assert sorted(r.id for r in job.results(spec).collect()) == [1, 2, 4]
     assert [r.id for r in job.late_rows().collect()] == [3]
+    # The log is closed: what comes now is late, and no decision changes.
+    first.where("id = 2").selectExpr("5L as id", *first.columns[1:]).write.mode("append").parquet(incoming)
+    job.run_available()
+    assert sorted(r.id for r in job.results(spec).collect()) == [1, 2, 4]
+    assert sorted(r.id for r in job.late_rows().collect()) == [3, 5]
+
+
+def test_folders_have_their_own_checkpoints(spark, root, tmp_path):
+    log = Tables(spark, root).access_log
+    for number in (1, 2):
+        log.where(F.col("id") % 50 == number).coalesce(1).write.parquet(str(tmp_path / str(number) / "access_log.parquet"))
+        folder = str(tmp_path / str(number) / "access_log.parquet")
+        got = {r.id for r in S.rate_limit_stream(spark, root, folder).collect()}
+        assert got == {r.id for r in log.where(F.col("id") % 50 == number).collect()}
+
+
+def _files(folder):
+    return {os.path.join(base, name): os.stat(os.path.join(base, name)).st_mtime_ns
+            for base, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
 
 
 def test_audit_trail_from_streams(spark, root, staged, tmp_path):
-    incoming = str(tmp_path / "incoming")
+    incoming, out, ckpt = (str(tmp_path / name) for name in ("incoming", "out", "ckpt"))
+    _deliver(staged, incoming, 3)
+    S.security_audit_trail(spark, root, incoming, out_dir=out, checkpoint_dir=ckpt, finish=False)
+    before = _files(f"{out}/audit_requests") | _files(f"{out}/audit_logins")
     _deliver(staged, incoming, len(staged))
-    got = S.security_audit_trail(spark, root, incoming, out_dir=str(tmp_path / "out"),
-                                 checkpoint_dir=str(tmp_path / "ckpt"))
+    got = S.security_audit_trail(spark, root, incoming, out_dir=out, checkpoint_dir=ckpt)
     log = Tables(spark, root).access_log
     want = A.security_audit(A.login_lockout(log), A.rate_limit(log))
     assert _rows(got) == _rows(want)
+    after = _files(f"{out}/audit_requests") | _files(f"{out}/audit_logins")
+    assert before and before.items() <= after.items()  # appended files stay untouched
