@@ -35,5 +35,8 @@ def append_versions(records: DataFrame, store: str) -> None:
 
 
 def read_versions(spark: SparkSession, store: str) -> DataFrame:
-    """Read the version store back with its fixed schema."""
+    """Read the version store with its fixed schema; a store that does not exist yet is empty."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], VERSION_SCHEMA)
     return spark.read.schema(VERSION_SCHEMA).json(store)
