@@ -9,8 +9,7 @@ from campusflow.operators import directory as D
 from campusflow.operators import intake as I
 from campusflow.operators import outbox as O
 from campusflow.operators.sync import changes_since
-from campusflow.sources.schemas import AUDIT_LOGS, MOBILE_DEVICES
-from campusflow.sources.store import RunOutputs, write_and_reload
+from campusflow.sources.store import RunOutputs, write_and_reload, write_parquet
 from campusflow.sources.tables import Tables
 
 
@@ -51,22 +50,33 @@ def sync_changes(spark: SparkSession, root: str) -> DataFrame:
     return changes_since(t.sync_cursors, t.students, t.calendar_events, t.student_documents, t.app_updates)
 
 
-def upload_intake(spark: SparkSession, root: str, uploads: DataFrame, devices: DataFrame,
-                  audit_rows: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Append uploads (as pending documents), device registrations and audit rows.
+def upload_intake(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Append the waiting requests: uploads as pending documents, device registrations and audit rows.
 
-    Each gets ids after the current maximum; audit rows naming no
-    administrator are dropped. Appended rows go to new batches of their
+    Ids go on from the largest stored one of each kind. Audit rows naming no
+    administrator are dropped; uploads without a type or a path and devices
+    without a token go to quarantine. Appended rows go to new batches of their
     tables; returns (table_name, id) of every appended row.
     """
     run = RunOutputs(spark, "upload_intake", out_dir)
     t = Tables(spark, root)
-    docs = write_and_reload(I.append_uploads(t.student_documents, uploads),
+    kind = F.col("kind")
+    waiting = t.intake_requests.where("stored_id is null")
+    incomplete = (((kind == "document") & (F.col("document_type").isNull() | F.col("file_path").isNull()))
+                  | ((kind == "device") & F.col("device_token").isNull()))
+    write_parquet(waiting.where(incomplete), run.quarantine())
+
+    def requested(name: str, at: str) -> DataFrame:
+        return waiting.where((kind == name) & ~incomplete).withColumnRenamed("submitted_at", at)
+
+    def stored(name: str) -> DataFrame:
+        return t.intake_requests.where(kind == name).select(F.col("stored_id").alias("id"))
+
+    docs = write_and_reload(I.append_uploads(t.student_documents, requested("document", "uploaded_at")),
                             run.batch("student_documents"))
-    no_devices = spark.createDataFrame([], MOBILE_DEVICES)
-    devs = write_and_reload(I.register_devices(no_devices, devices), run.batch("mobile_devices"))
-    no_audit = spark.createDataFrame([], AUDIT_LOGS)
-    audit = write_and_reload(I.append_audit(no_audit, audit_rows, t.administrators),
+    devices = requested("device", "registered_at").withColumnRenamed("student_id", "user_id")
+    devs = write_and_reload(I.register_devices(stored("device"), devices), run.batch("mobile_devices"))
+    audit = write_and_reload(I.append_audit(stored("audit"), requested("audit", "timestamp"), t.administrators),
                              run.batch("audit_logs"))
     return (docs.select(F.lit("student_documents").alias("table_name"), "id")
             .unionByName(devs.select(F.lit("mobile_devices").alias("table_name"), "id"))

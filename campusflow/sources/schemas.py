@@ -70,12 +70,7 @@ SCHEMAS: dict[str, T.StructType] = {
         "id bigint, kind string, user_id bigint, field string, value string, title string, "
         "message string, type string, changed_at ts"),
     "sync_cursors": _schema("user_id bigint, last_sync ts"),
+    "intake_requests": _schema(
+        "seq bigint, kind string, stored_id bigint, student_id bigint, admin_id bigint, document_type string, "
+        "file_path string, device_token string, platform string, action string, description string, submitted_at ts"),
 }
-
-# Tables that jobs write: the message outbox, audit log and device registry.
-OUTBOX = _schema(
-    "id bigint, recipient_id bigint, recipient string, template string, email_subject string, "
-    "email_body string, status string, campaign_id bigint, created_at ts")
-AUDIT_LOGS = _schema("id bigint, admin_id bigint, action string, description string, timestamp ts")
-MOBILE_DEVICES = _schema(
-    "id bigint, user_id bigint, device_token string, platform string, registered_at ts")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators import calendar, helpdesk, intake, metrics, outbox, reports, sync
 from campusflow.plans import directory, reporting
+from campusflow.plans import outbox as outbox_plans
 from campusflow.sources.schemas import SCHEMAS
 from campusflow.sources.tables import Tables, read_json_table
 
@@ -90,6 +91,20 @@ def test_ticket_lookup_reports_missing_ids(spark):
     assert got == [(1, True, "a"), (9, False, None)]
 
 
+def test_appended_requests_continue_the_stored_ids(spark, duck, root, tmp_path):
+    got = {}
+    for row in outbox_plans.upload_intake(spark, root, str(tmp_path)).collect():
+        got.setdefault(row.table_name, []).append(row.id)
+    want = {"student_documents": ("document", "(SELECT max(id) FROM student_documents)",
+                                  "document_type IS NOT NULL AND file_path IS NOT NULL"),
+            "mobile_devices": ("device", "max(stored_id)", "device_token IS NOT NULL"),
+            "audit_logs": ("audit", "max(stored_id)", "admin_id IN (SELECT id FROM administrators)")}
+    for table, (kind, last, valid) in want.items():
+        start, new = duck.execute(f"SELECT {last}, count(DISTINCT seq) FILTER (stored_id IS NULL AND {valid}) "
+                                  f"FROM intake_requests WHERE kind = '{kind}'").fetchone()
+        assert new and sorted(got[table]) == list(range(start + 1, start + new + 1))
+
+
 def test_sync_gives_all_kinds_strictly_after_the_cursor(spark):
     cursors = table(spark, "sync_cursors", [{"user_id": 1, "last_sync": at(10)}, {"user_id": 2}])
     students = table(spark, "students", [{"id": 1, "programme_id": 7, "created_at": at(1)},
