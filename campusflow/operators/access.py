@@ -1,17 +1,14 @@
 """Access-log controls: address validity, anchored-window rate limit, account lockout.
 
 Both controls are sequential folds per key (client address or username) in
-``(ts, id)`` order. A long enough quiet gap provably resets a key's state,
-so each key's history is first cut into independent sessions at such gaps,
-and each session is folded on its own in a pandas task. Sessions are found
-with per-hour buckets plus a small per-bucket carry table, so even a key
-that holds a large share of all rows is never sorted in a single task.
+``(ts, id)`` order. A key's history is cut into blocks of an hour. A summary of
+each block says how it changes any state, so the state at the start of every
+block is known before the blocks are folded, each on its own. Even a key that
+holds a large share of all rows is never sorted or folded in a single task.
 """
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -20,9 +17,7 @@ from pyspark.sql import types as T
 
 from campusflow.functions.dates import epoch_micros
 from campusflow.functions.formats import ip_version, valid_ip
-from campusflow.operators.sequencing import (last_marked_at_or_before, rank_within_key,
-                                             running_sum_by_key)
-from campusflow.session import checkpoint_root, ship_package
+from campusflow.session import ship_package
 
 MICROS = 1_000_000
 BUCKET_SECONDS = 3600
@@ -82,19 +77,19 @@ def rate_fold(keys: list, t: list, limit: int, window_us: int, init: dict | None
 
     A window opens at a request when its key has none open or the open one
     has expired; inside it the first ``limit`` requests pass. Denials never
-    extend or reset the window. ``init`` maps a key to its (window start,
-    count) before these rows. Returns (allowed, window starts, final states).
+    extend or reset the window. ``init`` maps a key to its (count, window
+    start) before these rows. Returns (allowed, window starts, final states).
     """
     init = init or {}
     final: dict = {}
     allowed = [False] * len(t)
     starts = [0] * len(t)
     current = object()
-    ws, count = None, 0
+    count, ws = 0, None
     for i, (k, ti) in enumerate(zip(keys, t)):
         if k != current:
             current = k
-            ws, count = init.get(k, (None, 0))
+            count, ws = init.get(k, (0, None))
         if ws is None or ti >= ws + window_us:
             ws, count = ti, 1
             allowed[i] = True
@@ -102,7 +97,7 @@ def rate_fold(keys: list, t: list, limit: int, window_us: int, init: dict | None
             count += 1
             allowed[i] = True
         starts[i] = ws
-        final[k] = (ws, count)
+        final[k] = (count, ws)
     return allowed, starts, final
 
 
@@ -166,74 +161,208 @@ def lockout_decisions(rows: pd.DataFrame, keys: list, max_attempts: int, ttl_us:
     return out, final
 
 
+#: Length of a block: what one task folds of a key at a time.
+BLOCK_US = BUCKET_SECONDS * MICROS
+SUMMARY = "key string, block long, level int, until long, count int, since long"
+ENTRY = "key string, block long, count int, since long"
+
+
+def block_summaries(rows: pd.DataFrame, cap: int, span_us: int | None) -> pd.DataFrame:
+    """How each whole block changes the state of its key, whatever that state is.
+
+    ``rows`` (key, block, t, success) are sorted. A state is a count of
+    failures, at most ``cap``, and the time of the first; it lapses ``span_us``
+    after that, and a success clears it before it is full. The first line of a
+    block that fits the state at its start gives the state at its end:
+
+    - ``level`` > 0: counts from 1 to ``level`` that lapse after ``until``, cleared by a success;
+    - ``level`` = 0: states that lapse by ``until``, and empty ones;
+    - ``level`` = -1: all others, which grow by ``count``.
+    """
+    t, good = rows["t"].to_numpy(np.int64), rows["success"].to_numpy(bool)
+    key, block = rows["key"].to_numpy(), rows["block"].to_numpy(np.int64)
+    n = len(t)
+    at = np.arange(n)
+    opens = np.r_[True, (key[1:] != key[:-1]) | (block[1:] != block[:-1])]
+    heads = np.flatnonzero(opens)
+    group = np.cumsum(opens) - 1
+    stop = np.r_[heads[1:], n][group]
+    failures = np.flatnonzero(~good)
+    before = np.r_[0, np.cumsum(~good)]  # failures before each row
+    next_failure = np.r_[failures, n][before]
+    next_success = np.r_[np.flatnonzero(good), n][np.arange(n + 1) - before]
+
+    def episode(row, end):
+        """The first failure from ``row`` on within a block that ends at ``end``; n if none."""
+        found = next_failure[row]
+        return np.where((row < end) & (found < end), found, n)
+
+    inside = t - block * BLOCK_US
+    if span_us is None:
+        lapse = stop
+    else:
+        place = group * (BLOCK_US + span_us) + inside
+        lapse = np.minimum(np.searchsorted(place, place + span_us), stop)
+    full = np.r_[failures, np.full(cap, n)][before[:-1] + cap - 1]
+    success = next_success[:-1]
+    cleared = success < np.minimum(np.minimum(lapse, full), stop)
+    follow = np.where(cleared, episode(np.minimum(success + 1, n), stop),
+                      np.where(lapse < stop, episode(lapse, stop), at))
+    follow = np.r_[follow, n]
+    while not np.array_equal(follow, twice := follow[follow]):
+        follow = twice
+    counts = np.r_[np.minimum(cap, before[stop] - before[:-1]), 0]
+    since = np.r_[t, 0]
+
+    def lines(rows_at, level, until, last):
+        return pd.DataFrame({"key": key[rows_at], "block": block[rows_at], "level": level, "until": until,
+                             "count": counts[last], "since": since[last]})
+
+    ends = stop[heads]
+    first_success = next_success[heads]
+    level = cap - 1 - (before[first_success] - before[heads])
+    some = (first_success < ends) & (level > 0)
+    success = first_success[some]
+    clearing = lines(heads[some], level[some], t[success], follow[episode(success + 1, ends[some])])
+
+    possible = opens.copy()
+    if span_us is not None:
+        possible[1:] |= (inside[:-1] < span_us) & (t[1:] != t[:-1])
+    starts = np.flatnonzero(possible)
+    last = follow[episode(starts, stop[starts])]
+    final = np.r_[(last[1:] != last[:-1]) | (group[starts[1:]] != group[starts[:-1]]), True]
+    lapsed = lines(starts[final], 0, t[starts[final]], last[final])
+
+    grown = lines(heads, -1, 0, np.full(len(heads), n))
+    grown["count"] = np.minimum(cap, before[ends] - before[heads])
+    return pd.concat([clearing, lapsed, grown], ignore_index=True)
+
+
+def _summarise(cap: int, span_us: int | None):
+    """mapInPandas body over sorted rows: the summaries of all blocks, each taken whole."""
+    def summary(parts):
+        rows = pd.concat(parts, ignore_index=True)
+        copies = (rows["id"] == rows["id"].shift()) & (rows["key"] == rows["key"].shift())
+        return block_summaries(rows[~copies], cap, span_us)
+
+    def run(batches):
+        waiting: list = []
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            key, block = pdf["key"].to_numpy(), pdf["block"].to_numpy()
+            same = (key == key[-1]) & (block == block[-1])
+            cut = len(pdf) - int(same.sum())
+            past = waiting and (waiting[-1]["key"].iat[-1], waiting[-1]["block"].iat[-1]) != (key[-1], block[-1])
+            if cut or past:
+                yield summary([*waiting, pdf.iloc[:cut]])
+                waiting = []
+            waiting.append(pdf.iloc[cut:])
+        if waiting:
+            yield summary(waiting)
+    return run
+
+
+def _enter_blocks(cap: int, span_us: int | None):
+    """mapInPandas body over sorted summaries: the state in which a key enters each block, if any is left."""
+    def run(batches):
+        current, place, decided = None, None, False
+        count = since = 0
+        for pdf in batches:
+            out = []
+            for key, block, level, until, added, start in pdf.itertuples(index=False, name=None):
+                if key != current:
+                    current, place, count = key, None, 0
+                lapse = since + span_us if span_us is not None else float("inf")
+                if block != place:
+                    place, decided = block, False
+                    if count and lapse > block * BLOCK_US:
+                        out.append((key, block, count, since))
+                if decided:
+                    continue
+                if level < 0:
+                    count, decided = min(cap, count + added), True
+                elif (1 <= count <= level and until < lapse) if level else (not count or lapse <= until):
+                    count, since, decided = added, start, True
+            yield pd.DataFrame(out, columns=["key", "block", "count", "since"])
+    return run
+
+
 def _folder(decide, key: str):
-    """mapInPandas body: fold a partition sorted by (key, session, t, id), batch by batch.
+    """mapInPandas body: fold a partition sorted by (key, block, kind, t, id), batch by batch.
 
-    A key's rows may straddle two Arrow batches, so the last key's state is
-    carried into the next batch. Redelivered copies of a request are dropped
-    here, after the sort, instead of by a separate shuffle.
+    Rows of kind 0 hold the state in which a key enters a block. A block may
+    straddle two Arrow batches, so its state is carried into the next batch.
+    Redelivered copies of a request share key, time and id, so they sit next
+    to each other and are dropped here instead of by a separate shuffle.
     """
     def run(batches):
         carry: dict = {}
         last_id = None
         for pdf in batches:
-            # Redelivered copies share key, time and id, so they sit next to each other.
-            ids = pdf["id"].tolist()
-            keep = [i == 0 and ids[0] != last_id or i > 0 and ids[i] != ids[i - 1]
-                    for i in range(len(ids))]
-            if ids:
-                last_id = ids[-1]
-            pdf = pdf[keep]
+            entry = pdf["kind"] == 0
+            for k, block, count, since in pdf.loc[entry, ["key", "block", "count", "since"]].itertuples(
+                    index=False, name=None):
+                carry[k, block] = count, since
+            pdf = pdf[~entry]
+            ids = pdf["id"].to_numpy()
+            if not len(ids):
+                continue
+            keep = np.r_[ids[0] != last_id, ids[1:] != ids[:-1]]
+            last_id = ids[-1]
+            pdf = pdf[keep].rename(columns={"key": key})
             if not len(pdf):
                 continue
-            keys = list(zip(pdf[key].tolist(), pdf["session"].tolist()))
+            keys = list(zip(pdf[key].tolist(), pdf["block"].tolist()))
             out, final = decide(pdf, keys, carry)
-            carry = {keys[-1]: final[keys[-1]]}
+            carry = {k: state for k, state in carry.items() if k > keys[-1]} | {keys[-1]: final[keys[-1]]}
             yield out
     return run
 
 
+def _fold_in_blocks(rows: DataFrame, key: str, cap: int, span_us: int | None, decide, schema) -> DataFrame:
+    """Fold the rows (id, ts, t, success, ...) of each key in order of time, an hour at a time.
+
+    No task holds more of a key than one block: blocks are summarised on their
+    own, the summaries of a key give the state in which it enters each block,
+    and from there each block is folded on its own.
+    """
+    rows = rows.withColumnRenamed(key, "key").withColumn("block", F.floor(F.col("t") / F.lit(BLOCK_US)))
+    summaries = (rows.select("key", "block", "t", "id", "success").repartition("key", "block")
+                 .sortWithinPartitions("key", "block", "t", "id").mapInPandas(_summarise(cap, span_us), SUMMARY))
+    entries = (summaries.repartition("key").sortWithinPartitions("key", "block", F.desc("level"), "until")
+               .mapInPandas(_enter_blocks(cap, span_us), ENTRY))
+    zero = F.lit(0)
+    rows = rows.select("*", F.lit(1).alias("kind"), zero.alias("count"), zero.cast("long").alias("since"))
+    entries = entries.select("*", zero.alias("kind"), zero.cast("long").alias("id"), zero.cast("long").alias("t"),
+                             F.lit(False).alias("success"))
+    return (rows.unionByName(entries, allowMissingColumns=True).repartition("key", "block")
+            .sortWithinPartitions("key", "block", "kind", "t", "id").mapInPandas(_folder(decide, key), schema))
+
+
 def requests_once(log: DataFrame) -> DataFrame:
     """One row per request id (redelivered copies are identical)."""
     return log.dropDuplicates(["id"])
 
 
-def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60,
-               max_session_rows: int | None = 2_000_000, work_dir: str | None = None) -> DataFrame:
+def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> DataFrame:
     """Per-address anchored-window rate limit; invalid or null addresses are denied.
 
-    Sessions are hash-partitioned by (address, session) and sorted inside
-    each partition, so one Python loop per Arrow batch folds many sessions.
-    A session longer than ``max_session_rows`` (an address busy for a long
-    time without a quiet minute) is decided by the distributed path of
-    :func:`_distributed_windows` instead, writing its steps under
-    ``work_dir`` (default: the checkpoint folder).
+    To the fold, each request is a failure that counts, and an address at the
+    limit stays there until its window lapses.
     """
     ship_package(log.sparkSession)
-    reqs = log.select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"))
+    reqs = log.select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"), F.lit(False).alias("success"))
     ok = valid_ip(F.col("ip"))
     invalid = requests_once(reqs.where(~ok)).select("id", "ip", "ts", F.lit(False).alias("allowed"),
                                      F.lit("invalid_ip").alias("reason"),
                                      F.lit(None).cast("timestamp_ntz").alias("window_start"))
     window_us = window_seconds * MICROS
-    decide = lambda pdf, keys, init: rate_decisions(pdf, keys, limit, window_us, init)
-    sessions = sessionize(reqs.where(ok), "ip", window_seconds).select(
-        "ip", "session", "id", "ts", "t")
-    busy = (reqs.where(ok).groupBy("ip").agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > max_session_rows)) if max_session_rows is not None else None
-    # Only an address with more rows than the threshold can have a long session.
-    if busy is not None and busy.limit(1).count() > 0:
-        sizes = sessions.groupBy("ip", "session").agg(F.count(F.lit(1)).alias("_rows"))
-        long_ones = sizes.where(F.col("_rows") > max_session_rows).select("ip", "session")
-        if long_ones.limit(1).count() > 0:
-            work = work_dir or f"{checkpoint_root(log.sparkSession)}/work/rate_limit/{uuid.uuid4().hex[:12]}"
-            big = requests_once(sessions.join(long_ones, ["ip", "session"], "left_semi"))
-            sessions = sessions.join(long_ones, ["ip", "session"], "left_anti")
-            invalid = invalid.unionByName(_distributed_windows(big, limit, window_us, work))
-    decided = (sessions.repartition("ip", "session")
-               .sortWithinPartitions("ip", "session", "t", "id")
-               .mapInPandas(_folder(decide, "ip"), RATE_SCHEMA))
-    return invalid.unionByName(decided)
+
+    def decide(pdf, keys, states):
+        return rate_decisions(pdf, keys, limit, window_us, states)
+
+    return invalid.unionByName(_fold_in_blocks(reqs.where(ok), "ip", limit, window_us, decide, RATE_SCHEMA))
 
 
 def login_attempts(log: DataFrame) -> DataFrame:
@@ -242,40 +371,20 @@ def login_attempts(log: DataFrame) -> DataFrame:
                      & F.col("success").isNotNull())
 
 
-def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None = 1800,
-                  max_session_rows: int | None = 2_000_000, work_dir: str | None = None) -> DataFrame:
+def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None = 1800) -> DataFrame:
     """Lock a username after ``max_attempts`` failures; success resets; locks lapse after ttl.
 
-    With ``ttl_seconds`` None locks never lapse and each username is one
-    session; otherwise a quiet gap of at least ttl resets the state, which
-    splits the history into independent sessions.
+    With ``ttl_seconds`` None locks never lapse.
     """
     ship_package(log.sparkSession)
     attempts = login_attempts(log).select("id", "username", "ip", "ts", "success",
                                           epoch_micros(F.col("ts")).alias("t"))
-    if ttl_seconds is None:
-        grouped = attempts.withColumn("session", F.lit(0).cast("bigint"))
-    else:
-        grouped = sessionize(attempts, "username", ttl_seconds)
     ttl_us = None if ttl_seconds is None else ttl_seconds * MICROS
-    decide = lambda pdf, keys, init: lockout_decisions(pdf, keys, max_attempts, ttl_us, init)
-    sessions = grouped.select("username", "session", "id", "ip", "ts", "t", "success")
-    long_part = None
-    busy = (attempts.groupBy("username").agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") > max_session_rows)) if max_session_rows is not None else None
-    # Only a username with more attempts than the threshold can have a long session.
-    if busy is not None and busy.limit(1).count() > 0:
-        sizes = sessions.groupBy("username", "session").agg(F.count(F.lit(1)).alias("_rows"))
-        long_ones = sizes.where(F.col("_rows") > max_session_rows).select("username", "session")
-        if long_ones.limit(1).count() > 0:
-            work = work_dir or f"{checkpoint_root(log.sparkSession)}/work/login_lockout/{uuid.uuid4().hex[:12]}"
-            big = requests_once(sessions.join(long_ones, ["username", "session"], "left_semi"))
-            sessions = sessions.join(long_ones, ["username", "session"], "left_anti")
-            long_part = _distributed_lockout(big, max_attempts, ttl_us, work)
-    folded = (sessions.repartition("username", "session")
-              .sortWithinPartitions("username", "session", "t", "id")
-              .mapInPandas(_folder(decide, "username"), LOCK_SCHEMA))
-    return folded if long_part is None else folded.unionByName(long_part)
+
+    def decide(pdf, keys, states):
+        return lockout_decisions(pdf, keys, max_attempts, ttl_us, states)
+
+    return _fold_in_blocks(attempts, "username", max_attempts, ttl_us, decide, LOCK_SCHEMA)
 
 
 def refused_logins(lockouts: DataFrame) -> DataFrame:
@@ -296,160 +405,3 @@ def limited_requests(limits: DataFrame) -> DataFrame:
 def security_audit(lockouts: DataFrame, limits: DataFrame) -> DataFrame:
     """Audit rows: failed and locked sign-ins, and rate-limited requests."""
     return refused_logins(lockouts).unionByName(limited_requests(limits))
-
-
-def _next_index(ranked: DataFrame, offset_us: int) -> DataFrame:
-    """For rows (k, r, t) numbered by (t, id) within key k: (k, r, j) with
-    j = 1 + #{rows of k with t < t_r + offset}, null past the key's last row.
-
-    Counted per (key, offset-length bucket) by interleaving each probe time
-    t_r + offset with the rows, plus a running total over the per-bucket
-    counts, so no window spans a whole key.
-    """
-    n_rows = ranked.groupBy("k").agg(F.max("r").alias("n"))
-    data = ranked.select("k", "r", F.col("t").alias("time"), F.lit(1).alias("kind"))
-    probes = ranked.select("k", "r", (F.col("t") + F.lit(offset_us)).alias("time"),
-                           F.lit(0).alias("kind"))
-    events = data.unionByName(probes).withColumn("b", F.floor(F.col("time") / F.lit(offset_us)))
-    in_bucket = (Window.partitionBy("k", "b").orderBy("time", "kind", "r")
-                 .rowsBetween(Window.unboundedPreceding, 0))
-    events = events.withColumn("run", F.sum("kind").over(in_bucket))
-    per_bucket = events.groupBy("k", "b").agg(F.sum("kind").alias("c"))
-    before = Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("k", "b", F.coalesce(F.sum("c").over(before), F.lit(0))
-                               .alias("before"))
-    return (events.where(F.col("kind") == 0).join(prefix, ["k", "b"]).join(n_rows, "k")
-            .select("k", "r", (F.col("before") + F.col("run") + 1).alias("j"), "n")
-            .select("k", "r", F.when(F.col("j") <= F.col("n"), F.col("j")).alias("j")))
-
-
-def _chain(jump0: DataFrame, firsts: DataFrame, work: str) -> DataFrame:
-    """Rows (k, r) reached from each key's first row in ``firsts`` (k, r) by repeatedly
-    following jump0 (k, r, j), found by pointer doubling.
-
-    jump_{i+1} = jump_i applied twice (a self-join on (key, row)); marks then
-    spread from the first rows along jump_K .. jump_0, each level doubling
-    the reached distances. Every level is written under ``work``.
-    """
-    spark = jump0.sparkSession
-    path = f"{work}/jump0"
-    jump0.write.mode("overwrite").parquet(path)
-    levels = [spark.read.parquet(path)]
-    longest = levels[0].groupBy("k").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 1
-    level = 0
-    while (1 << (level + 1)) <= longest:
-        a, b = levels[-1].alias("a"), levels[-1].alias("b")
-        doubled = (a.join(b, (F.col("a.k") == F.col("b.k")) & (F.col("a.j") == F.col("b.r")), "left")
-                   .select(F.col("a.k").alias("k"), F.col("a.r").alias("r"), F.col("b.j").alias("j")))
-        level += 1
-        path = f"{work}/jump{level}"
-        doubled.write.mode("overwrite").parquet(path)
-        levels.append(spark.read.parquet(path))
-    marks = firsts.select("k", "r")
-    for depth, jumps in reversed(list(enumerate(levels))):
-        reached = (marks.join(jumps, ["k", "r"]).where(F.col("j").isNotNull())
-                   .select("k", F.col("j").alias("r")))
-        path = f"{work}/marks{depth}"
-        marks.unionByName(reached).write.mode("overwrite").parquet(path)
-        marks = spark.read.parquet(path)
-    return marks
-
-
-def _ranked_sessions(rows: DataFrame, key: str, bucket_us: int, work: str) -> DataFrame:
-    keyed = rows.withColumn("k", F.concat_ws("\u0001", F.col(key), F.col("session").cast("string")))
-    ranked = rank_within_key(keyed, "k", "ts", "id", name="r", dtype="long",
-                             bucket_micros=bucket_us)
-    ranked.write.mode("overwrite").parquet(f"{work}/ranked")
-    return rows.sparkSession.read.parquet(f"{work}/ranked")
-
-
-def _distributed_windows(rows: DataFrame, limit: int, window_us: int, work: str) -> DataFrame:
-    """Exact rate-limit decisions for very long sessions without folding a session in one task.
-
-    ``rows`` holds (ip, session, id, ts, t). With rows of a session numbered
-    r = 1..n by (t, id), the window opened at row r is followed by one opened
-    at next(r) = 1 + #{rows with t < t_r + window}. Window starts are the
-    chain 1, next(1), next(next(1)), ... (see :func:`_chain`); a row is
-    allowed when its position in the window of the latest start at or before
-    it is within ``limit``.
-    """
-    ranked = _ranked_sessions(rows, "ip", window_us, work)
-    firsts = ranked.where(F.col("r") == 1).select("k", "r")
-    marks = _chain(_next_index(ranked, window_us), firsts, work)
-    flagged = (ranked.join(marks.withColumn("start", F.lit(True)), ["k", "r"], "left")
-               .withColumn("start", F.coalesce("start", F.lit(False))))
-    with_w = last_marked_at_or_before(flagged, "k", "r", "start", "w")
-    starts = ranked.select("k", F.col("r").alias("w"), F.col("ts").alias("window_start"))
-    allowed = (F.col("r") - F.col("w") + 1) <= F.lit(limit)
-    return (with_w.join(starts, ["k", "w"])
-            .select("id", "ip", "ts", allowed.alias("allowed"),
-                    F.when(~allowed, F.lit("rate_limited")).alias("reason"), "window_start"))
-
-
-def _distributed_lockout(rows: DataFrame, max_attempts: int, ttl_us: int | None,
-                         work: str) -> DataFrame:
-    """Exact lockout outcomes for very long sessions without folding a session in one task.
-
-    Attempts of a session are numbered r = 1..n by (t, id). The state is idle
-    until a failure starts an episode at s (first failure time t_s). Within
-    the episode, failures count up; a success before the lock engages (the
-    ``max_attempts``-th failure, at L) is allowed and ends the episode; after
-    L everything is locked; the first attempt at or after t_s + ttl (X)
-    finds the state reset and is handled as idle. So each possible start s
-    determines its end, and the next episode starts at the first failure at
-    or after that end. Episode starts are the chain of that step from the
-    session's first failure (pointer doubling, :func:`_chain`); each attempt
-    is then decided from the latest episode start at or before it.
-    """
-    spark = rows.sparkSession
-    day = 86_400_000_000
-    ranked = _ranked_sessions(rows, "username", ttl_us or day, work)
-    fail = ~F.col("success")
-    counted = running_sum_by_key(ranked, "k", "r", F.when(fail, 1).otherwise(0), "cf")
-    # First success at or after each row: the largest -r' <= -r among successes.
-    counted = last_marked_at_or_before(counted.withColumn("_neg", -F.col("r")), "k", "_neg",
-                                       "success", "_neg_s")
-    counted = counted.withColumn("next_success", -F.col("_neg_s")).drop("_neg", "_neg_s")
-    counted.write.mode("overwrite").parquet(f"{work}/counted")
-    counted = spark.read.parquet(f"{work}/counted")
-    failures = counted.where(fail).select("k", "cf", F.col("r").alias("fr"))
-    starts = counted.where(fail).select("k", F.col("r").alias("s"), "cf", "next_success")
-    lock = failures.select("k", (F.col("cf") - (max_attempts - 1)).alias("cf"),
-                           F.col("fr").alias("lock_at"))
-    episodes = starts.join(lock, ["k", "cf"], "left")
-    if ttl_us is not None:
-        expiry = _next_index(counted.select("k", "r", "t"), ttl_us).select(
-            "k", F.col("r").alias("s"), F.col("j").alias("expire_at"))
-        episodes = episodes.join(expiry, ["k", "s"], "left")
-    else:
-        episodes = episodes.withColumn("expire_at", F.lit(None).cast("long"))
-    succ, lock_at, exp = F.col("next_success"), F.col("lock_at"), F.col("expire_at")
-    by_success = (succ.isNotNull() & (exp.isNull() | (succ < exp))
-                  & (lock_at.isNull() | (succ < lock_at)))
-    episodes = (episodes.withColumn("by_success", F.coalesce(by_success, F.lit(False)))
-                .withColumn("idle_at", F.when(F.col("by_success"), succ + 1).otherwise(exp)))
-    episodes.write.mode("overwrite").parquet(f"{work}/episodes")
-    episodes = spark.read.parquet(f"{work}/episodes")
-    before_idle = counted.select("k", (F.col("r") + 1).alias("idle_at"),
-                                 F.col("cf").alias("cf_before"))
-    nxt = (episodes.join(before_idle, ["k", "idle_at"], "left")
-           .join(failures.select("k", (F.col("cf") - 1).alias("cf_before"),
-                                 F.col("fr").alias("j")), ["k", "cf_before"], "left")
-           .select("k", F.col("s").alias("r"), "j"))
-    firsts = failures.where(F.col("cf") == 1).select("k", F.col("fr").alias("r"))
-    marks = _chain(nxt, firsts, work)
-    flagged = (counted.join(marks.withColumn("start", F.lit(True)), ["k", "r"], "left")
-               .withColumn("start", F.coalesce("start", F.lit(False))))
-    with_e = last_marked_at_or_before(flagged, "k", "r", "start", "e")
-    info = episodes.select("k", F.col("s").alias("e"), "next_success", "lock_at", "by_success",
-                           "idle_at").withColumnRenamed("next_success", "e_success")
-    r = F.col("r")
-    outcome = (F.when(F.col("e").isNull(), "allowed")
-               .when(F.col("idle_at").isNotNull() & (r >= F.col("idle_at")), "allowed")
-               .when(r == F.col("e"), "failed")
-               .when(F.col("by_success") & (r == F.col("e_success")), "allowed")
-               .when(~F.col("success") & (F.col("lock_at").isNull() | (r <= F.col("lock_at"))),
-                     "failed")
-               .otherwise("locked"))
-    return (with_e.join(info, ["k", "e"], "left")
-            .select("id", "username", "ip", "ts", outcome.alias("outcome")))

@@ -76,35 +76,3 @@ def rank_within_key(df: DataFrame, key: str, ts: str, tie: str, descending: bool
     if total:
         ranked = ranked.withColumn(total, F.col("_total"))
     return ranked.drop("_b", "_local", "_offset", "_total")
-
-
-def last_marked_at_or_before(df: DataFrame, key: str, pos: str, marked: str, name: str,
-                             block: int = BUCKET_WIDTH) -> DataFrame:
-    """Per ``key``, the largest ``pos`` at or before each row's ``pos`` whose ``marked`` is true.
-
-    A running maximum per (key, block of positions), carried across blocks
-    through a per-block summary, so long keys are split over many tasks.
-    """
-    b = df.withColumn("_blk", F.floor(F.col(pos) / F.lit(block)))
-    upto = Window.partitionBy(key, "_blk").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_loc", F.max(F.when(F.col(marked), F.col(pos))).over(upto))
-    per = b.groupBy(key, "_blk").agg(F.max(F.when(F.col(marked), F.col(pos))).alias("_bm"))
-    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per.select(key, "_blk", F.max("_bm").over(before).alias("_carry"))
-    return (b.join(carry, [key, "_blk"])
-            .withColumn(name, F.coalesce(F.col("_loc"), F.col("_carry")))
-            .drop("_blk", "_loc", "_carry"))
-
-
-def running_sum_by_key(df: DataFrame, key: str, pos: str, value: Column, name: str,
-                       block: int = BUCKET_WIDTH) -> DataFrame:
-    """Per ``key``, the sum of ``value`` over rows with position at or before each row's."""
-    b = df.withColumn("_blk", F.floor(F.col(pos) / F.lit(block))).withColumn("_v", value)
-    upto = Window.partitionBy(key, "_blk").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_loc", F.sum("_v").over(upto))
-    per = b.groupBy(key, "_blk").agg(F.sum("_v").alias("_bs"))
-    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per.select(key, "_blk", F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_carry"))
-    return (b.join(carry, [key, "_blk"])
-            .withColumn(name, F.col("_loc") + F.col("_carry"))
-            .drop("_blk", "_v", "_loc", "_carry"))

@@ -32,7 +32,7 @@ def rate_spec(limit: int = 100, window_seconds: int = 60) -> FoldSpec:
     return FoldSpec(
         name="rate_limit", key="ip", columns=["id", "ip"], takes=F.lit(True), schema=RATE_SCHEMA,
         fold=lambda rows, keys, states: rate_decisions(rows, keys, limit, window_us, states),
-        ends=lambda state: state[0] + window_us, result=judged)
+        ends=lambda state: state[1] + window_us, result=judged)
 
 
 def lockout_spec(max_attempts: int = 3, ttl_seconds: int | None = 1800) -> FoldSpec:

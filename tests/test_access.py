@@ -150,15 +150,7 @@ def test_sessions_cross_hour_buckets(spark):
                    7: t(20000)}
 
 
-def test_long_sessions_take_the_distributed_path(spark, root, tmp_path):
-    log = Tables(spark, root).access_log
-    got = {r.id: (r.allowed, r.reason, r.window_start)
-           for r in A.rate_limit(log, limit=5, max_session_rows=0,
-                                 work_dir=str(tmp_path / "w")).collect()}
-    assert got == _brute_rate(log.collect(), limit=5)
-
-
-def test_distributed_path_on_a_continuous_burst(spark, tmp_path):
+def test_rate_limit_on_a_continuous_burst(spark):
     # Made-up traffic: one address every 7 seconds for two hours, no quiet minute.
     rows = [(i + 1, T0 + dt.timedelta(seconds=7 * i), "203.0.113.9", "GET", "/", None, None, None)
             for i in range(1100)]
@@ -166,30 +158,20 @@ def test_distributed_path_on_a_continuous_burst(spark, tmp_path):
              for i in range(0, 1100, 97)]
     log = _log(spark, rows)
     got = {r.id: (r.allowed, r.reason, r.window_start)
-           for r in A.rate_limit(log, limit=6, max_session_rows=0,
-                                 work_dir=str(tmp_path / "w")).collect()}
+           for r in A.rate_limit(log, limit=6).collect()}
     assert got == _brute_rate(log.collect(), limit=6)
 
 
-@pytest.mark.parametrize("ttl", [1800, None])
-def test_long_lockout_sessions_take_the_distributed_path(spark, root, tmp_path, ttl):
-    log = Tables(spark, root).access_log
-    got = {r.id: r.outcome for r in A.login_lockout(log, ttl_seconds=ttl, max_session_rows=0,
-                                                    work_dir=str(tmp_path / "w")).collect()}
-    assert got == _brute_lock(log.collect(), ttl=ttl)
-
-
-def test_distributed_lockout_on_made_up_attack(spark, tmp_path):
+def test_lockout_on_made_up_attack(spark):
     import random
     rng = random.Random(7)
     # Made-up sign-ins: one account attacked every few seconds for hours, with some successes.
     rows, t = [], T0
     for i in range(900):
-        t += dt.timedelta(seconds=rng.choice([1, 2, 5, 40, 400]))
+        t += dt.timedelta(seconds=rng.choice([0, 1, 2, 5, 40, 400]))
         rows.append((i + 1, t, "198.51.100.4", "POST", "/login", "admin", rng.random() < 0.2, None))
     log = _log(spark, rows)
     for ttl, attempts in ((600, 3), (1800, 1), (None, 2)):
         got = {r.id: r.outcome for r in A.login_lockout(
-            log, max_attempts=attempts, ttl_seconds=ttl, max_session_rows=0,
-            work_dir=str(tmp_path / f"w{ttl}{attempts}")).collect()}
+            log, max_attempts=attempts, ttl_seconds=ttl).collect()}
         assert got == _brute_lock(log.collect(), max_attempts=attempts, ttl=ttl), (ttl, attempts)

@@ -43,7 +43,7 @@ def test_no_cartesian_joins_or_python(spark, root, query):
 
 
 @pytest.mark.parametrize("query", FOLDS, ids=lambda q: q.__name__)
-def test_folds_use_one_pandas_stage(spark, root, query):
+def test_folds_run_in_batches(spark, root, query):
     text = plan_text(query(spark, root))
     assert "MapInPandas" in text
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
