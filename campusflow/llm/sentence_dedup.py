@@ -1,8 +1,9 @@
 """Removal of passages that an earlier document holds, by runs of sentences.
 
 From every sentence on, the shortest run is hashed that has enough sentences
-and words. Equal runs meet in one global join. The first holder of a run keeps
-it; everywhere else the sentences it covers go.
+and words; a long sentence is a run of its own as well. Equal runs meet in one
+global join. The first holder of a run keeps it; everywhere else the sentences
+it covers go.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from campusflow.sources.store import RunOutputs, write_and_reload
 
 RUN_SENTENCES = 2
 RUN_WORDS = 20
+#: Words that make a single sentence a passage.
+ALONE_WORDS = 50
 #: A sentence ends with its closing marks and the white space after them, or with a line.
 SENTENCE_END = re.compile(r"[.!?]+\s+|\n\s*")
 
@@ -34,10 +37,11 @@ def split_sentences(text: str) -> list[str]:
     return [text[start:stop] for start, stop in zip(ends, ends[1:])]
 
 
-def sentence_runs(texts: list[str], sentences: int, words: int) -> tuple[np.ndarray, ...]:
+def sentence_runs(texts: list[str], sentences: int, words: int, alone: int) -> tuple[np.ndarray, ...]:
     """``text number, run hash, first sentence, end`` of every run in ``texts``.
 
-    A text shorter than a run is a run as a whole if it has enough words.
+    A text shorter than a run is a run as a whole if it has enough words. A
+    sentence of at least ``alone`` words is also a run of its own.
     """
     parts = [split_sentences(text) for text in texts]
     counts = np.array([len(part) for part in parts], np.int64)
@@ -47,30 +51,37 @@ def sentence_runs(texts: list[str], sentences: int, words: int) -> tuple[np.ndar
     number = np.repeat(np.arange(len(texts)), counts)
     last = np.cumsum(counts)
     limit, base = last[number], (last - counts)[number]
-    start = np.arange(len(flat))
-    stop, total, run = start + 1, sizes.copy(), mix(hashes)
-    while True:
-        short = np.flatnonzero(((stop - start < sentences) | (total < words)) & (stop < limit))
-        if not len(short):
-            break
-        following = stop[short]
-        run[short] = mix(run[short] * GOLDEN + hashes[following])
-        total[short] += sizes[following]
-        stop[short] += 1
-    full = (total >= words) & ((stop - start >= sentences) | (start == base))
-    return number[full], run[full], (start - base)[full], (stop - base)[full]
+    needed = np.minimum(sentences, counts)[number]
+    before = np.concatenate([[0], np.cumsum(sizes)])  # words before each sentence
+    place = np.arange(len(flat))
+    stop = np.maximum(place + needed, np.searchsorted(before, before[:-1] + words))
+    long = np.flatnonzero(sizes >= alone)
+    runs = [(place[stop <= limit], stop[stop <= limit]), (long, long + 1)]
+    start, stop = _distinct(runs, len(flat) + 1)
+    run, length = mix(hashes[start]), stop - start
+    for step in range(1, length.max(initial=0)):
+        longer = np.flatnonzero(length > step)
+        run[longer] = mix(run[longer] * GOLDEN + hashes[start[longer] + step])
+    return number[start], run, start - base[start], stop - base[start]
+
+
+def _distinct(runs: list[tuple[np.ndarray, np.ndarray]], places: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all ``runs``, each pair once."""
+    return np.divmod(np.unique(np.concatenate([start * places + stop for start, stop in runs])), places)
 
 
 def drop_repeated_passages(docs: DataFrame, sentences: int = RUN_SENTENCES, words: int = RUN_WORDS,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                           id_col: str = "doc_id", text_col: str = "text", alone: int = ALONE_WORDS) -> DataFrame:
     """``docs`` without the passages that occur before, with ``n_sentences, n_removed``.
 
-    Runs count as equal when their words are, whatever the white space between
-    them. The first occurrence by id, then by position, stays. A document that
-    only repeats others ends up empty. A null text stays null and has no
-    sentences. A null id comes before all others; rows equal in id and text
-    are one document and get one result. Columns called ``n_sentences`` or
-    ``n_removed`` are replaced, all others stay.
+    A passage has at least ``sentences`` sentences and ``words`` words, or is
+    one sentence of at least ``alone`` words. Runs count as equal when their
+    words are, whatever the white space between them. The first occurrence by
+    id, then by position, stays. A document that only repeats others ends up
+    empty. A null text stays null and has no sentences. A null id comes before
+    all others; rows equal in id and text are one document and get one result.
+    Columns called ``n_sentences`` or ``n_removed`` are replaced, all others
+    stay.
     """
     ship_package(docs.sparkSession)
     out = RunOutputs(docs.sparkSession, "sentence_dedup")
@@ -79,7 +90,7 @@ def drop_repeated_passages(docs: DataFrame, sentences: int = RUN_SENTENCES, word
     keyed = docs.withColumns(keys)
     runs = write_and_reload(
         keyed.select("_doc", "_version", F.coalesce(text_col, F.lit("")).alias("text")).mapInArrow(
-            lambda batches: _runs(batches, sentences, words),
+            lambda batches: _runs(batches, sentences, words, alone),
             "_doc long, _version long, run long, start int, stop int"), out.work("runs"))
     place = F.struct("_doc", "_version", "start")
     repeated = write_and_reload(
@@ -93,9 +104,9 @@ def drop_repeated_passages(docs: DataFrame, sentences: int = RUN_SENTENCES, word
     return joined.mapInArrow(lambda batches: _without(batches, where), schema)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int, alone: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        number, run, start, stop = sentence_runs(batch.column("text").to_pylist(), sentences, words)
+        number, run, start, stop = sentence_runs(batch.column("text").to_pylist(), sentences, words, alone)
         rows = pa.array(number)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(run.view(np.int64)),

@@ -51,3 +51,11 @@ def test_odd_rows(spark):
     assert got == {(1, "a"): (long, 1, 0), (2, "b"): ("", 1, 1), (3, None): (None, 0, 0), (4, "c"): ("", 0, 0),
                    (5, "d"): ("Yes.", 1, 0), (6, "e"): ("Yes.", 1, 0), (None, "f"): (long + ". More.", 2, 0)}
     assert drop_repeated_passages(frame.where("false")).collect() == []
+
+
+def test_long_sentence_between_others(spark):
+    """Made-up texts that share one sentence of 50 words and one of 49."""
+    long, short = (" ".join(f"{name}{i}" for i in range(n)) + ". " for name, n in (("stone", 50), ("wave", 49)))
+    rows = [(1, f"It rains. {long}We left. {short}Then home."), (2, f"No wind. {long}They stay. {short}All sleep.")]
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(*rows[0], 5, 0), (2, f"No wind. They stay. {short}All sleep.", 5, 1)]
