@@ -1,9 +1,10 @@
 """Removal of passages that an earlier document holds, by runs of sentences.
 
-From every sentence on, the shortest run is hashed that has enough sentences
-and words; a long sentence is a run of its own as well. Equal runs meet in one
-global join. The first holder of a run keeps it; everywhere else the sentences
-it covers go.
+For every sentence, the shortest runs are hashed that start or end with it and
+have enough sentences and words, so that the runs inside a passage cover all of
+it; a long sentence is a run of its own as well. Equal runs meet in one global
+join. The first holder of a run keeps it; everywhere else the sentences it
+covers go.
 """
 
 from __future__ import annotations
@@ -56,7 +57,8 @@ def sentence_runs(texts: list[str], sentences: int, words: int, alone: int) -> t
     place = np.arange(len(flat))
     stop = np.maximum(place + needed, np.searchsorted(before, before[:-1] + words))
     long = np.flatnonzero(sizes >= alone)
-    runs = [(place[stop <= limit], stop[stop <= limit]), (long, long + 1)]
+    start = np.minimum(place + 1 - needed, np.searchsorted(before, before[1:] - words, "right") - 1)
+    runs = [(place[stop <= limit], stop[stop <= limit]), (start[start >= base], place[start >= base] + 1), (long, long + 1)]
     start, stop = _distinct(runs, len(flat) + 1)
     run, length = mix(hashes[start]), stop - start
     for step in range(1, length.max(initial=0)):

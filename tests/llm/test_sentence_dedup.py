@@ -5,22 +5,20 @@ import random
 from campusflow.llm.sentence_dedup import drop_repeated_passages, split_sentences
 
 
-def plain(rows, sentences, words):
+def plain(rows, sentences, words, alone):
     seen, out = set(), []
     for doc_id, text in sorted(rows):
-        parts = split_sentences(text)
+        parts = [" ".join(part.split()) for part in split_sentences(text)]
         gone = [False] * len(parts)
         for i in range(len(parts)):
-            j = i + 1
-            while j < len(parts) and (j - i < sentences or len(" ".join(parts[i:j]).split()) < words):
-                j += 1
-            if len(" ".join(parts[i:j]).split()) < words or j - i < sentences and i:
-                continue
-            run = tuple(" ".join(part.split()) for part in parts[i:j])
-            if run in seen:
-                gone[i:j] = [True] * (j - i)
-            seen.add(run)
-        out.append((doc_id, "".join(p for p, g in zip(parts, gone) if not g), len(parts), sum(gone)))
+            for j in range(i + 1, len(parts) + 1):
+                size = len(" ".join(parts[i:j]).split())
+                if size >= words and j - i >= min(sentences, len(parts)) or j - i == 1 and size >= alone:
+                    run = tuple(parts[i:j])
+                    if run in seen:
+                        gone[i:j] = [True] * (j - i)
+                    seen.add(run)
+        out.append((doc_id, "".join(p for p, g in zip(split_sentences(text), gone) if not g), len(parts), sum(gone)))
     return out
 
 
@@ -37,9 +35,10 @@ def test_equals_a_plain_loop(spark):
         parts = [rng.choice(pool) if rng.random() < 0.4 else sentence() for _ in range(rng.randrange(1, 9))]
         rows.append((i, rng.choice([" ", "\n"]).join(parts)))
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    got = drop_repeated_passages(frame, sentences=2, words=8).collect()
-    assert sorted(map(tuple, got)) == plain(rows, 2, 8)
-    assert any(r.n_removed for r in got)
+    for sentences, words, alone in (2, 8, 8), (2, 12, 50), (3, 8, 7):
+        got = drop_repeated_passages(frame, sentences, words, alone=alone).collect()
+        assert sorted(map(tuple, got)) == plain(rows, sentences, words, alone)
+        assert any(r.n_removed for r in got)
 
 
 def test_odd_rows(spark):
@@ -59,3 +58,16 @@ def test_long_sentence_between_others(spark):
     rows = [(1, f"It rains. {long}We left. {short}Then home."), (2, f"No wind. {long}They stay. {short}All sleep.")]
     got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, got)) == [(*rows[0], 5, 0), (2, f"No wind. They stay. {short}All sleep.", 5, 1)]
+
+
+def test_exact_copies_end_up_empty(spark):
+    """Made-up texts of 20 words and more, many of which close with short sentences."""
+    rng = random.Random(4)
+    texts = []
+    for i in range(60):
+        sizes = [20, *(rng.randrange(1, 16) for _ in range(rng.randrange(6)))]
+        rng.shuffle(sizes)
+        texts.append(" ".join(" ".join(f"w{rng.randrange(9999)}" for _ in range(n)) + "." for n in sizes))
+    frame = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_repeated_passages(frame).collect()}
+    assert [got[i] for i in range(120)] == texts + [""] * 60
