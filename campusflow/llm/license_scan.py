@@ -4,7 +4,8 @@ For every template size, windows slide over a text, each long enough to hold a
 whole notice. A window and a template that share one band of minimum hashes
 are a candidate; the share of the template's shingles that the window holds
 decides. The number of bands follows from how alike the worst window may be,
-so that a notice is missed with a chance below ``MISSED``.
+so that a notice is missed with a chance below ``MISSED``. Templates shorter
+than a shingle are looked up as a whole at every word.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ NOTICES = {
                  "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0",
                  "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "Proprietary": ["All rights reserved. No part of this publication may be reproduced"],
+    "Proprietary": ["All rights reserved", "All rights reserved. No part of this publication may be reproduced"],
 }
 SHINGLE = 5
 PERCENT = 80
@@ -64,10 +65,16 @@ class NoticeIndex:
     def __init__(self, notices: Mapping[str, list[str]], shingle: int = SHINGLE, percent: int = PERCENT):
         self.shingle, self.percent = shingle, percent
         self.names, self.sets = [], []
+        self.lines: dict[int, dict[int, list[int]]] = {}  # templates of few words by length and hash
         for name, texts in notices.items():
             for text in texts:
+                words = hash_words(plain_words(text.encode()))
+                elements = np.unique(shingle_hashes(words, shingle))
+                if 0 < len(words) < shingle:
+                    self.lines.setdefault(len(words), {}).setdefault(int(elements[0]), []).append(len(self.names))
+                    elements = elements[:0]
                 self.names.append(name)
-                self.sets.append(np.unique(shingle_hashes(hash_words(plain_words(text.encode())), shingle)))
+                self.sets.append(elements)
         self.sizes = {}
         for size in sorted({len(elements) for elements in self.sets} - {0}):
             step = max(1, size // 4)
@@ -142,7 +149,13 @@ class NoticeIndex:
                 match = self._check(sets[text], template, begin + at - int(starts[text]))
                 if match:
                     found[text].append((template, *match))
-        return [_apart(rows) for rows in found]
+        for length, templates in self.lines.items():
+            wanted = np.array(list(templates), np.uint64)
+            for text, one in enumerate(words):
+                runs = shingle_hashes(one, length)
+                for at in np.flatnonzero(np.isin(runs, wanted)).tolist():
+                    found[text] += [(template, at, at + length, 1.0) for template in templates[int(runs[at])]]
+        return [_apart(rows, self.shingle) for rows in found]
 
     def _check(self, elements: np.ndarray, template: int, at: int) -> tuple[int, int, float] | None:
         """Where the window's part of the template lies, if it holds enough of its shingles."""
@@ -167,10 +180,10 @@ def _band_key(low: list[np.ndarray]) -> np.ndarray:
     return key
 
 
-def _apart(rows: list[tuple[int, int, int, float]]) -> list[tuple[int, int, int, float]]:
-    """The best of overlapping matches, in order of place."""
+def _apart(rows: list[tuple[int, int, int, float]], shingle: int) -> list[tuple[int, int, int, float]]:
+    """The best of overlapping matches, in order of place; those shorter than a shingle come last."""
     kept: list[tuple[int, int, int, float]] = []
-    for row in sorted(set(rows), key=lambda r: (-r[3], r[1] - r[2], r[1], r[0])):
+    for row in sorted(set(rows), key=lambda r: (r[2] - r[1] < shingle, -r[3], r[1] - r[2], r[1], r[0])):
         if all(row[2] <= other[1] or row[1] >= other[2] for other in kept):
             kept.append(row)
     return sorted(kept, key=lambda r: r[1])
@@ -183,8 +196,9 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, s
     ``start`` and ``stop`` are byte offsets in the UTF-8 text; ``containment``
     is the share of the template's word shingles found there, at least
     ``percent`` hundredths. Letter case and ASCII punctuation do not count. Of
-    overlapping notices the fullest is given. Documents without a notice, with
-    an empty or a null text have no row; repeated rows are scanned each. The
+    overlapping notices the fullest is given, and one of fewer than ``shingle``
+    words only where no longer one lies. Documents without a notice, with an
+    empty or a null text have no row; repeated rows are scanned each. The
     templates travel with the code, so their number should stay in the thousands.
     """
     ship_package(docs.sparkSession)

@@ -45,3 +45,16 @@ def test_enough_bands_for_the_worst_window():
         need = -(-80 * size // 100)
         alike = need / (width + size - need)
         assert width >= size + step - 1 and (1 - alike ** 2) ** bands <= 1e-4
+
+
+def test_notices_of_few_words(spark):
+    long = "All rights reserved. No part of this publication may be copied"
+    rows = [(1, "© 2020 Lake Press. ALL RIGHTS RESERVED.\nA story"), (2, "all rights reserved"), (3, "All rights are reserved"),
+            (4, f"Words before. {long}"), (5, f"Words before. {long.replace('copied', 'reproduced')}"), (6, "rights reserved")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = dict(rows)
+    found = sorted((r.doc_id, r.license, texts[r.doc_id].encode()[r.start:r.stop].decode())
+                   for r in license_scan.scan_licenses(frame).collect())
+    assert found == [(1, "Proprietary", "ALL RIGHTS RESERVED"), (2, "Proprietary", "all rights reserved"),
+                     (4, "Proprietary", long.removesuffix(" copied")),
+                     (5, "Proprietary", long.replace("copied", "reproduced"))]
