@@ -146,7 +146,12 @@ class NoticeIndex:
             part = slice(begin, begin + CHUNK + 2 * longest)  # every window lies whole in some chunk
             for template, at in self.candidates(elements[part], gaps[part]):
                 text = int(np.searchsorted(starts, begin + at, "right")) - 1
-                match = self._check(sets[text], template, begin + at - int(starts[text]))
+                place = begin + at - int(starts[text])
+                if place >= len(sets[text]):  # the window begins in the gap before the next text
+                    text, place = text + 1, 0
+                    if text == len(texts):
+                        continue
+                match = self._check(sets[text], template, place)
                 if match:
                     found[text].append((template, *match))
         for length, templates in self.lines.items():

@@ -58,3 +58,13 @@ def test_notices_of_few_words(spark):
     assert found == [(1, "Proprietary", "ALL RIGHTS RESERVED"), (2, "Proprietary", "all rights reserved"),
                      (4, "Proprietary", long.removesuffix(" copied")),
                      (5, "Proprietary", long.replace("copied", "reproduced"))]
+
+
+def test_edited_notice_opens_a_text():
+    """Made-up texts in one batch, each opening with a notice of which four of 20 shingles are changed."""
+    rng = random.Random(6)
+    notice = [f"clause{i}" for i in range(24)]
+    index = license_scan.NoticeIndex({"Made-up": [" ".join(notice)]})
+    texts = [" ".join([*notice[:20], *(f"w{rng.randrange(10 ** 6)}" for _ in range(rng.randrange(4, 40)))]) for _ in range(3000)]
+    missed = [number for number, found in enumerate(index.matches(texts)) if [row[:3] for row in found] != [(0, 0, 20)]]
+    assert missed == []
