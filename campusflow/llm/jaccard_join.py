@@ -48,11 +48,12 @@ def band_of(size: int, ratio: float = BAND_RATIO) -> tuple[int, int, int]:
 
 
 def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set in its own band, and in the next when a larger partner may lie there."""
+    """Signatures of a set in its own band, and in every further one where a larger partner may lie."""
     number, _, high = band_of(len(elements))
     out = [_band_signatures(elements, number, high, percent)]
-    if 100 * len(elements) >= percent * (high + 1):
-        out.append(_band_signatures(elements, number + 1, band_of(high + 1)[2], percent))
+    while 100 * len(elements) >= percent * (high + 1):
+        number, _, high = band_of(high + 1)
+        out.append(_band_signatures(elements, number, high, percent))
     return np.concatenate(out)
 
 
@@ -99,13 +100,16 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     id are copies of each other. Rows whose id is null stay on their own unless
     their text links them. Other columns are ignored.
     """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
     spark = docs.sparkSession
     ship_package(spark)
     out = RunOutputs(spark, "jaccard_join")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.xxhash64(text_col).alias("version"))
     sets = write_and_reload(texts.mapInArrow(
         lambda batches: _describe(batches, shingle, percent),
-        "doc_id long, n_shingles long, set_id long, sketch binary, signatures array<long>"), out.work("sets"))
+        "doc_id long, version long, n_shingles long, set_id long, sketch binary, signatures array<long>"), out.work("sets"))
 
     groups = write_and_reload(_signature_groups(sets), out.work("groups"))
     first = write_and_reload(_passing_pairs(groups, sets, None, percent), out.work("first-pairs"))
@@ -151,9 +155,9 @@ def _describe(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) ->
         flat = np.concatenate([s for s in signed if s is not None] or [np.zeros(0, np.int64)])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
              pa.array(sketches, pa.binary()), lists],
-            ["doc_id", "n_shingles", "set_id", "sketch", "signatures"])
+            ["doc_id", "version", "n_shingles", "set_id", "sketch", "signatures"])
 
 
 def _signature_groups(sets: DataFrame) -> DataFrame:
@@ -259,12 +263,17 @@ def _compare(table: pa.Table, percent: int, every: bool) -> pa.Table:
 
 def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, percent: int,
               out: RunOutputs, name: str) -> DataFrame:
-    """The pairs that link, decided on their full shingle sets."""
+    """The pairs that link, decided on their full shingle sets.
+
+    A set is made again from one text that has it, found by id and text hash:
+    ids may be null or stand for several texts.
+    """
     ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     holders = (sets.where("sketch is not null").join(ends, "set_id").groupBy("set_id")
-               .agg(F.min("doc_id").alias("doc_id")))
+               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("holder")))
+    same = (texts["version"] == F.col("holder.version")) & texts["doc_id"].eqNullSafe(F.col("holder.doc_id"))
     full = write_and_reload(
-        texts.join(holders, "doc_id").select("set_id", "text").mapInArrow(
+        texts.join(holders, same).select("set_id", "text").mapInArrow(
             lambda batches: _full_sets(batches, shingle), "set_id long, elements binary")
         .dropDuplicates(["set_id"]), out.work(f"{name}-elements"))
     sides = (pairs.join(full.select(F.col("set_id").alias("a"), F.col("elements").alias("x")), "a")

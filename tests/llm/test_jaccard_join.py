@@ -73,3 +73,18 @@ def test_linked_sets_share_a_signature():
             distance = J.sketch_distance(np.frombuffer(J.parity_sketch(base, percent), np.uint8),
                                          np.frombuffer(J.parity_sketch(other, percent), np.uint8))
             assert distance <= drop <= J.allowed_difference(len(base) + len(other), percent)
+
+
+def test_partner_two_bands_away():
+    large = np.random.default_rng(8).integers(1, 1 << 63, 18, np.int64).astype(np.uint64)
+    assert np.isin(J.signatures(large[:11], 60), J.signatures(large, 60)).any()
+
+
+def test_null_ids_and_ids_with_several_texts(spark):
+    """Made-up texts, each with a copy that lacks the last word."""
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("lake", "hill", "road")]
+    short = [text.rsplit(" ", 1)[0] for text in texts]
+    rows = [(None, texts[0]), (7, short[0]), (5, texts[1]), (5, texts[2]), (3, short[1]), (4, short[2])]
+    got = J.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(None, 38, 7), (7, 37, 7), (5, 38, 3), (5, 38, 4), (3, 37, 3), (4, 37, 4)], key=str)
