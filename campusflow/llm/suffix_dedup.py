@@ -1,11 +1,11 @@
-"""Removal of long byte strings that occur more than once, with an index of suffix arrays.
+"""Removal of long byte strings that occur more than once, with an index of chosen suffixes.
 
 A full suffix array holds an entry per byte. Here only chosen suffixes are
 kept: of every window as long as the shortest match, the one whose prefix has
 the smallest hash. Equal windows choose alike, so no match can be missed, and
-about one suffix in a hundred remains. Batches of documents get a sorted array
-each, which is merge-scanned with the existing ones for shared prefixes; arrays
-of equal size merge, so their number grows with the logarithm of the input.
+about one suffix in a hundred remains. Batches of documents are stored apart,
+and stored parts of equal size are joined, so their number grows with the
+logarithm of the input. One sort of all entries by prefix finds those shared.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ def chosen_suffixes(data: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 
 class SuffixArrayIndex:
-    """Sorted suffix arrays of document batches, merged when two are of equal size."""
+    """Chosen suffixes of document batches, unsorted, in parts that are joined when two are of equal size."""
 
     def __init__(self, out: RunOutputs, length: int):
         self.out, self.length = out, length
@@ -113,7 +113,7 @@ class SuffixArrayIndex:
     def add(self, batch: DataFrame) -> DataFrame:
         """Index ``doc_id, version, text`` rows; returns all entries so far that share a prefix with another.
 
-        The result is a scan over the sorted arrays, which runs when it is read.
+        All entries are dealt out and sorted by prefix when the result is read.
         """
         self._merge_equal_levels()
         self.steps += 1
