@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm import (byte_bpe, fingerprints, jaccard_join, license_scan, line_dedup, quality_classifier,
-                            sentence_dedup, source_mixing, suffix_dedup, top_search)
+from campusflow.llm import (byte_bpe, fingerprints, graph_search, jaccard_join, lexical_search, license_scan, line_dedup,
+                            periodic_runs, quality_classifier, sentence_dedup, source_mixing, suffix_dedup, top_search)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,3 +88,28 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     rows = _table(spark, root, "embeddings").where(finite).select(
         "vec_id", F.transform(vector, lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_search.top_products(rows, F.col("vec_id") % 50 == 0)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """For every benchmark item, the fifty documents that share most with it."""
+    return lexical_search.rank_documents(_table(spark, root, "benchmark"), _table(spark, root, "documents"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five vectors of largest cosine found for every fiftieth one."""
+    return graph_search.nearest_by_cosine(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, vector_col="embedding")
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """Per document, its longest run of repeated words, and hashes of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    longest = F.get(F.array_sort(F.transform("runs", lambda run: F.struct(
+        (-run["length"]).alias("order"), run["start"], run["period"], run["length"]))), F.lit(0))
+    found = found.withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256)
+        .alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
