@@ -14,7 +14,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 MIX_B = np.uint64(0x94D049BB133111EB)
 
-MAX_CACHED_WORDS = 1_000_000
+#: Memory that one worker may spend on the hashes of words it has seen, and what an entry takes beside its word.
+MAX_CACHED_BYTES = 32 << 20
+ENTRY_BYTES = 150
 #: Byte table: ASCII letters in lower case, ASCII punctuation as spaces.
 PLAIN = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256)).lower()
 
@@ -22,9 +24,13 @@ PLAIN = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256)
 class _WordHashes(dict):
     """64-bit hash of each word seen by this worker; emptied when it grows too large."""
 
+    size = 0
+
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
+        self.size += len(word) + ENTRY_BYTES
+        if self.size > MAX_CACHED_BYTES:
             self.clear()
+            self.size = len(word) + ENTRY_BYTES
         value = self[word] = xxh3_64_intdigest(word)
         return value
 

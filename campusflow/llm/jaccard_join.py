@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from campusflow.llm.components import connected_components
 from campusflow.llm.hashing import GOLDEN, mix, shingle_set
+from campusflow.llm.slices import by_text_size
 from campusflow.session import ship_package
 from campusflow.sources.store import RunOutputs, write_and_reload
 
@@ -29,7 +30,7 @@ BAND_RATIO = 1.4
 #: Members of a signature group that one block holds; larger groups are compared block by block.
 BLOCK = 512
 #: Sets a task remembers, so that a text copied many times sends its signatures once per task.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 200_000
 
 
 def allowed_difference(total: np.ndarray | int, percent: int):
@@ -135,7 +136,7 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
 def _describe(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Per document: size and hash of its set; for a set new to this task also sketch and signatures."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in by_text_size(batches):
         sizes, ids, sketches, signed = [], [], [], []
         for text in batch.column(1):
             elements = shingle_set(text.as_py(), shingle)
@@ -284,13 +285,13 @@ def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int,
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_text_size(batches):
         sets = [shingle_set(text.as_py(), shingle).tobytes() for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_id", "elements"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_text_size(batches, "x"):
         keep = []
         for x, y in zip(batch.column(2), batch.column(3)):
             x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))

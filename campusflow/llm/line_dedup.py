@@ -9,7 +9,7 @@ never text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.sources.store import RunOutputs, write_and_reload
@@ -34,55 +34,55 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     in at least ``min_docs`` documents, unless the document has the largest id
     of all that hold it. Other lines stay as they are, joined by newlines. A
     null or empty text is one empty line; a null text stays null. Rows under
-    one id count as one document; a null id is smaller than any other. Input columns called ``n_lines`` or
-    ``n_dropped`` are replaced.
+    one id count as one document; a null id is smaller than any other. Input columns called
+    ``n_lines`` or ``n_dropped`` are replaced, all others stay.
     """
     out = RunOutputs(docs.sparkSession, "line_dedup")
     docs = docs.drop("n_lines", "n_dropped")
-    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63)).alias("_doc")
-    version = F.xxhash64(text_col).alias("_text")
+    keys = [F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63)).alias("doc"), F.xxhash64(text_col).alias("version")]
     lines = write_and_reload(
-        docs.select(doc, version, F.posexplode(line_keys(F.col(text_col))).alias("pos", "key"))
+        docs.select(*keys, F.posexplode(line_keys(F.col(text_col))).alias("pos", "key"))
         .where(F.char_length("key") >= min_chars)
-        .select("_doc", "_text", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
+        .select("doc", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")),
         out.work("lines"))
     bitmaps = _dropped_lines(lines, _shared_lines(lines, min_docs))
-    text = F.col(text_col)
-    dropped = F.coalesce("_dropped", F.lit(0)).cast("long")
-    return (docs.withColumns({"_doc": doc, "_text": version}).join(bitmaps, ["_doc", "_text"], "left")
-            .withColumn("n_lines", F.size(F.split(F.coalesce(text, F.lit("")), "\n", -1)).cast("long"))
-            .withColumn("n_dropped", dropped)
-            .withColumn(text_col, F.when(F.col("_bitmap").isNull(), text).otherwise(_kept_text(text)))
-            .select(*docs.columns, "n_lines", "n_dropped"))
+    text = F.col("row")[text_col]
+    kept = F.when(F.col("bitmap").isNull(), text).otherwise(_kept_text(text))
+    return (docs.select(F.struct(*docs.columns).alias("row"), *keys).join(bitmaps, ["doc", "version"], "left")
+            .select(*((kept if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns),
+                    F.size(F.split(F.coalesce(text, F.lit("")), "\n", -1)).cast("long").alias("n_lines"),
+                    F.coalesce("dropped", F.lit(0)).cast("long").alias("n_dropped")))
 
 
 def _shared_lines(lines: DataFrame, min_docs: int) -> DataFrame:
     """Keys ``(h1, h2)`` held by enough documents, with the document that keeps them.
 
     Ranges are cut by key and document, so a line that a third of all
-    documents hold spreads over many ranges. Each range is read in order, keeps
-    a document's first occurrence of a key, and sends on one row per key.
+    documents hold spreads over many ranges. Each range is sorted by key,
+    document and position and read as a stream, which keeps a document's first
+    occurrence of a key; one row per key and range goes on.
     """
-    by_key = ["h1", "h2", F.col("_doc").desc()]
-    first = (lines.repartitionByRange(*by_key).sortWithinPartitions(*by_key, "pos")
-             .dropDuplicates(["h1", "h2", "_doc"]))
-    return (first.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("holders"), F.max("_doc").alias("keeper"))
+    held = ["h1", "h2", "doc"]
+    stream = Window.partitionBy(*held).orderBy("pos")
+    first = (lines.repartitionByRange(*held).withColumn("occurrence", F.row_number().over(stream))
+             .where("occurrence = 1"))
+    return (first.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("holders"), F.max("doc").alias("keeper"))
             .where(F.col("holders") >= min_docs))
 
 
 def _dropped_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
     """Per document, a sparse bitmap of its dropped lines: 64-bit words by word number."""
     bit = F.expr(f"shiftleft(1L, pos % {WORD_BITS})")
-    words = (lines.join(shared, ["h1", "h2"]).where("_doc <> keeper")
-             .groupBy("_doc", "_text", F.expr(f"pos div {WORD_BITS}").alias("word")).agg(F.bit_or(bit).alias("bits")))
-    return words.groupBy("_doc", "_text").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_bitmap"),
-        F.sum(F.bit_count("bits")).alias("_dropped"))
+    words = (lines.join(shared, ["h1", "h2"]).where("doc <> keeper")
+             .groupBy("doc", "version", F.expr(f"pos div {WORD_BITS}").alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return words.groupBy("doc", "version").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap"),
+        F.sum(F.bit_count("bits")).alias("dropped"))
 
 
 def _kept_text(text: Column) -> Column:
     def stays(line: Column, pos: Column) -> Column:
-        bits = F.try_element_at("_bitmap", F.floor(pos / WORD_BITS).cast("long"))
+        bits = F.try_element_at("bitmap", F.floor(pos / WORD_BITS).cast("long"))
         return F.coalesce(F.getbit(bits, pos % WORD_BITS), F.lit(0)) == 0
 
     return F.array_join(F.filter(F.split(text, "\n", -1), stays), "\n")

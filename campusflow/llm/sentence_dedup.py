@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from campusflow.llm.hashing import GOLDEN, mix
+from campusflow.llm.slices import by_text_size
 from campusflow.session import ship_package
 from campusflow.sources.store import RunOutputs, write_and_reload
 
@@ -88,38 +89,39 @@ def drop_repeated_passages(docs: DataFrame, sentences: int = RUN_SENTENCES, word
     ship_package(docs.sparkSession)
     out = RunOutputs(docs.sparkSession, "sentence_dedup")
     docs = docs.drop("n_sentences", "n_removed")
-    keys = {"_doc": F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63)), "_version": F.xxhash64(text_col)}
-    keyed = docs.withColumns(keys)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63)).alias("doc"),
+                        F.xxhash64(text_col).alias("version"))
+    texts = keyed.select("doc", "version", F.coalesce(F.col("row")[text_col], F.lit("")).alias("text"))
     runs = write_and_reload(
-        keyed.select("_doc", "_version", F.coalesce(text_col, F.lit("")).alias("text")).mapInArrow(
-            lambda batches: _runs(batches, sentences, words, alone),
-            "_doc long, _version long, run long, start int, stop int"), out.work("runs"))
-    place = F.struct("_doc", "_version", "start")
+        texts.mapInArrow(lambda batches: _runs(batches, sentences, words, alone),
+                         "doc long, version long, run long, start int, stop int"), out.work("runs"))
+    place = F.struct("doc", "version", "start")
     repeated = write_and_reload(
         runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"))
         .where("n > 1").select("run", "first"), out.work("repeated"))
     covered = (runs.join(repeated, "run").where(place != F.col("first"))
-               .groupBy("_doc", "_version").agg(F.collect_list(F.struct("start", "stop")).alias("_covered")))
-    joined = keyed.join(covered, ["_doc", "_version"], "left").select(*docs.columns, "_covered")
+               .groupBy("doc", "version").agg(F.collect_list(F.struct("start", "stop")).alias("covered")))
+    unused = "_".join(["covered", *docs.columns])  # longer than any name in the input
+    joined = keyed.join(covered, ["doc", "version"], "left").select("row.*", F.col("covered").alias(unused))
     where = docs.columns.index(text_col)
     schema = docs.select("*", F.lit(0).cast("long").alias("n_sentences"), F.lit(0).cast("long").alias("n_removed")).schema
     return joined.mapInArrow(lambda batches: _without(batches, where), schema)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], sentences: int, words: int, alone: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_text_size(batches):
         number, run, start, stop = sentence_runs(batch.column("text").to_pylist(), sentences, words, alone)
         rows = pa.array(number)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(run.view(np.int64)),
              pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
-            ["_doc", "_version", "run", "start", "stop"])
+            ["doc", "version", "run", "start", "stop"])
 
 
 def _without(batches: Iterator[pa.RecordBatch], where: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in by_text_size(batches, where):
         texts, counts, removed = [], [], []
-        for text, covered in zip(batch.column(where).to_pylist(), batch.column("_covered")):
+        for text, covered in zip(batch.column(where).to_pylist(), batch.columns[-1]):
             parts = split_sentences(text or "")
             keep = np.ones(len(parts), bool)
             if covered.is_valid:

@@ -110,3 +110,20 @@ def test_odd_mixes(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == expected
     assert source_mixing.copy_counts(frame.limit(0)).collect() == []
     assert source_mixing.copy_counts(frame.where("doc_id = 902")).first().copies == 0
+
+
+def test_other_columns_keep_their_values(spark):
+    row = (1, "a text", "d", "v", "b", "r", "p")
+    frame = spark.createDataFrame([row], "doc_id long, text string, doc string, version string, bitmap string, row string, pos string")
+    got = line_dedup.drop_shared_lines(frame)
+    assert got.columns == [*frame.columns, "n_lines", "n_dropped"] and tuple(got.first()) == (*row, 1, 0)
+
+
+def test_lines_are_sorted_within_their_ranges(spark):
+    lines = spark.createDataFrame([(1, 0, 7, 8)], "doc long, pos int, h1 long, h2 long")
+    plan = line_dedup._shared_lines(lines, 5)._jdf.queryExecution().sparkPlan().toString()
+    assert "pos" in plan[plan.index("Window"):plan.index("Window") + 400]
+    plan = line_dedup._shared_lines(lines, 5)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Window"):]
+    assert below.count("Exchange") == 1 and "rangepartitioning(h1" in below
+    assert below.index("Sort") < below.index("Exchange") and "pos" in below[below.index("Sort"):below.index("Exchange")]

@@ -71,3 +71,13 @@ def test_exact_copies_end_up_empty(spark):
     frame = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_repeated_passages(frame).collect()}
     assert [got[i] for i in range(120)] == texts + [""] * 60
+
+
+def test_very_long_text_and_clashing_columns(spark):
+    """Made-up text of a million words, and columns named like the ones used inside."""
+    rng = random.Random(9)
+    long = " ".join(" ".join(f"w{rng.randrange(99999)}" for _ in range(10)) + "." for _ in range(100_000))
+    rows = [(1, long, "d", "c", "r"), (2, "Before. " + long, "d", "c", "r"), (3, "Alone.", "d", "c", "r")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, doc string, covered string, row string")
+    got = sorted(drop_repeated_passages(frame).collect())
+    assert [tuple(r) for r in got] == [(*rows[0], 100_000, 0), (2, "Before. ", "d", "c", "r", 100_001, 100_000), (*rows[2], 1, 0)]
