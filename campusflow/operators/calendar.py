@@ -8,14 +8,17 @@ pair is kept in exactly one day so no deduplication shuffle is needed.
 
 from __future__ import annotations
 
+import itertools
+from bisect import bisect_left, insort
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from campusflow.functions.dates import day_bounds, epoch_micros, ts_lit
 from campusflow.session import ship_package
+from campusflow.sources.store import RunOutputs, write_and_reload
 
 RECURRING = ("daily", "weekly", "monthly")
 
@@ -125,71 +128,42 @@ def expand_recurrences(events: DataFrame) -> DataFrame:
                        .alias("end_time"))
 
 
-ADMISSION_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("accepted", T.BooleanType()),
-    T.StructField("reason", T.StringType())])
+#: Length of the stretches of time in which events are decided side by side.
+BUCKET_MICROS = 86_400_000_000
+FREE, OPEN, CLASHES = 0, 1, 2
+
 
+def _inside(times: list, start: int, end: int) -> bool:
+    at = bisect_left(times, start)
+    return at < len(times) and times[at] <= end
 
-def _admit_partition(batches):
-    """Admit events of a partition sorted by (programme, cluster, created_at, id).
 
-    Admitted start and end times of the current cluster are kept in two
-    sorted lists, so asking whether any admitted endpoint lies in
-    [start, end] is a binary search. A cluster may straddle Arrow batches;
-    its lists carry over.
+def _bucket_verdicts(batches):
+    """What each bucket says about its undecided events, in creation order.
+
+    An event clashes when the start or end of an admitted one lies inside it,
+    and stays open when one of an open event does. An event that lies in this
+    bucket alone and is free is admitted at once; for one that reaches into
+    others, they have a say as well, so it is open to those after it.
     """
-    import bisect
-    current = None
-    starts: list = []
-    ends: list = []
+    current, taken, waiting = None, [], []
     for pdf in batches:
-        keys = list(zip(pdf["programme_id"].tolist(), pdf["cluster"].tolist()))
-        accepted = []
-        for k, s, e in zip(keys, pdf["s"].tolist(), pdf["e"].tolist()):
-            if k != current:
-                current, starts, ends = k, [], []
-            clash = False
-            for arr in (starts, ends):
-                j = bisect.bisect_left(arr, s)
-                if j < len(arr) and arr[j] <= e:
-                    clash = True
-                    break
-            if not clash:
-                bisect.insort(starts, s)
-                bisect.insort(ends, e)
-            accepted.append(not clash)
-        ok = np.asarray(accepted, dtype=bool)
-        yield pd.DataFrame({"id": pdf["id"].to_numpy(), "accepted": ok,
-                            "reason": np.where(ok, None, "conflict")})
-
-
-def overlap_clusters(intervals: DataFrame, key: str, bucket_micros: int = 86_400_000_000) -> DataFrame:
-    """Label each interval (columns s, e, id) with ``cluster``: the start of its group of
-    transitively overlapping closed intervals within ``key``.
-
-    An interval opens a cluster when it starts after every earlier-starting
-    interval of its key has ended. The running maximum end is computed per
-    (key, start-day bucket) and carried across buckets through a small
-    per-bucket summary, so a busy key is never sorted in one task.
-    """
-    b = intervals.withColumn("_b", F.floor(F.col("s") / F.lit(bucket_micros)))
-    in_bucket = Window.partitionBy(key, "_b").orderBy("s", "id")
-    before_row = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_reach", F.max("e").over(before_row))
-    per_key = Window.partitionBy(key).orderBy("_b")
-    before_bucket = per_key.rowsBetween(Window.unboundedPreceding, -1)
-    ends = b.groupBy(key, "_b").agg(F.max("e").alias("_bmax"))
-    carry_e = ends.select(key, "_b", F.max("_bmax").over(before_bucket).alias("_carry_e"))
-    b = b.join(carry_e, [key, "_b"])
-    reach = F.greatest(F.col("_reach"), F.col("_carry_e"))
-    b = b.withColumn("_new", reach.isNull() | (F.col("s") > reach))
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_local", F.max(F.when(F.col("_new"), F.col("s"))).over(upto))
-    starts = b.groupBy(key, "_b").agg(F.max(F.when(F.col("_new"), F.col("s"))).alias("_bs"))
-    carry_s = starts.select(key, "_b", F.max("_bs").over(before_bucket).alias("_carry_s"))
-    return (b.join(carry_s, [key, "_b"])
-            .withColumn("cluster", F.coalesce(F.col("_local"), F.col("_carry_s")))
-            .drop("_b", "_reach", "_carry_e", "_new", "_local", "_carry_s"))
+        ids, verdicts = [], []
+        columns = (pdf[c].tolist() for c in ("programme_id", "bucket", "id", "s", "e", "admitted"))
+        for programme, bucket, event, start, end, admitted in zip(*columns):
+            if (programme, bucket) != current:
+                current, taken, waiting = (programme, bucket), [], []
+            here = [t for t in (start, end) if t // BUCKET_MICROS == bucket]
+            verdict = FREE
+            if not admitted:
+                verdict = CLASHES if _inside(taken, start, end) else OPEN if _inside(waiting, start, end) else FREE
+                ids.append(event)
+                verdicts.append(verdict)
+            if verdict != CLASHES:
+                known = admitted or verdict == FREE and len(here) == 2
+                for t in here:
+                    insort(taken if known else waiting, t)
+        yield pd.DataFrame({"id": np.array(ids, np.int64), "verdict": np.array(verdicts, np.int32)})
 
 
 def admit_events(events: DataFrame) -> DataFrame:
@@ -201,29 +175,42 @@ def admit_events(events: DataFrame) -> DataFrame:
     interval. Rejected events never block later ones; a null programme never
     conflicts.
 
-    Only events whose intervals overlap can affect each other, so valid
-    events are split into clusters of transitively overlapping intervals
-    per programme (see :func:`overlap_clusters`); clusters are
-    hash-partitioned, sorted within partitions and folded by one Python loop
-    per Arrow batch.
+    Days are decided side by side, each by a loop over its own events. An event
+    of several days needs the word of each of them; while it is open, later
+    ones that touch it are open too. Rounds go on with the days that hold open
+    events until none is left. Every round decides the first open event of
+    each programme at least, and mostly all but a few.
     """
-    ship_package(events.sparkSession)
-    valid = (F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
-             & (F.col("start_time") < F.col("end_time")))
-    invalid = events.where(~valid | valid.isNull()).select(
-        "id", F.lit(False).alias("accepted"), F.lit("invalid_time").alias("reason"))
-    good = events.where(valid)
-    free = good.where(F.col("programme_id").isNull()).select(
-        "id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
-    timed = good.where(F.col("programme_id").isNotNull()).select(
-        "id", "programme_id", "created_at",
-        epoch_micros(F.col("start_time")).alias("s"), epoch_micros(F.col("end_time")).alias("e"))
-    clustered = overlap_clusters(timed, "programme_id")
-    folded = (clustered.select("programme_id", "cluster", "created_at", "id", "s", "e")
-              .repartition("programme_id", "cluster")
-              .sortWithinPartitions("programme_id", "cluster", "created_at", "id")
-              .mapInPandas(_admit_partition, ADMISSION_SCHEMA))
-    return invalid.unionByName(free).unionByName(folded)
+    spark = events.sparkSession
+    ship_package(spark)
+    run = RunOutputs(spark, "event_admission")
+    valid = F.coalesce(F.col("start_time") < F.col("end_time"), F.lit(False))
+    accepted = F.lit(None).cast("string")
+    untimed = events.where(~valid | F.col("programme_id").isNull()).select(
+        "id", valid.alias("accepted"), F.when(valid, accepted).otherwise("invalid_time").alias("reason"))
+
+    days = F.sequence(F.floor(F.col("s") / BUCKET_MICROS), F.floor(F.col("e") / BUCKET_MICROS))
+    spread = events.where(valid & F.col("programme_id").isNotNull()).select(
+        "id", "programme_id", "created_at", epoch_micros(F.col("start_time")).alias("s"),
+        epoch_micros(F.col("end_time")).alias("e"), F.lit(False).alias("admitted")
+    ).withColumn("bucket", F.explode(days))
+    decided = None
+    for number in itertools.count():
+        said = (spread.repartition("programme_id", "bucket")
+                .sortWithinPartitions("programme_id", "bucket", "created_at", "id")
+                .mapInPandas(_bucket_verdicts, "id long, verdict int"))
+        verdicts = write_and_reload(said.groupBy("id").agg(F.max("verdict").alias("verdict")), run.work(f"verdicts-{number}"))
+        settled = verdicts.where(F.col("verdict") != OPEN)
+        decided = settled if decided is None else decided.unionByName(settled)
+        if verdicts.where(F.col("verdict") == OPEN).isEmpty():
+            break
+        known = spread.join(verdicts, "id", "left").where(F.coalesce("verdict", F.lit(FREE)) != CLASHES)
+        known = known.withColumn("admitted", F.coalesce("verdict", F.lit(FREE)) == FREE).drop("verdict")
+        busy = known.where(~F.col("admitted")).select("programme_id", "bucket").distinct()
+        spread = write_and_reload(known.join(busy, ["programme_id", "bucket"], "left_semi"), run.work(f"open-{number}"))
+    free = F.col("verdict") == FREE
+    return untimed.unionByName(decided.select(
+        "id", free.alias("accepted"), F.when(~free, "conflict").alias("reason")))
 
 
 def delete_events(events: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -297,6 +284,8 @@ def patch_events(events: DataFrame, patches: DataFrame) -> DataFrame:
     asked = own.join(series, "parent_event_id", "left").select(
         *events.columns, F.col("_seq").isNotNull().alias("_own"), F.col("_parent_seq").isNotNull().alias("_series"),
         F.coalesce("_seq", "_parent_seq").alias("_seq"), *[proposed(c) for c in PATCHABLE])
+    run = RunOutputs(events.sparkSession, "event_patches")
+    asked = write_and_reload(asked, run.work("asked"))  # several checks below read it
     start, end = F.col("_new_start_time"), F.col("_new_end_time")
     moved = ~(start.eqNullSafe(F.col("start_time")) & end.eqNullSafe(F.col("end_time")))
     moves = asked.where(moved & (start < end)).select(
@@ -336,11 +325,9 @@ def ics_fold(line: Column) -> Column:
 
 
 def ical_lines(events: DataFrame) -> DataFrame:
-    """iCalendar lines: one feed per programme and month of start, each a header,
-    one VEVENT block per event in start order, and a footer.
+    """iCalendar lines: one feed per programme, with a header, one VEVENT block per event in start order, and a footer.
 
-    Returns (programme_id, month, sort_key, line); writing one feed's lines in
-    sort_key order gives that feed. Monthly feeds bound what one writer holds.
+    Returns (programme_id, sort_key, line); a feed is its lines in sort_key order.
     """
     fmt = lambda c: F.date_format(c, "yyyyMMdd'T'HHmmss'Z'")
     block = F.concat_ws("\r\n",
@@ -355,24 +342,22 @@ def ical_lines(events: DataFrame) -> DataFrame:
                         ics_fold(F.concat(F.lit("LOCATION:"),
                                           ics_text(F.coalesce("location", F.lit(""))))),
                         F.lit("END:VEVENT"))
-    dated = events.withColumn("month", F.date_format("start_time", "yyyy-MM"))
     none_at = F.lit(None).cast("timestamp_ntz")
     none_id = F.lit(None).cast("bigint")
-    body = dated.select("programme_id", "month",
-                        F.struct(F.lit(1).alias("part"), F.col("start_time").alias("at"),
-                                 F.col("id").alias("id")).alias("sort_key"),
-                        block.alias("line"))
-    feeds = dated.select("programme_id", "month").distinct()
+    body = events.select("programme_id",
+                         F.struct(F.lit(1).alias("part"), F.col("start_time").alias("at"),
+                                  F.col("id").alias("id")).alias("sort_key"),
+                         block.alias("line"))
+    feeds = events.select("programme_id").distinct()
     name = F.concat(F.lit("X-WR-CALNAME:Programme "),
-                    F.coalesce(F.col("programme_id").cast("string"), F.lit("none")),
-                    F.lit(" "), F.col("month"))
-    header = feeds.select("programme_id", "month",
+                    F.coalesce(F.col("programme_id").cast("string"), F.lit("none")))
+    header = feeds.select("programme_id",
                           F.struct(F.lit(0).alias("part"), none_at.alias("at"), none_id.alias("id"))
                           .alias("sort_key"),
                           F.concat_ws("\r\n", F.lit("BEGIN:VCALENDAR"), F.lit("VERSION:2.0"),
                                       F.lit("PRODID:-//campusflow//calendar//EN"), name)
                           .alias("line"))
-    footer = feeds.select("programme_id", "month",
+    footer = feeds.select("programme_id",
                           F.struct(F.lit(2).alias("part"), none_at.alias("at"), none_id.alias("id"))
                           .alias("sort_key"), F.lit("END:VCALENDAR").alias("line"))
     return header.unionByName(body).unionByName(footer)

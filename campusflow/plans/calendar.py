@@ -84,24 +84,20 @@ def calendar_export_json(spark: SparkSession, root: str, start_date=PERIOD_START
 
 def calendar_ical_feed(spark: SparkSession, root: str, start_date=PERIOD_START,
                        end_date=PERIOD_END, out_dir: str | None = None) -> DataFrame:
-    """Write one iCalendar feed per programme and month for the period's events.
+    """Write one iCalendar feed per programme for the period's events; returns the lines written.
 
-    Lines are routed to one writer per feed and sorted there, so each
-    ``programme=<id>/month=<yyyy-MM>`` folder holds its feed in order;
-    returns the lines written.
+    Each ``programme=<id>`` folder holds its feed in files that follow each
+    other in the order of their names. Lines are dealt out by ranges of their
+    order, so several tasks share the writing of a long feed.
     """
     run = RunOutputs(spark, "calendar_ical_feed", out_dir)
     events = Tables(spark, root).calendar_events
     ids = C.period(events, start_date, end_date).select("id")
-    lines = C.ical_lines(events.join(ids, "id", "left_semi"))
-    path = run.batch("calendar_ics")
-    # Sort on exactly the written partition columns, so the writer keeps the line order.
-    (lines.withColumn("programme",
-                      F.coalesce(F.col("programme_id").cast("string"), F.lit("none")))
-     .repartition("programme", "month")
-     .sortWithinPartitions("programme", "month", "sort_key")
-     .select("programme", "month", "line")
-     .write.mode("overwrite").option("lineSep", "\r\n").partitionBy("programme", "month").text(path))
+    lines = write_and_reload(C.ical_lines(events.join(ids, "id", "left_semi")), run.work("lines"))
+    ordered = ["programme", "sort_key"]
+    (lines.withColumn("programme", F.coalesce(F.col("programme_id").cast("string"), F.lit("none")))
+     .repartitionByRange(*ordered).sortWithinPartitions(*ordered).select("programme", "line")
+     .write.mode("overwrite").option("lineSep", "\r\n").partitionBy("programme").text(run.batch("calendar_ics")))
     return lines
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.formats import EMAIL_PATTERN, PHONE_PATTERN, valid_email, valid_phone
+from campusflow.operators import duplicates
 from campusflow.operators import intake as I
 from campusflow.operators import outbox as O
 from campusflow.sources.store import RunOutputs, write_and_reload, write_parquet
@@ -61,6 +62,12 @@ def student_direct_insert(spark: SparkSession, root: str, out_dir: str | None =
     return outcomes.select("seq", "outcome", "reason", "student_id")
 
 
+def duplicate_applicants(spark: SparkSession, root: str) -> DataFrame:
+    """Students and sign-ups that share an email or phone, directly or through others, with the record to keep."""
+    t = Tables(spark, root)
+    return duplicates.duplicate_applicants(t.students, t.registrations, RunOutputs(spark, "duplicate_applicants"))
+
+
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     names = ["students", "programmes", "programme_levels", "student_documents", "administrators",

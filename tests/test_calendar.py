@@ -110,8 +110,8 @@ def test_delete_and_reminders(spark):
 def test_ical_feed_lines(spark, root, tmp_path):
     lines = Q.calendar_ical_feed(spark, root, out_dir=str(tmp_path))
     import glob
-    feeds = glob.glob(str(tmp_path / "calendar_ics" / "*" / "programme=*" / "month=*"))
-    assert feeds
+    feeds = glob.glob(str(tmp_path / "calendar_ics" / "*" / "programme=*"))
+    assert len(feeds) == Q.calendar_period(spark, root).select("programme_id").distinct().count()
     for feed in feeds:
         parts = sorted(p for p in glob.glob(feed + "/part-*") if not p.endswith(".crc"))
         text = "".join(open(p, encoding="utf-8").read() for p in parts)
@@ -132,3 +132,19 @@ def test_admission_across_midnight(spark):
         _event(4, h(31), h(32))], SCHEMA)
     got = {r.id: (r.accepted, r.reason) for r in C.admit_events(events).collect()}
     assert got == {1: (True, None), 2: (True, None), 3: (False, "conflict"), 4: (True, None)}
+
+
+def test_admission_through_chains_of_long_events(spark):
+    """Made-up events of up to nine days, crowded enough to need several rounds."""
+    import random
+    rng = random.Random(2)
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        begin = start + dt.timedelta(hours=rng.randrange(24 * 60))
+        rows.append(_event(i, begin, begin + dt.timedelta(hours=rng.choice([1, 2, 30, 70, 200])), programme=rng.randrange(3),
+                           created=start + dt.timedelta(minutes=rng.randrange(200))))
+    events = spark.createDataFrame(rows, SCHEMA)
+    got = {r.id: (r.accepted, r.reason) for r in C.admit_events(events).collect()}
+    assert got == _brute_admission(events.collect())
+    assert C.admit_events(events.limit(0)).collect() == []
