@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from campusflow.llm.components import connected_components
 from campusflow.llm.hashing import GOLDEN, mix, shingle_set
 from campusflow.llm.slices import by_text_size
+from campusflow.operators.components import connected_components
 from campusflow.session import ship_package
 from campusflow.sources.store import RunOutputs, write_and_reload
 
