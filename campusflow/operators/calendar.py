@@ -307,6 +307,19 @@ def patch_events(events: DataFrame, patches: DataFrame) -> DataFrame:
                           patched.alias("patched"), F.when(~alone, F.col("reason")).alias("reason"))
 
 
+def patch_outcomes(patches: DataFrame, patched: DataFrame) -> DataFrame:
+    """Every patch once, with the ``reason`` why it was not carried out (null when it was).
+
+    ``patched`` is what :func:`patch_events` returned for these patches.
+    """
+    asked = patches.dropDuplicates(["seq"])
+    events = patched.select(F.col("id").alias("event_id"), F.lit(True).alias("_known"), F.col("reason").alias("_reason"))
+    sets = F.coalesce(F.arrays_overlap("fields", F.lit(list(PATCHABLE))), F.lit(False))
+    return asked.join(events, "event_id", "left").select(
+        *patches.columns, F.when(F.col("_known").isNull(), "unknown_event").when(~sets, "nothing_to_set")
+        .otherwise(F.col("_reason")).alias("reason"))
+
+
 def ics_text(col: Column) -> Column:
     """RFC 5545 text escaping: backslash, semicolon, comma and newlines."""
     escaped = F.regexp_replace(col, r"\\", r"\\\\")

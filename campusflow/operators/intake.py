@@ -344,3 +344,29 @@ def append_audit(audit: DataFrame, rows: DataFrame, administrators: DataFrame) -
     known = rows.join(administrators.select(F.col("id").alias("admin_id")), "admin_id", "left_semi")
     return _append_with_ids(audit, known).select("id", "admin_id", "action", "description",
                                                  "timestamp")
+
+
+def check_uploads(requests: DataFrame, administrators: DataFrame) -> DataFrame:
+    """Waiting upload, device and audit requests with the ``reason`` why one is not stored (null when it is).
+
+    Uploads need a type and a path, devices a token, audit rows an
+    administrator who exists. Requests that have a stored id are done;
+    redelivered copies count once.
+    """
+    waiting = requests.where("stored_id is null").dropDuplicates(["seq"])
+    known = administrators.select(F.col("id").alias("admin_id"), F.lit(True).alias("_known")).distinct()
+    kind = F.col("kind")
+    reason = _first_reason(
+        (~F.coalesce(kind.isin("document", "device", "audit"), F.lit(False)), "unknown_kind"),
+        ((kind == "document") & (F.col("document_type").isNull() | F.col("file_path").isNull()), "missing_field"),
+        ((kind == "device") & F.col("device_token").isNull(), "missing_field"),
+        ((kind == "audit") & F.col("_known").isNull(), "unknown_administrator"))
+    return waiting.join(known, "admin_id", "left").select(*requests.columns, reason.alias("reason"))
+
+
+def review_audit(audit: DataFrame, checked: DataFrame) -> DataFrame:
+    """New audit rows, one per valid review decision, numbered after the stored ones."""
+    rows = _append_with_ids(audit, checked.where("reason is null"))
+    return rows.select("id", "admin_id", F.concat(F.lit("document_"), F.col("status")).alias("action"),
+                       F.concat(F.lit("document "), F.col("document_id").cast("string")).alias("description"),
+                       F.col("decided_at").alias("timestamp"))
