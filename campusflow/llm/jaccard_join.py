@@ -112,10 +112,11 @@ def link_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         lambda batches: _describe(batches, shingle, percent),
         "doc_id long, version long, n_shingles long, set_id long, sketch binary, signatures array<long>"), out.work("sets"))
 
-    groups = write_and_reload(_signature_groups(sets), out.work("groups"))
-    first = write_and_reload(_passing_pairs(groups, sets, None, percent), out.work("first-pairs"))
+    blocks = write_and_reload(_signature_blocks(sets), out.work("blocks"))
+    first = write_and_reload(_passing_pairs(_block_pairs(blocks, "x.block = 0"), sets, None, percent), out.work("first-pairs"))
     linked = _verified(texts, sets, first, shingle, percent, out, "first")
     labels = write_and_reload(connected_components(linked, out, "first-components"), out.work("first-labels"))
+    groups = write_and_reload(_block_pairs(_undecided(blocks, labels), "x.block < y.block"), out.work("groups"))
     rest = write_and_reload(_passing_pairs(groups, sets, labels, percent).join(first, ["a", "b"], "left_anti"),
                             out.work("rest-pairs"))
     if not rest.isEmpty():
@@ -161,23 +162,39 @@ def _describe(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) ->
             ["doc_id", "version", "n_shingles", "set_id", "sketch", "signatures"])
 
 
-def _signature_groups(sets: DataFrame) -> DataFrame:
-    """Distinct groups of sets that share a signature, as pairs of blocks ``(one, other)``.
+def _signature_blocks(sets: DataFrame) -> DataFrame:
+    """``signature, block, members`` of the sets that share a signature with another.
 
-    ``other`` is null for the pairs within a block. Only ids travel here, and
-    the sorted rows of a signature are read as a stream.
+    Only ids travel here, and the sorted rows of a signature are read as a stream.
     """
     rows = sets.select(F.explode("signatures").alias("signature"), "set_id")
-    blocks = (rows.repartition("signature").sortWithinPartitions("signature", "set_id")
-              .mapInArrow(_blocks, "signature long, block int, members array<long>"))
+    return (rows.repartition("signature").sortWithinPartitions("signature", "set_id")
+            .mapInArrow(_blocks, "signature long, block int, members array<long>"))
+
+
+def _block_pairs(blocks: DataFrame, chosen: str) -> DataFrame:
+    """Distinct groups to compare: each block on its own, and the ``chosen`` pairs of blocks ``(one, other)``.
+
+    At first, all blocks of a signature meet only its first block, so that many
+    near copies are linked by as many comparisons as there are blocks.
+    """
     alone = blocks.where("size(members) > 1").select(
         F.col("members").alias("one"), F.lit(None).cast("array<long>").alias("other"))
     large = blocks.where(f"block > 0 or size(members) = {BLOCK}")
-    pairs = large.alias("x").join(large.alias("y"), "signature").where("x.block < y.block").select(
+    pairs = large.alias("x").join(large.alias("y"), "signature").where("x.block < y.block").where(chosen).select(
         F.col("x.members").alias("one"), F.col("y.members").alias("other"))
     return alone.unionByName(pairs).dropDuplicates(["one", "other"])
 
 
+def _undecided(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    """Blocks of the signatures whose sets are not all in one component yet."""
+    members = blocks.select("signature", F.explode("members").alias("set_id")).join(
+        labels.select(F.col("id").alias("set_id"), "component"), "set_id", "left")
+    component = F.coalesce("component", "set_id")
+    mixed = members.groupBy("signature").agg(F.min(component).alias("lo"), F.max(component).alias("hi")).where("lo <> hi")
+    return blocks.join(mixed.select("signature"), "signature", "left_semi")
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the sorted rows of each signature into blocks of distinct ids; single ids yield nothing."""
     carried = np.zeros(0, np.int64), np.zeros(0, np.int64)
