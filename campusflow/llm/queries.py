@@ -51,10 +51,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
-    """Per document, the bytes lost to strings of 400 bytes that occur elsewhere, and the hash of the rest."""
+    """Per document, the bytes lost to strings of 400 bytes that occur elsewhere, and what remains.
+
+    Where a cut goes through a character, ``text`` has a replacement character for its bytes.
+    """
     kept = suffix_dedup.remove_repeats(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def passages_once(spark: SparkSession, root: str) -> DataFrame:

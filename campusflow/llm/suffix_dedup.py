@@ -1,17 +1,18 @@
-"""Removal of long byte strings that occur more than once, with an index of chosen suffixes.
+"""Removal of long byte strings that occur more than once, with an index of suffix arrays.
 
 A full suffix array holds an entry per byte. Here only chosen suffixes are
 kept: of every window as long as the shortest match, the one whose prefix has
 the smallest hash. Equal windows choose alike, so no match can be missed, and
-about one suffix in a hundred remains. Batches of documents are stored apart,
-and stored parts of equal size are joined, so their number grows with the
-logarithm of the input. One sort of all entries by prefix finds those shared.
+about one suffix in a hundred remains. Every batch of documents gets its own
+array, sorted by prefix and scanned against those before it, so the strings
+that it repeats are known as it arrives. Arrays of equal size are merged, so
+their number grows with the logarithm of the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from campusflow.sources.store import RunOutputs, write_and_reload
 
 MATCH_BYTES = 400
 ENTRY = "doc_id long, version long, prefix long, content long, place int, first int, last int"
+#: Suffixes of equal prefix go by what their windows hold, then by place.
+ORDER = ["prefix", "content", "doc_id", "place"]
 
 
 @cache
@@ -103,7 +106,12 @@ def chosen_suffixes(data: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 
 class SuffixArrayIndex:
-    """Chosen suffixes of document batches, unsorted, in parts that are joined when two are of equal size."""
+    """Arrays of chosen suffixes in order of their prefixes; two of equal size become one of twice the size.
+
+    A new array consists of sorted runs, one from each task that read the
+    documents; a merged one is in order throughout. Merges wait until the next
+    batch comes.
+    """
 
     def __init__(self, out: RunOutputs, length: int):
         self.out, self.length = out, length
@@ -111,26 +119,33 @@ class SuffixArrayIndex:
         self.steps = 0
 
     def add(self, batch: DataFrame) -> DataFrame:
-        """Index ``doc_id, version, text`` rows; returns all entries so far that share a prefix with another.
-
-        All entries are dealt out and sorted by prefix when the result is read.
-        """
+        """Index ``doc_id, version, text`` rows; returns each prefix that they share among them or with rows before."""
         self._merge_equal_levels()
         self.steps += 1
         length = self.length
-        fresh = write_and_reload(batch.mapInArrow(lambda rows: _entries(rows, length), ENTRY),
-                                 self.out.work(f"array-{self.steps}"))
+        entries = batch.mapInArrow(lambda rows: _entries(rows, length), ENTRY)
+        fresh = write_and_reload(entries.sortWithinPartitions(*ORDER), self._work("array"))
+        prefixes = write_and_reload(fresh.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")), self._work("prefixes"))
+        shared = prefixes.where("n > 1").select("prefix")
+        for _, level in self.levels:
+            shared = shared.union(prefixes.select("prefix").join(level.select("prefix").distinct(), "prefix"))
+        shared = write_and_reload(shared.distinct(), self._work("shared"))
         self.levels.append((1, fresh))
-        pool = fresh
-        for _, level in self.levels[:-1]:
-            pool = pool.unionByName(level)
-        return with_twin(pool, "prefix")
+        return shared
 
     def _merge_equal_levels(self) -> None:
+        """A prefix with very many suffixes spreads over several ranges."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, one), (_, other) = self.levels.pop(), self.levels.pop()
-            merged = write_and_reload(one.unionByName(other), self.out.work(f"level-{self.steps}-{2 * size}"))
-            self.levels.append((2 * size, merged))
+            merged = one.unionByName(other).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+            self.levels.append((2 * size, write_and_reload(merged, self._work(f"level-{2 * size}"))))
+
+    def entries(self, prefixes: DataFrame) -> DataFrame:
+        """All suffixes with one of the given prefixes."""
+        return reduce(DataFrame.unionByName, [level.join(prefixes, "prefix") for _, level in self.levels])
+
+    def _work(self, name: str) -> str:
+        return self.out.work(f"{name}-{self.steps}")
 
 
 def with_twin(rows: DataFrame, key: str) -> DataFrame:
@@ -188,9 +203,8 @@ def remove_repeats(docs: DataFrame, length: int = MATCH_BYTES, batches: int = 4,
                         F.coalesce(text_col, F.lit("")).alias("text"))
     texts = texts.select("doc_id", F.xxhash64("text").alias("version"), "text")
     index = SuffixArrayIndex(out, length)
-    for batch in range(batches):
-        shared = index.add(texts.where(F.pmod("version", F.lit(batches)) == batch))
-    shared = write_and_reload(shared, out.work("shared"))
+    shared = [index.add(texts.where(F.pmod("version", F.lit(batches)) == batch)) for batch in range(batches)]
+    shared = write_and_reload(index.entries(reduce(DataFrame.union, shared).distinct()), out.work("repeated"))
     spans = _repeated_stretches(texts, shared, length)
     by_text = spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     kept = texts.join(by_text, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from campusflow.llm import suffix_dedup
+from campusflow.llm import queries, suffix_dedup
 
 
 def plain(rows, length):
@@ -57,3 +57,17 @@ def test_documents_of_the_table(spark, root):
 
 def test_empty_table(spark):
     assert result(spark.createDataFrame([], "doc_id long, text string")) == []
+
+
+def test_long_text_and_a_cut_character(spark, tmp_path):
+    """Made-up texts: one of a million characters that holds another, a cut inside a character, clashing columns."""
+    rng = random.Random(6)
+    part = "".join(rng.choices("abcdefgh ", k=500))
+    rows = [(1, "".join(rng.choices("ijklmnop ", k=1_000_000)) + "é" + part, 1), (2, "è" + part, 2), (3, "own", 3)]
+    spark.createDataFrame(rows, "doc_id long, text string, prefix int").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in queries.repeated_bytes(spark, str(tmp_path)).collect()}
+    assert [(got[i].n_removed, got[i].n_spans) for i in (1, 2, 3)] == [(500, 1), (500, 1), (0, 0)]
+    assert got[2].text == "è" and got[1].text == rows[0][1][:1_000_001] and got[3].text == "own"
+    halves = [(1, "é" + part, 1), (2, "ũ" + part, 2)]  # both first characters end in the same byte
+    spark.createDataFrame(halves, "doc_id long, text string, prefix int").write.parquet(f"{tmp_path}/cut/documents.parquet")
+    assert [r.text for r in queries.repeated_bytes(spark, f"{tmp_path}/cut").collect()] == ["�"] * 2
