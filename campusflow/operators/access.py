@@ -1,10 +1,11 @@
 """Access-log controls: address validity, anchored-window rate limit, account lockout.
 
 Both controls are sequential folds per key (client address or username) in
-``(ts, id)`` order. A key's history is cut into blocks of an hour. A summary of
-each block says how it changes any state, so the state at the start of every
-block is known before the blocks are folded, each on its own. Even a key that
-holds a large share of all rows is never sorted or folded in a single task.
+``(ts, id)`` order. A key's history is cut into blocks of an hour, and an hour
+with very many rows into blocks of a bounded number of rows. A summary of each
+block says how it changes any state, so the state at the start of every block is
+known before the blocks are folded, each on its own. Even a key that holds a
+large share of all rows is never sorted or folded in a single task.
 """
 
 from __future__ import annotations
@@ -161,8 +162,10 @@ def lockout_decisions(rows: pd.DataFrame, keys: list, max_attempts: int, ttl_us:
     return out, final
 
 
-#: Length of a block: what one task folds of a key at a time.
+#: The longest block: what one task folds of a key at a time. A block is named by its start.
 BLOCK_US = BUCKET_SECONDS * MICROS
+#: Rows from which an hour of a key is cut further.
+BLOCK_ROWS = 500_000
 SUMMARY = "key string, block long, level int, until long, count int, since long"
 ENTRY = "key string, block long, count int, since long"
 
@@ -197,7 +200,7 @@ def block_summaries(rows: pd.DataFrame, cap: int, span_us: int | None) -> pd.Dat
         found = next_failure[row]
         return np.where((row < end) & (found < end), found, n)
 
-    inside = t - block * BLOCK_US
+    inside = t - block
     if span_us is None:
         lapse = stop
     else:
@@ -276,7 +279,7 @@ def _enter_blocks(cap: int, span_us: int | None):
                 lapse = since + span_us if span_us is not None else float("inf")
                 if block != place:
                     place, decided = block, False
-                    if count and lapse > block * BLOCK_US:
+                    if count and lapse > block:
                         out.append((key, block, count, since))
                 if decided:
                     continue
@@ -320,14 +323,38 @@ def _folder(decide, key: str):
     return run
 
 
-def _fold_in_blocks(rows: DataFrame, key: str, cap: int, span_us: int | None, decide, schema) -> DataFrame:
-    """Fold the rows (id, ts, t, success, ...) of each key in order of time, an hour at a time.
+def cut_blocks(rows: DataFrame, most: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``block``, the start of the block that holds a row (key, t, ...), in microseconds.
+
+    A block is an hour of a key. Where that hour has more than ``most`` rows,
+    it is cut between seconds into blocks of about ``most`` rows; only a single
+    second with more rows makes a larger one. The cuts are broadcast: there are
+    at most two for every ``most`` rows of the input.
+    """
+    hour = F.floor(F.col("t") / F.lit(BLOCK_US)) * F.lit(BLOCK_US)
+    times = rows.select("key", hour.alias("_hour"), "t")
+    busy = times.groupBy("key", "_hour").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most)
+    seconds = (times.join(F.broadcast(busy), ["key", "_hour"], "left_semi")
+               .groupBy("key", "_hour", (F.floor(F.col("t") / F.lit(MICROS)) * F.lit(MICROS)).alias("_second"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    upto = Window.partitionBy("key", "_hour").orderBy("_second").rowsBetween(Window.unboundedPreceding, 0)
+    cuts = (seconds.withColumn("_part", F.floor((F.sum("_n").over(upto) - F.col("_n")) / F.lit(most)))
+            .groupBy("key", "_hour", "_part").agg(F.min("_second").alias("_start"))
+            .groupBy("key", "_hour").agg(F.collect_list("_start").alias("_starts")))
+    start = F.array_max(F.filter("_starts", lambda at: at <= F.col("t")))
+    return (rows.withColumn("_hour", hour).join(F.broadcast(cuts), ["key", "_hour"], "left")
+            .select(*rows.columns, F.coalesce(start, F.col("_hour")).alias("block")))
+
+
+def _fold_in_blocks(rows: DataFrame, key: str, cap: int, span_us: int | None, decide, schema,
+                    most: int) -> DataFrame:
+    """Fold the rows (id, ts, t, success, ...) of each key in order of time, a block at a time.
 
     No task holds more of a key than one block: blocks are summarised on their
     own, the summaries of a key give the state in which it enters each block,
     and from there each block is folded on its own.
     """
-    rows = rows.withColumnRenamed(key, "key").withColumn("block", F.floor(F.col("t") / F.lit(BLOCK_US)))
+    rows = cut_blocks(rows.withColumnRenamed(key, "key"), most)
     summaries = (rows.select("key", "block", "t", "id", "success").repartition("key", "block")
                  .sortWithinPartitions("key", "block", "t", "id").mapInPandas(_summarise(cap, span_us), SUMMARY))
     entries = (summaries.repartition("key").sortWithinPartitions("key", "block", F.desc("level"), "until")
@@ -345,11 +372,13 @@ def requests_once(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["id"])
 
 
-def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> DataFrame:
+def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60,
+               block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per-address anchored-window rate limit; invalid or null addresses are denied.
 
     To the fold, each request is a failure that counts, and an address at the
-    limit stays there until its window lapses.
+    limit stays there until its window lapses. ``block_rows`` bounds what one
+    task folds of an address at a time.
     """
     ship_package(log.sparkSession)
     reqs = log.select("id", "ts", "ip", epoch_micros(F.col("ts")).alias("t"), F.lit(False).alias("success"))
@@ -362,7 +391,8 @@ def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> Da
     def decide(pdf, keys, states):
         return rate_decisions(pdf, keys, limit, window_us, states)
 
-    return invalid.unionByName(_fold_in_blocks(reqs.where(ok), "ip", limit, window_us, decide, RATE_SCHEMA))
+    return invalid.unionByName(
+        _fold_in_blocks(reqs.where(ok), "ip", limit, window_us, decide, RATE_SCHEMA, block_rows))
 
 
 def login_attempts(log: DataFrame) -> DataFrame:
@@ -371,10 +401,12 @@ def login_attempts(log: DataFrame) -> DataFrame:
                      & F.col("success").isNotNull())
 
 
-def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None = 1800) -> DataFrame:
+def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None = 1800,
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Lock a username after ``max_attempts`` failures; success resets; locks lapse after ttl.
 
-    With ``ttl_seconds`` None locks never lapse.
+    With ``ttl_seconds`` None locks never lapse. ``block_rows`` bounds what one
+    task folds of a username at a time.
     """
     ship_package(log.sparkSession)
     attempts = login_attempts(log).select("id", "username", "ip", "ts", "success",
@@ -384,7 +416,7 @@ def login_lockout(log: DataFrame, max_attempts: int = 3, ttl_seconds: int | None
     def decide(pdf, keys, states):
         return lockout_decisions(pdf, keys, max_attempts, ttl_us, states)
 
-    return _fold_in_blocks(attempts, "username", max_attempts, ttl_us, decide, LOCK_SCHEMA)
+    return _fold_in_blocks(attempts, "username", max_attempts, ttl_us, decide, LOCK_SCHEMA, block_rows)
 
 
 def refused_logins(lockouts: DataFrame) -> DataFrame:

@@ -157,9 +157,11 @@ def test_rate_limit_on_a_continuous_burst(spark):
     rows += [(5000 + i, T0 + dt.timedelta(seconds=7 * i), "203.0.113.9", "GET", "/", None, None, None)
              for i in range(0, 1100, 97)]
     log = _log(spark, rows)
-    got = {r.id: (r.allowed, r.reason, r.window_start)
-           for r in A.rate_limit(log, limit=6).collect()}
-    assert got == _brute_rate(log.collect(), limit=6)
+    want = _brute_rate(log.collect(), limit=6)
+    for block_rows in (A.BLOCK_ROWS, 100, 3):  # 3 rows take less time than a window of the limit
+        got = {r.id: (r.allowed, r.reason, r.window_start)
+               for r in A.rate_limit(log, limit=6, block_rows=block_rows).collect()}
+        assert got == want, block_rows
 
 
 def test_lockout_on_made_up_attack(spark):
@@ -171,7 +173,19 @@ def test_lockout_on_made_up_attack(spark):
         t += dt.timedelta(seconds=rng.choice([0, 1, 2, 5, 40, 400]))
         rows.append((i + 1, t, "198.51.100.4", "POST", "/login", "admin", rng.random() < 0.2, None))
     log = _log(spark, rows)
-    for ttl, attempts in ((600, 3), (1800, 1), (None, 2)):
+    for ttl, attempts, block_rows in ((600, 3, A.BLOCK_ROWS), (1800, 1, 2), (None, 2, 5), (600, 3, 4)):
         got = {r.id: r.outcome for r in A.login_lockout(
-            log, max_attempts=attempts, ttl_seconds=ttl).collect()}
-        assert got == _brute_lock(log.collect(), max_attempts=attempts, ttl=ttl), (ttl, attempts)
+            log, max_attempts=attempts, ttl_seconds=ttl, block_rows=block_rows).collect()}
+        assert got == _brute_lock(log.collect(), max_attempts=attempts, ttl=ttl), (ttl, attempts, block_rows)
+
+
+def test_a_busy_hour_is_cut_by_rows(spark):
+    # Made-up traffic: one address with 20 requests a second for ten minutes, another with one a minute.
+    second = F.floor(F.col("id") / 20)
+    busy = spark.range(12_000).select(F.lit("a").alias("key"), (second * A.MICROS + F.col("id") % 20).alias("t"))
+    quiet = spark.range(60).select(F.lit("b").alias("key"), (F.col("id") * 60 * A.MICROS).alias("t"))
+    blocks = A.cut_blocks(busy.unionByName(quiet), 1000).groupBy("key", "block").agg(
+        F.count("*").alias("n"), F.min("t").alias("first"), F.max("t").alias("last")).orderBy("key", "block").collect()
+    assert [(r.key, r.n) for r in blocks] == [("a", 1000)] * 12 + [("b", 60)]
+    assert all(r.block <= r["first"] for r in blocks)
+    assert all(one["last"] < two.block for one, two in zip(blocks[:11], blocks[1:12]))
