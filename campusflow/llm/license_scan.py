@@ -20,37 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.hashing import GOLDEN, PLAIN, hash_words, mix, plain_words, shingle_hashes
+from campusflow.llm.license_texts import NOTICES
 from campusflow.session import ship_package
 
-#: Common notices, from the short line to the paragraph that opens a source file.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
-                   "you may not use this file except in compliance with the License. You may obtain a copy of the "
-                   "License at http://www.apache.org/licenses/LICENSE-2.0"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted"],
-    "GPL": ["is licensed under the GNU General Public License, version 3",
-            "is licensed under the GNU General Public License, version 2",
-            "under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "LGPL": ["under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
-    "AGPL": ["under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0",
-                 "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0",
-                 "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "Proprietary": ["All rights reserved", "All rights reserved. No part of this publication may be reproduced"],
-}
 SHINGLE = 5
 PERCENT = 80
 ROWS = 2
-MISSED = 1e-4
+MISSED = 1e-5
+#: Words between a copyright line and the licence that it belongs to, at most.
+BESIDE = 25
 #: Shingles that are hashed at once, so that the arrays stay in the processor's cache.
 CHUNK = 60_000
 NONE = np.uint32(0xFFFFFFFF)
@@ -135,44 +113,59 @@ class NoticeIndex:
         words = [hash_words(plain_words(text.encode("utf-8", "surrogatepass"))) for text in texts]
         longest = max((width for width, _, _ in self.sizes.values()), default=0)
         sets = [shingle_hashes(w, self.shingle) for w in words]
-        starts = np.cumsum([0, *(len(s) + longest for s in sets)])
-        elements = np.zeros(starts[-1] + longest, np.uint64)
-        gaps = np.ones(len(elements), bool)
-        for start, one in zip(starts.tolist(), sets):
-            elements[start:start + len(one)] = one
-            gaps[start:start + len(one)] = False
+        starts = np.cumsum([0, *map(len, sets)])
+        elements = np.concatenate([*sets, np.zeros(longest, np.uint64)])
+        gaps = np.arange(len(elements)) >= starts[-1]
         found: list[list[tuple[int, int, int, float]]] = [[] for _ in texts]
         for begin in range(0, int(starts[-1]), CHUNK):
             part = slice(begin, begin + CHUNK + 2 * longest)  # every window lies whole in some chunk
             for template, at in self.candidates(elements[part], gaps[part]):
-                text = int(np.searchsorted(starts, begin + at, "right")) - 1
-                place = begin + at - int(starts[text])
-                if place >= len(sets[text]):  # the window begins in the gap before the next text
-                    text, place = text + 1, 0
-                    if text == len(texts):
-                        continue
-                match = self._check(sets[text], template, place)
-                if match:
-                    found[text].append((template, *match))
+                at += begin
+                width = self.sizes[len(self.sets[template])][0]
+                first, last = np.searchsorted(starts, [at, at + width - 1], "right") - 1
+                for text in range(first, min(last + 1, len(texts))):  # a window may reach into later texts
+                    match = self._check(sets[text], template, at - int(starts[text]))
+                    if match:
+                        found[text].append((template, *match))
         for length, templates in self.lines.items():
             wanted = np.array(list(templates), np.uint64)
             for text, one in enumerate(words):
                 runs = shingle_hashes(one, length)
                 for at in np.flatnonzero(np.isin(runs, wanted)).tolist():
                     found[text] += [(template, at, at + length, 1.0) for template in templates[int(runs[at])]]
-        return [_apart(rows, self.shingle) for rows in found]
+        return [self._apart(rows) for rows in found]
 
     def _check(self, elements: np.ndarray, template: int, at: int) -> tuple[int, int, float] | None:
         """Where the window's part of the template lies, if it holds enough of its shingles."""
         wanted = self.sets[template]
         width, step, _ = self.sizes[len(wanted)]
         begin = max(0, at - step)
-        inside = np.flatnonzero(np.isin(elements[begin:at + width + step], wanted))
+        inside = np.flatnonzero(np.isin(elements[begin:max(0, at + width + step)], wanted))
         held = len(np.unique(elements[begin + inside]))
         if 100 * held < self.percent * len(wanted):
             return None
         return begin + int(inside[0]), begin + int(inside[-1]) + self.shingle, held / len(wanted)
 
+    def _apart(self, rows: list[tuple[int, int, int, float]]) -> list[tuple[int, int, int, float]]:
+        """Of overlapping matches the one with most shingles, in order of place.
+
+        One shorter than a shingle yields to any longer one up to ``BESIDE`` words away.
+        """
+        kept: list[tuple[int, int, int, float]] = []
+
+        def rank(row):
+            template, first, end, share = row
+            return -round(share * len(self.sets[template])), -share, end - first, first, template
+
+        def clear(row, other):
+            between = BESIDE if row[2] - row[1] < self.shingle <= other[2] - other[1] else 0
+            return row[2] + between <= other[1] or other[2] + between <= row[1]
+
+        for row in sorted(set(rows), key=rank):
+            if all(clear(row, other) for other in kept):
+                kept.append(row)
+        return sorted(kept, key=lambda r: r[1])
+
 
 def _short(elements: np.ndarray) -> np.ndarray:
     return (elements >> np.uint64(32)).astype(np.uint32)
@@ -185,15 +178,6 @@ def _band_key(low: list[np.ndarray]) -> np.ndarray:
     return key
 
 
-def _apart(rows: list[tuple[int, int, int, float]], shingle: int) -> list[tuple[int, int, int, float]]:
-    """The best of overlapping matches, in order of place; those shorter than a shingle come last."""
-    kept: list[tuple[int, int, int, float]] = []
-    for row in sorted(set(rows), key=lambda r: (r[2] - r[1] < shingle, -r[3], r[1] - r[2], r[1], r[0])):
-        if all(row[2] <= other[1] or row[1] >= other[2] for other in kept):
-            kept.append(row)
-    return sorted(kept, key=lambda r: r[1])
-
-
 def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, shingle: int = SHINGLE,
                   percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per notice in a document: ``doc_id, license, start, stop, containment``.
@@ -201,8 +185,11 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, s
     ``start`` and ``stop`` are byte offsets in the UTF-8 text; ``containment``
     is the share of the template's word shingles found there, at least
     ``percent`` hundredths. Letter case and ASCII punctuation do not count. Of
-    overlapping notices the fullest is given, and one of fewer than ``shingle``
-    words only where no longer one lies. Documents without a notice, with an
+    overlapping notices the one with most shingles in the text is given, so a
+    whole licence counts before its first line, and the stated version before
+    another. One of fewer than ``shingle`` words, such as "All rights reserved",
+    counts only where no longer one lies within ``BESIDE`` words: beside a
+    licence it is part of the copyright line. Documents without a notice, with an
     empty or a null text have no row; repeated rows are scanned each. The
     templates travel with the code, so their number should stay in the thousands.
     """

@@ -1,6 +1,7 @@
 """Licence notices planted in made-up text are found, and nothing else is."""
 
 import random
+import re
 
 from campusflow.llm import license_scan
 
@@ -68,3 +69,44 @@ def test_edited_notice_opens_a_text():
     texts = [" ".join([*notice[:20], *(f"w{rng.randrange(10 ** 6)}" for _ in range(rng.randrange(4, 40)))]) for _ in range(3000)]
     missed = [number for number, found in enumerate(index.matches(texts)) if [row[:3] for row in found] != [(0, 0, 20)]]
     assert missed == []
+
+
+def test_copyright_line_belongs_to_its_license(spark):
+    """Made-up copyright lines before a licence, and one far from it."""
+    header = "Copyright (c) 2020, Lake Press and its many contributors. All rights reserved.\n\n"
+    two, three = (license_scan.NOTICES[f"BSD-{n}-Clause"][0] for n in (2, 3))
+    rows = [(1, header + two[:170]), (2, header + two), (3, header + three), (4, header + "word " * 60 + two),
+            (5, license_scan.NOTICES["GPL-2.0"][2]), (6, license_scan.NOTICES["GPL-3.0"][2]),
+            (7, "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.license) for r in found if r.doc_id != 4) == [
+        (1, len(header), "BSD"), (2, len(header), "BSD-2-Clause"), (3, len(header), "BSD-3-Clause"),
+        (5, 0, "GPL-2.0"), (6, 0, "GPL-3.0"), (7, 0, "LGPL-3.0")]
+    assert sorted(r.license for r in found if r.doc_id == 4) == ["BSD-2-Clause", "Proprietary"]
+
+
+def _words(text):
+    return re.sub(r"[^\w]|_", " ", text, flags=re.ASCII).lower().split()
+
+
+def _shingles(words):
+    return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+
+
+def test_equals_containment_over_every_window():
+    """Made-up texts with notices of which a random share of the words is changed."""
+    rng = random.Random(8)
+    notices = {name: [t for t in texts if len(_words(t)) >= 5] for name, texts in license_scan.NOTICES.items()}
+    index = license_scan.NoticeIndex(notices)
+    templates = [set(_shingles(_words(text))) for texts in notices.values() for text in texts]
+    texts, want = [], []
+    for i in range(600):
+        words = _words(rng.choice(rng.choice(list(notices.values()))))
+        for at in rng.sample(range(len(words)), min(len(words), rng.randrange(1 + len(words) // 15 + 1))):
+            words[at] = f"other{rng.randrange(1000)}"
+        texts.append(" ".join([*rng.choices(WORDS, k=rng.randrange(60)), *words, *rng.choices(WORDS, k=rng.randrange(60))]))
+        runs = _shingles(_words(texts[-1]))
+        want.append(any(5 * len(template.intersection(runs[at:at + index.sizes[len(template)][0]])) >= 4 * len(template)
+                        for template in templates for at in range(len(runs))))
+    assert 100 < sum(want) < 600
+    assert [bool(found) for found in index.matches(texts)] == want
