@@ -9,6 +9,8 @@ every later request the reason it would have got in sequence.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,52 +156,45 @@ def apply_reviews(documents: DataFrame, checked: DataFrame) -> DataFrame:
         F.when(hit, F.col("_by")).otherwise(F.col("verified_by")).alias("verified_by")))
 
 
-def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+#: The stored tables' rules: columns that must be set, columns without repeats, and references to another table's ids.
+RULES = {
+    "students": {"not_null": ["name", "email"], "unique": ["email"], "foreign_key": {"programme_id": "programmes"}},
+    "programmes": {"not_null": ["name"]},
+    "programme_levels": {"not_null": ["level_name"], "foreign_key": {"programme_id": "programmes"}},
+    "student_documents": {"not_null": ["document_type", "file_path"],
+                          "foreign_key": {"student_id": "students", "verified_by": "administrators"}},
+    "administrators": {"not_null": ["name", "email", "role"], "unique": ["email"]},
+    "calendar_events": {"not_null": ["title", "date"],
+                        "foreign_key": {"programme_id": "programmes", "parent_event_id": "calendar_events"}},
+    "payments": {"foreign_key": {"student_id": "students"}},
+    "support_tickets": {"foreign_key": {"student_id": "students"}},
+}
+
+
+def constraint_violations(tables: dict[str, DataFrame], rules: dict[str, dict] = RULES) -> DataFrame:
     """Rows breaking not-null, unique and foreign-key rules, one row per (table, row, rule).
 
-    Foreign keys are checked with anti joins against the parent's ids; a null
-    foreign key is no violation. Every row sharing a duplicated unique value
-    is reported.
+    A null foreign key is no violation. Every row sharing a duplicated unique
+    value is reported. All rules of a table are checked in one pass over it: a
+    row collects a flag for each rule, then yields those it breaks. Tables that
+    refer to the same parent share one list of its ids.
     """
-    not_null = {
-        "students": ["name", "email"], "programmes": ["name"],
-        "programme_levels": ["level_name"],
-        "student_documents": ["document_type", "file_path"],
-        "administrators": ["name", "email", "role"], "calendar_events": ["title", "date"],
-    }
-    unique = {"students": ["email"], "administrators": ["email"]}
-    foreign = [
-        ("students", "programme_id", "programmes"),
-        ("programme_levels", "programme_id", "programmes"),
-        ("calendar_events", "programme_id", "programmes"),
-        ("student_documents", "student_id", "students"),
-        ("payments", "student_id", "students"),
-        ("support_tickets", "student_id", "students"),
-        ("student_documents", "verified_by", "administrators"),
-        ("calendar_events", "parent_event_id", "calendar_events"),
-    ]
     parts = []
-
-    def tag(df: DataFrame, table: str, rule: str) -> DataFrame:
-        return df.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-                         F.lit(rule).alias("rule"))
-
-    for table, cols in not_null.items():
-        for col in cols:
-            parts.append(tag(tables[table].where(F.col(col).isNull()), table, f"not_null:{col}"))
-    for table, cols in unique.items():
-        for col in cols:
-            df = tables[table].where(F.col(col).isNotNull())
-            dupes = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-            parts.append(tag(df.join(dupes.select(col), col, "left_semi"), table, f"unique:{col}"))
-    for table, col, parent in foreign:
-        child = tables[table].where(F.col(col).isNotNull())
-        ids = tables[parent].select(F.col("id").alias(col))
-        parts.append(tag(child.join(ids, col, "left_anti"), table, f"foreign_key:{col}"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    for table, rule in rules.items():
+        flags = [F.when(F.col(col).isNull(), f"not_null:{col}") for col in rule.get("not_null", [])]
+        rows = tables[table]
+        for col in rule.get("unique", []):
+            repeated = (tables[table].where(F.col(col).isNotNull()).groupBy(F.col(col).alias(f"_value_{col}"))
+                        .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n"))
+            rows = rows.join(repeated, F.col(col) == F.col(f"_value_{col}"), "left")
+            flags.append(F.when(F.col(f"_value_{col}").isNotNull(), f"unique:{col}"))
+        for col, parent in rule.get("foreign_key", {}).items():
+            ids = tables[parent].select(F.col("id").alias(f"_parent_{col}")).distinct()
+            rows = rows.join(ids, F.col(col) == F.col(f"_parent_{col}"), "left")
+            flags.append(F.when(F.col(col).isNotNull() & F.col(f"_parent_{col}").isNull(), f"foreign_key:{col}"))
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
+                                 F.explode(F.array_compact(F.array(*flags))).alias("rule")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def ticket_intake(tickets: DataFrame) -> DataFrame:
