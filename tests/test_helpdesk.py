@@ -4,6 +4,7 @@ import pytest
 
 from campusflow.operators import helpdesk as H
 from campusflow.plans import helpdesk as Q
+from campusflow.sources.tables import Tables, broken_json_records, read_json_table
 from tests.conftest import assert_same_rows
 
 
@@ -54,7 +55,6 @@ def test_match_tie_and_no_overlap(spark):
 
 
 def test_faq_json_export_round_trip(spark, root, tmp_path):
-    from campusflow.sources.tables import Tables, read_json_table
     faq = Tables(spark, root).faq
     faq.write.json(str(tmp_path / "faq_lines"))
     back = read_json_table(spark, str(tmp_path / "faq_lines"), "faq")
@@ -66,3 +66,17 @@ def test_faq_json_export_round_trip(spark, root, tmp_path):
         [{"id": 1, "question": "Where is the library?", "answer": "Hall 2", "category": "academic"}]))
     one = read_json_table(spark, str(tmp_path / "faq.json"), "faq").collect()
     assert [r.answer for r in one] == ["Hall 2"]
+
+
+@pytest.mark.parametrize("array", [False, True])
+def test_json_record_with_a_wrong_type_is_kept_and_reported(spark, tmp_path, array):
+    # Made-up export: the second record has a text where the id belongs.
+    records = ['{"id": 1, "question": "Where?", "answer": "Hall 2"}', '{"id": "two", "question": "When?", "answer": "Noon"}',
+               '{"id": 3, "question": "Who?", "answer": "Anyone"}']
+    path = tmp_path / "faq.json"
+    path.write_text("[" + ",\n".join(records) + "]" if array else "\n".join([*records, "no record"]))
+    rows = read_json_table(spark, str(path), "faq").collect()
+    assert [(r.id, r.question, r.answer) for r in rows] == [(1, "Where?", "Hall 2"), (None, "When?", "Noon"), (3, "Who?", "Anyone")]
+    broken = broken_json_records(spark, str(path), "faq").collect()
+    assert any('"two"' in r.record for r in broken)
+    assert array or [r.record for r in broken] == [records[1], "no record"]
