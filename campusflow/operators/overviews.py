@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.functions.dates import date_lit, epoch_micros, in_day_range
+from campusflow.functions.dates import date_lit, epoch_micros, in_day_range, to_date, ts_lit
 from campusflow.operators.access import requests_once, sessionize
 
 MONEY = "decimal(28,2)"
@@ -113,3 +113,38 @@ def portal_sessions(log: DataFrame, timeout_seconds: int = 1800) -> DataFrame:
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("requests"),
         F.count_distinct("path").alias("pages"), F.count_if(login & ~F.col("success")).alias("failed_logins"),
         F.max_by("username", F.when(signed_in, F.struct("ts", "id"))).alias("username")).drop("session")
+
+
+def cohorts(students: DataFrame, documents: DataFrame, payments: DataFrame, log: DataFrame, as_of) -> DataFrame:
+    """Per month of enrolment and month since: students with a verified document, with a payment, and signed in.
+
+    The first two count students who got that far by the end of the month, the
+    last one those who signed in during it. Months run up to the last one that
+    had ended by ``as_of``.
+    """
+    end = to_date(as_of).replace(day=1)
+    def past(rows: DataFrame, at: str) -> DataFrame:
+        return rows.where(F.col(at) < ts_lit(end))
+
+    month = lambda at: F.trunc(at, "month")
+    people = past(students, "created_at").select("id", "email", month("created_at").alias("cohort_month"))
+    done = _stacked([past(documents.where("status = 'verified'"), "verified_at").select("student_id", F.col("verified_at").alias("v")),
+                     past(payments.where("status = 'completed'"), "created_at").select("student_id", F.col("created_at").alias("p"))])
+    first = done.groupBy("student_id").agg(month(F.min("v")).alias("v"), month(F.min("p")).alias("p"))
+    reached = people.join(first, F.col("id") == F.col("student_id"))
+    step = lambda at, name: reached.where(F.col(at).isNotNull()).select(
+        "cohort_month", F.greatest("cohort_month", at).alias("month"), F.lit(1).alias(name))
+    signed_in = past(log.where((F.col("path") == "/login") & F.col("success")), "ts").select(
+        F.col("username").alias("email"), month("ts").alias("month")).distinct()
+    active = people.join(signed_in, "email").select("cohort_month", "month", F.lit(1).alias("active_students"))
+    events = _stacked([step("v", "verified_students"), step("p", "paid_students"), active])
+    counts = ["verified_students", "paid_students", "active_students"]
+    sums = events.groupBy("cohort_month", "month").agg(*[_total(c) for c in counts])
+
+    months = F.sequence("cohort_month", F.add_months(date_lit(end), -1), F.expr("interval 1 month"))
+    grid = people.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("students")).withColumn("month", F.explode(months))
+    so_far = Window.partitionBy("cohort_month").orderBy("month")
+    known = lambda c: F.coalesce(c, F.lit(0))
+    return grid.join(sums, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month", "students", *[F.sum(known(c)).over(so_far).alias(c) for c in counts[:2]],
+        known("active_students").alias("active_students"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import directory as D
+from campusflow.operators.profiles import profile_versions
 from campusflow.session import new_run_dir
 from campusflow.sources.store import write_csv
 from campusflow.sources.tables import Tables
@@ -34,6 +35,11 @@ def programme_catalogue(spark: SparkSession, root: str, programme_id=None) -> Da
     return D.programme_catalogue(t.programmes, t.students, t.programme_levels, programme_id)
 
 
+def profile_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return profile_versions(t.students, t.app_updates)
+
+
 def programme_names(spark: SparkSession, root: str) -> DataFrame:
     return D.programme_names(Tables(spark, root).programmes)
 
@@ -221,3 +227,29 @@ SELECT p.admin_id, a.name, a.role, p.decisions, p.verified, p.rejected,
        p.first_decision, p.last_decision
 FROM p LEFT JOIN administrators a ON a.id = p.admin_id
 """
+
+PROFILE_HISTORY_SQL = """
+WITH e AS (
+  SELECT user_id, changed_at, id, field, {'value': value} AS edit FROM app_updates
+  WHERE kind = 'profile' AND changed_at IS NOT NULL AND field IN ('name', 'email', 'phone', 'level')),
+m AS (
+  SELECT id AS student_id, NULL::TIMESTAMP AS since FROM students
+  UNION SELECT user_id, changed_at FROM e WHERE user_id IN (SELECT id FROM students)),
+l AS (
+  SELECT student_id, since, last(edit ORDER BY changed_at, e.id) FILTER (field = 'name') AS name,
+         last(edit ORDER BY changed_at, e.id) FILTER (field = 'email') AS email,
+         last(edit ORDER BY changed_at, e.id) FILTER (field = 'phone') AS phone,
+         last(edit ORDER BY changed_at, e.id) FILTER (field = 'level') AS level
+  FROM m LEFT JOIN e ON e.user_id = m.student_id AND e.changed_at <= m.since GROUP BY 1, 2),
+v AS (
+  SELECT student_id, since, CASE WHEN l.name IS NULL THEN s.name ELSE l.name.value END AS name,
+         CASE WHEN l.email IS NULL THEN s.email ELSE l.email.value END AS email,
+         CASE WHEN l.phone IS NULL THEN s.phone ELSE l.phone.value END AS phone,
+         CASE WHEN l.level IS NULL THEN s.level ELSE l.level.value END AS level
+  FROM l JOIN students s ON s.id = l.student_id),
+c AS (
+  SELECT *, lag([name, email, phone, level]) OVER (PARTITION BY student_id ORDER BY since NULLS FIRST) AS before FROM v
+  QUALIFY before IS DISTINCT FROM [name, email, phone, level])
+SELECT student_id, row_number() OVER w AS version, since AS valid_from, lead(since) OVER w AS valid_to, name, email, phone, level
+FROM c WINDOW w AS (PARTITION BY student_id ORDER BY since NULLS FIRST)
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campusflow.functions.dates import DEFAULT_AS_OF
 from campusflow.operators import overviews as O
 from campusflow.operators.reports import DEFAULT_END, DEFAULT_START
 from campusflow.sources.tables import Tables
@@ -29,6 +30,11 @@ def portal_sessions(spark: SparkSession, root: str) -> DataFrame:
     return O.portal_sessions(Tables(spark, root).access_log)
 
 
+def cohort_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return O.cohorts(t.students, t.student_documents, t.payments, t.access_log, as_of)
+
+
 STUDENT_PROGRESS_REPORT_SQL = """
 WITH d AS (
   SELECT student_id, count(*) FILTER (status = 'verified') AS v, count(*) FILTER (status = 'pending') AS p,
@@ -103,3 +109,18 @@ SELECT ip, user_agent, min(ts) AS session_start, max(ts) AS session_end, count(*
        last(username ORDER BY ts, id) FILTER (path = '/login' AND success AND username IS NOT NULL) AS username
 FROM n GROUP BY ip, user_agent, visit
 """
+
+COHORT_REPORT_SQL = """
+WITH s AS (
+  SELECT id, email, date_trunc('month', created_at)::DATE AS cohort_month FROM students WHERE created_at < '2024-09-01'),
+v AS (SELECT student_id, min(verified_at) AS at FROM student_documents WHERE status = 'verified' GROUP BY 1),
+p AS (SELECT student_id, min(created_at) AS at FROM payments WHERE status = 'completed' GROUP BY 1),
+l AS (SELECT DISTINCT username, date_trunc('month', ts)::DATE AS month FROM access_log WHERE path = '/login' AND success),
+g AS (SELECT *, unnest(generate_series(cohort_month, DATE '2024-08-01', INTERVAL 1 MONTH))::DATE AS month FROM s)
+SELECT cohort_month, g.month, count(*) AS students,
+       count(*) FILTER (v.at < g.month + INTERVAL 1 MONTH) AS verified_students,
+       count(*) FILTER (p.at < g.month + INTERVAL 1 MONTH) AS paid_students, count(l.username) AS active_students
+FROM g LEFT JOIN v ON v.student_id = g.id LEFT JOIN p ON p.student_id = g.id
+LEFT JOIN l ON l.username = g.email AND l.month = g.month
+GROUP BY 1, 2
+"""

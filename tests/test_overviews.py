@@ -7,7 +7,7 @@ from tests.conftest import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["student_progress_report", "programme_performance_report", "payment_reconciliation",
-                                  "portal_sessions"])
+                                  "portal_sessions", "cohort_report"])
 def test_overview_matches_sql(spark, duck, root, name):
     assert_same_rows(getattr(Q, name)(spark, root), duck, getattr(Q, f"{name.upper()}_SQL"))
 
