@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.operators.components import connected_components
 from campusflow.operators.helpdesk import query_tokens
 from campusflow.sources.store import RunOutputs, write_and_reload
 
+#: Sets that differ in no more terms than this have signatures of two parts each, larger ones of one.
+MOST_IN_PAIRS = 6
+
 
 def unanswered_groups(tickets: DataFrame, matches: DataFrame, min_share: float, out: RunOutputs) -> DataFrame:
     """Groups of two or more tickets that need a human and ask alike, with how many students asked.
@@ -38,33 +41,47 @@ def unanswered_groups(tickets: DataFrame, matches: DataFrame, min_share: float,
 def similar_sets(sets: DataFrame, min_share: float) -> DataFrame:
     """Pairs ``a, b`` of ``sets (set_id, terms)`` that share at least ``min_share`` of their terms.
 
-    Alike sets must share one of their rarest terms, so only sets of similar
-    size meet that do, and only if enough terms follow in both.
+    Alike sets differ in few terms. If all terms are dealt into some parts more
+    than that, one or two parts must be the same in both sets. So only sets
+    that agree in such parts are compared, however common their terms are.
     """
-    share = F.lit(Decimal(str(min_share)))
-
-    def least(size: Column) -> Column:
-        return F.ceil(share * size).cast("int")
-
-    def band(size: Column) -> Column:
-        return F.floor(4 * F.log2(size)).cast("int")
-
-    words = sets.select("set_id", F.size("terms").alias("size"), F.explode("terms").alias("term"))
-    spread = words.groupBy("term").agg(F.count(F.lit(1)).alias("sets"))
-    rarest = Window.partitionBy("set_id").orderBy("sets", "term")
-    size, other = F.col("size"), F.col("other_size")
-    telling = (words.join(spread, "term").withColumn("place", F.row_number().over(rarest))
-               .where(F.col("place") <= size - least(size) + 1)
-               .select("term", "set_id", "size", "place", band(size).alias("band")))
-    partners = telling.select("term", F.col("set_id").alias("other_id"), F.col("size").alias("other_size"),
-                              F.col("place").alias("other_place"), "band")
-    larger = telling.withColumn("band", F.explode(F.sequence(band(least(size)), F.col("band"))))
-    common = 1 + F.least(size - F.col("place"), other - F.col("other_place"))  # terms that both can still share
-    pairs = (larger.join(partners, ["term", "band"])
-             .where((other < size) | ((other == size) & (F.col("other_id") < F.col("set_id"))))
-             .where((1 + share) * common >= share * (size + other))
-             .select(F.col("set_id").alias("a"), F.col("other_id").alias("b")).distinct())
+    share = Fraction(str(min_share))  # whole numbers decide whether a share is reached exactly
+    part, whole = share.numerator, share.denominator
+    size = F.size("terms")
+    step = _step(size)
+    largest = F.floor(size * whole / part).cast("int")
+    bounds = F.sequence(_bound(size), _bound(largest), step)  # of the larger sets that may be alike
+    smaller = _signed(sets.select("set_id", "terms", F.explode(bounds).alias("bound")), part, whole)
+    larger = _signed(sets.select("set_id", "terms", _bound(size).alias("bound")), part, whole)
+    less = larger.select("bound", "signature", F.col("set_id").alias("a"), F.col("size").alias("a_size"))
+    pairs = (less.join(smaller, ["bound", "signature"])
+             .where((F.col("size") < F.col("a_size")) | ((F.col("size") == F.col("a_size")) & (F.col("set_id") < F.col("a"))))
+             .select("a", F.col("set_id").alias("b")).distinct())
     both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("terms").alias("x")), "a")
             .join(sets.select(F.col("set_id").alias("b"), F.col("terms").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= share * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return both.where(whole * shared >= part * (F.size("x") + F.size("y") - shared)).select("a", "b")
+
+
+def _step(size: Column) -> Column:
+    """Distance between the bounds that sizes like ``size`` are rounded up to: an eighth to a quarter of it."""
+    return F.greatest(F.lit(1), F.pow(F.lit(2), F.length(F.bin(size)) - 3)).cast("int")
+
+
+def _bound(size: Column) -> Column:
+    return (F.ceil(size / _step(size)) * _step(size)).cast("int")
+
+
+def _signed(sets: DataFrame, part: int, whole: int) -> DataFrame:
+    """``set_id, size, bound, signature``: alike sets of at most ``bound`` terms have a signature in common."""
+    differ = F.floor(2 * F.col("bound") * (whole - part) / (whole + part)).cast("int")
+    few = F.col("differ") <= MOST_IN_PAIRS
+    hashes = F.transform("terms", lambda term: F.xxhash64(term))
+    dealt = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.xxhash64(
+        i, F.filter("hashes", lambda h: F.pmod(h, F.col("parts")) == i)))
+    pairs = F.flatten(F.transform("dealt", lambda x, i: F.transform(
+        F.slice("dealt", i + 2, F.col("parts")), lambda y: F.xxhash64(x, y))))
+    return (sets.withColumn("differ", differ).withColumn("parts", F.col("differ") + F.when(few, 2).otherwise(1))
+            .withColumn("hashes", hashes).withColumn("dealt", dealt)
+            .select("set_id", F.size("terms").alias("size"), "bound", F.explode(F.when(few, pairs).otherwise(F.col("dealt")))
+                    .alias("signature")))
