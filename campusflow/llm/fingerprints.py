@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.llm.hashing import GOLDEN, hash_words, mix, words_of
+from campusflow.llm.slices import by_text_size
 from campusflow.session import ship_package
 
 SAMPLES = 64
 #: Text that is fingerprinted at once; bounds the table of draws per word.
 CHUNK_CHARS = 2_000_000
+CHUNK_BYTES = 2_000_000
 LOW_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -73,6 +75,38 @@ def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (one == other).mean(axis=-1)
 
 
+def compare_texts(rows: DataFrame, text_col: str = "text", others: tuple[str, ...] = (), samples: int = SAMPLES) -> DataFrame:
+    """Fingerprints of the texts in each row, and how like the first one the others are.
+
+    The text columns give way to ``fingerprint`` and, for each of ``others``,
+    ``<name>_fingerprint`` and ``near_<name>``, a likeness from 0 to 1; all
+    other columns stay. A null text is an empty one, and two texts without words
+    are alike. A text that comes up several times in neighbouring rows is
+    fingerprinted once.
+    """
+    ship_package(rows.sparkSession)
+    kept = [c for c in rows.columns if c not in (text_col, *others)]
+    added = [f"{name}_fingerprint string, near_{name} double" for name in others]
+    types = rows.limit(0).select(*kept).schema
+    for field in ", ".join(["fingerprint string", *added]).split(", "):
+        types = types.add(*field.split())
+    texts = [F.coalesce(text_col, F.lit("")).alias("text"), *[F.coalesce(c, F.lit("")).alias(f"other_{i}") for i, c in enumerate(others)]]
+    return rows.select(*texts, *kept).mapInArrow(
+        lambda batches: _compare_batches(batches, 1 + len(others), samples, types.names), types)
+
+
+def _compare_batches(batches: Iterator[pa.RecordBatch], columns: int, samples: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in by_text_size(batches, 0, CHUNK_BYTES):
+        places: dict[str, int] = {}
+        at = [[places.setdefault(text, len(places)) for text in column.to_pylist()] for column in batch.columns[:columns]]
+        prints = fingerprints(list(places), samples)
+        shown = pa.array([value.astype(">u2").tobytes().hex() for value in prints], pa.string())
+        out = [*batch.columns[columns:], shown.take(pa.array(at[0], pa.int64()))]
+        for other in at[1:]:
+            out += [shown.take(pa.array(other, pa.int64())), pa.array(likeness(prints[at[0]], prints[other]), pa.float64())]
+        yield pa.RecordBatch.from_arrays(out, names)
+
+
 def fingerprint_with_edits(docs: DataFrame, samples: int = SAMPLES, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness.

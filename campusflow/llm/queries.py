@@ -50,6 +50,14 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return fingerprints.fingerprint_with_edits(_table(spark, root, "documents"))
 
 
+def edit_reactions(rows: DataFrame) -> DataFrame:
+    """How fingerprints react when a document's ``text`` is ``edited``, and when it is another one, the ``next``."""
+    rows = rows.select("doc_id", "text", "edited", "next", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"),
+                       F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"))
+    return fingerprints.compare_texts(rows, "text", ("edited", "next")).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the bytes lost to strings of 400 bytes that occur elsewhere, and what remains.
 
