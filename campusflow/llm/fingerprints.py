@@ -8,7 +8,6 @@ similarity: the sum of the smaller counts over the sum of the larger ones.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from campusflow.session import ship_package
 
 SAMPLES = 64
 #: Text that is fingerprinted at once; bounds the table of draws per word.
-CHUNK_CHARS = 2_000_000
 CHUNK_BYTES = 2_000_000
 LOW_BITS = np.uint64(0xFFFFFFFF)
 
@@ -80,19 +78,21 @@ def compare_texts(rows: DataFrame, text_col: str = "text", others: tuple[str, ..
 
     The text columns give way to ``fingerprint`` and, for each of ``others``,
     ``<name>_fingerprint`` and ``near_<name>``, a likeness from 0 to 1; all
-    other columns stay. A null text is an empty one, and two texts without words
-    are alike. A text that comes up several times in neighbouring rows is
-    fingerprinted once.
+    other columns stay, but for any of these names. A null text is an empty one,
+    and two texts without words are alike. A text that comes up several times in
+    neighbouring rows is fingerprinted once.
     """
     ship_package(rows.sparkSession)
-    kept = [c for c in rows.columns if c not in (text_col, *others)]
-    added = [f"{name}_fingerprint string, near_{name} double" for name in others]
-    types = rows.limit(0).select(*kept).schema
-    for field in ", ".join(["fingerprint string", *added]).split(", "):
-        types = types.add(*field.split())
-    texts = [F.coalesce(text_col, F.lit("")).alias("text"), *[F.coalesce(c, F.lit("")).alias(f"other_{i}") for i, c in enumerate(others)]]
-    return rows.select(*texts, *kept).mapInArrow(
-        lambda batches: _compare_batches(batches, 1 + len(others), samples, types.names), types)
+    columns = [text_col, *others]
+    added = {"fingerprint": "string"}
+    for name in others:
+        added |= {f"{name}_fingerprint": "string", f"near_{name}": "double"}
+    types = rows.drop(*columns, *added).schema
+    texts = [F.coalesce(c, F.lit("")).alias(c) for c in columns]
+    rows = rows.select(*texts, *types.names)
+    for name, kind in added.items():
+        types = types.add(name, kind)
+    return rows.mapInArrow(lambda batches: _compare_batches(batches, len(columns), samples, types.names), types)
 
 
 def _compare_batches(batches: Iterator[pa.RecordBatch], columns: int, samples: int, names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -105,73 +105,3 @@ def _compare_batches(batches: Iterator[pa.RecordBatch], columns: int, samples: i
         for other in at[1:]:
             out += [shown.take(pa.array(other, pa.int64())), pa.array(likeness(prints[at[0]], prints[other]), pa.float64())]
         yield pa.RecordBatch.from_arrays(out, names)
-
-
-def fingerprint_with_edits(docs: DataFrame, samples: int = SAMPLES, id_col: str = "doc_id",
-                           text_col: str = "text") -> DataFrame:
-    """Fingerprints of every document and of an edited version, with their likeness.
-
-    The edited text ends with the beginning of the next document, by ascending
-    id, in place of its own last quarter; after the last document comes the
-    first. Returns ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``. A null text is an empty one.
-    Rows with a null id come first; rows under one id follow each other by text.
-
-    Texts move once: ranges of ids go to one task each, in order, and the first
-    row of a range is also sent to the range before it.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    key = F.coalesce("doc_id", F.lit(-2 ** 63))
-    ranges = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # One smallest id per range, so the list is as short as the number of ranges.
-    smallest = (rows.select(key.alias("id")).repartitionByRange(ranges, "id")
-                .groupBy(F.spark_partition_id().alias("range")).agg(F.min("id").alias("id")).collect())
-    starts = sorted({row.id for row in smallest})
-    begins = F.array(*[F.lit(s).cast("long") for s in starts]) if starts else F.array(F.lit(0).cast("long"))
-    own = F.size(F.filter(begins, lambda start: start <= key)) - 1
-    before = F.pmod(F.col("range") - 1, F.lit(max(1, len(starts))))
-    placed = rows.withColumn("range", own).withColumn("guest", F.lit(False))
-    guests = placed.where(key.isin(starts)).withColumn("range", before).withColumn("guest", F.lit(True))
-    return (placed.union(guests).repartition(ranges, "range").sortWithinPartitions("range", "guest", "doc_id", "text")
-            .mapInArrow(lambda batches: _fingerprint_ranges(batches, samples),
-                        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-                        "edited_fingerprint string, near_edited double, near_next double"))
-
-
-def _fingerprint_ranges(batches: Iterator[pa.RecordBatch], samples: int) -> Iterator[pa.RecordBatch]:
-    """Read sorted ranges as a stream; each row needs the one after it, and a range ends with its first guest."""
-    held: list[tuple] = []
-    size = 0
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if held and held[-1][3] and held[-1][2] == row[2]:
-                continue  # a range needs one guest
-            held.append(row)
-            size += len(row[1])
-            if size >= CHUNK_CHARS and len(held) > 1:
-                yield _fingerprint_rows(held, samples)
-                held = held[-1:]
-                size = len(row[1])
-    if held:
-        yield _fingerprint_rows(held, samples)
-
-
-def _fingerprint_rows(rows: list[tuple], samples: int) -> pa.RecordBatch:
-    texts = [row[1] for row in rows]
-    pairs = [i for i in range(len(rows) - 1) if not rows[i][3]]
-    edited = [texts[i][:len(texts[i]) - len(texts[i]) // 4] + texts[i + 1][:len(texts[i]) // 4] for i in pairs]
-    prints = fingerprints(texts + edited, samples)
-    own, following, changed = prints[pairs], prints[[i + 1 for i in pairs]], prints[len(texts):]
-
-    def text_of(values: np.ndarray) -> pa.Array:
-        return pa.array([value.astype(">u2").tobytes().hex() for value in values], pa.string())
-
-    return pa.RecordBatch.from_arrays(
-        [pa.array([rows[i][0] for i in pairs], pa.int64()), pa.array([len(texts[i]) for i in pairs], pa.int64()),
-         pa.array([hashlib.sha256(text.encode()).hexdigest() for text in edited], pa.string()),
-         text_of(own), text_of(changed), pa.array(likeness(own, changed), pa.float64()),
-         pa.array(likeness(own, following), pa.float64())],
-        ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])

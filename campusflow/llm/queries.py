@@ -45,11 +45,6 @@ def token_digests(spark: SparkSession, root: str, rank_path: str | None = None)
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Weighted-sampling fingerprints, and how they react to an edit and to another document."""
-    return fingerprints.fingerprint_with_edits(_table(spark, root, "documents"))
-
-
 def edit_reactions(rows: DataFrame) -> DataFrame:
     """How fingerprints react when a document's ``text`` is ``edited``, and when it is another one, the ``next``."""
     rows = rows.select("doc_id", "text", "edited", "next", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"),

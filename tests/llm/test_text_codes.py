@@ -74,27 +74,24 @@ def test_collision_rate_is_the_similarity():
 
 
 def test_fingerprints_of_the_table(spark, root):
-    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
-    got = {r.doc_id: r for r in queries.document_fingerprints(spark, root).collect()}
-    order = sorted(docs)
-    assert sorted(got) == order
+    docs = spark.read.parquet(f"{root}/documents.parquet").selectExpr(
+        "doc_id", "text", "lead(text) over (order by doc_id) as following", "upper(text) as capitals")
+    texts = {r.doc_id: (r.text or "", r.following or "") for r in docs.collect()}
+    got = fingerprints.compare_texts(docs, "text", ("following", "capitals")).collect()
+    assert sorted(r.doc_id for r in got) == sorted(texts)
     by_text = {}
-    for doc_id, after in zip(order, order[1:] + order[:1]):
-        text, row = docs[doc_id], got[doc_id]
-        cut = len(text) // 4
-        edited = text[:len(text) - cut] + docs[after][:cut]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert by_text.setdefault(text, row.fingerprint) == row.fingerprint
-        assert (row.near_next == 1) >= (text == docs[after])
-    errors = [got[d].near_next - similarity(docs[d].lower(), docs[a].lower()) for d, a in zip(order, order[1:])]
+    for r in got:
+        assert by_text.setdefault(texts[r.doc_id][0], r.fingerprint) == r.fingerprint
+    errors = [r.near_following - similarity(*(text.lower() for text in texts[r.doc_id])) for r in got if all(texts[r.doc_id])]
     assert abs(np.mean(errors)) < 0.01 and np.std(errors) < 0.08
 
 
 def test_odd_fingerprints(spark):
-    rows = [(None, "x y"), (3, None), (4, ""), (5, "one"), (5, "one"), (9, "z " * 100)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
-    got = fingerprints.fingerprint_with_edits(frame).collect()
-    assert Counter(r.doc_id for r in got) == Counter(r[0] for r in rows)
-    single = fingerprints.fingerprint_with_edits(frame.where("doc_id = 9")).collect()
-    assert [r.near_next for r in single] == [1.0]
-    assert fingerprints.fingerprint_with_edits(frame.limit(0)).collect() == []
+    """Null, empty, repeated and very long texts, and columns named like those of the result's making."""
+    rows = [(None, "x y", None, 1), (3, None, "", 2), (5, "one", "one", 3), (5, "one", "one", 3), (9, "z " * 2_000_000, "Z", 4)]
+    frame = spark.createDataFrame(rows, "doc_id long, body string, text string, other_0 int")
+    got = fingerprints.compare_texts(frame, "body", ("text",)).collect()
+    assert Counter((r.doc_id, r.other_0) for r in got) == Counter((r[0], r[3]) for r in rows)
+    near = {r.doc_id: r.near_text for r in got}
+    assert near[3] == near[5] == 1 and near[None] == 0 and near[9] < 0.2
+    assert fingerprints.compare_texts(frame.limit(0), "body").columns == ["doc_id", "text", "other_0", "fingerprint"]
