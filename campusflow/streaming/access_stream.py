@@ -16,6 +16,7 @@ from campusflow.functions.formats import valid_ip
 from campusflow.operators.access import (LOCK_SCHEMA, MICROS, RATE_SCHEMA, limited_requests, lockout_decisions,
                                          rate_decisions, refused_logins)
 from campusflow.session import checkpoint_root, output_root
+from campusflow.sources.tables import arrival_path
 from campusflow.streaming.keyed_fold import FoldSpec, KeyedFoldStream
 
 
@@ -54,14 +55,14 @@ def lockout_spec(max_attempts: int = 3, ttl_seconds: int | None = 1800) -> FoldS
 
 def _stream(spark: SparkSession, job: str, specs: list[FoldSpec], root: str, source: str | None,
             lateness_seconds: int, out_dir: str | None, checkpoint_dir: str | None, finish: bool) -> KeyedFoldStream:
-    """Run the folds over what has arrived: by default over the stored access log file.
+    """Run the folds over what has arrived: by default over the stored access log.
 
     Each watched folder has its own outputs and checkpoints.
     """
-    folder, glob = (source, "*.parquet") if source else (root, "access_log.parquet")
-    own = f"{job}/{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-    stream = KeyedFoldStream(spark, specs, folder, out_dir or f"{output_root(spark)}/streams/{own}",
-                             checkpoint_dir or f"{checkpoint_root(spark)}/{own}", lateness_seconds, glob=glob)
+    own = f"{job}/{hashlib.sha256((source or root).encode()).hexdigest()[:12]}"
+    stream = KeyedFoldStream(spark, specs, source or arrival_path(root, "access_log"), out_dir or f"{output_root(spark)}/streams/{own}",
+                             checkpoint_dir or f"{checkpoint_root(spark)}/{own}", lateness_seconds,
+                             glob="*.parquet")
     stream.run_available()
     if finish:
         stream.finish()

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from campusflow.functions.dates import EPOCH, epoch_micros, ts_lit
 from campusflow.session import checkpoint_root, output_root
 from campusflow.sources.schemas import SCHEMAS
+from campusflow.sources.tables import arrival_path
 
 HOUR_MICROS = 3_600_000_000
 WORD = 64
@@ -60,7 +61,7 @@ def live_activity(spark: SparkSession, root: str, folders: dict[str, str] | None
     """Take in what has arrived since the last call and return the counts per hour.
 
     ``folders`` names the folder that the files of a table arrive in; by
-    default each table is its stored file under ``root``. Rows without a time
+    default each table is its stored file or folder under ``root``. Rows without a time
     or an arrival number are left out. A call goes on where the one before
     stopped, also after a failure.
     """
@@ -72,14 +73,13 @@ def live_activity(spark: SparkSession, root: str, folders: dict[str, str] | None
         reader = spark.readStream.schema(SCHEMAS[source])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if source in folders:
-            return reader.parquet(folders[source])
-        return reader.option("pathGlobFilter", f"{source}.parquet").parquet(root)
+        return reader.parquet(folders.get(source) or arrival_path(root, source))
 
     def store(changed: DataFrame, number: int) -> None:
         changed.select("source", "hour", "word", *[F.bit_count(name).alias(name) for name in COUNTS]).write.mode(
             "overwrite").parquet(f"{out}/batch={number}")
 
+    spark.createDataFrame([], STORED).write.mode("overwrite").parquet(f"{out}/batch=-1")  # there before any file arrives
     marks = reduce(DataFrame.unionByName, [_marks(arriving(source), source) for source in SOURCES])
     words = marks.groupBy("source", "hour", "word").agg(*[F.bit_or(name).alias(name) for name in COUNTS])
     (words.writeStream.outputMode("update").foreachBatch(store)

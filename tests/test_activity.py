@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 from campusflow.sources.schemas import SCHEMAS
+from campusflow.sources.tables import read_table, table_path
 from campusflow.streaming.activity import COUNTS, LIVE_ACTIVITY_SQL, SOURCES, current_activity, live_activity
 from tests.conftest import assert_same_rows
 
@@ -10,6 +11,19 @@ def test_activity_matches_sql(spark, duck, root):
     assert_same_rows(live_activity(spark, root), duck, LIVE_ACTIVITY_SQL)
 
 
+def test_tables_stored_as_folders_of_parts(spark, tmp_path, duck, root):
+    for source in SOURCES:
+        read_table(spark, root, source).repartition(3).write.parquet(table_path(str(tmp_path), source))
+    assert_same_rows(live_activity(spark, str(tmp_path)), duck, LIVE_ACTIVITY_SQL)
+
+
+def test_nothing_has_arrived_yet(spark, tmp_path):
+    folders = {source: str(tmp_path / source) for source in SOURCES}
+    for folder in folders.values():
+        os.mkdir(folder)
+    assert live_activity(spark, str(tmp_path), folders).count() == 0
+
+
 def test_late_and_repeated_rows_across_a_restart(spark, tmp_path):
     """Made-up rows: a batch with repeats and late rows arrives after the first counts were shown."""
     hour = lambda h: dt.datetime(2024, 1, 1, h, 30)

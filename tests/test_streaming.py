@@ -128,3 +128,10 @@ def test_audit_trail_from_streams(spark, root, staged, tmp_path):
     assert _rows(got) == _rows(want)
     after = _files(f"{out}/audit_requests") | _files(f"{out}/audit_logins")
     assert before and before.items() <= after.items()  # appended files stay untouched
+
+
+def test_log_stored_as_a_folder_of_parts(spark, root, tmp_path):
+    Tables(spark, root).access_log.where("id % 20 = 0").repartition(3).write.parquet(str(tmp_path / "access_log.parquet"))
+    got = S.login_lockout_stream(spark, str(tmp_path))
+    want = A.login_lockout(Tables(spark, str(tmp_path)).access_log)
+    assert got.count() > 0 and _rows(got) == _rows(want)
