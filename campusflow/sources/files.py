@@ -1,4 +1,9 @@
-"""Scanning an upload store: every file with its path, size and bytes."""
+"""Scanning an upload store: every file with its path, size and bytes.
+
+Files lie in the store's folder by their own names, or small ones as rows of
+packs: a file of its own takes a block of disk and an entry in every listing,
+however few bytes it has.
+"""
 
 from __future__ import annotations
 
@@ -14,8 +19,27 @@ VERSION_SCHEMA = T.StructType([
 ])
 
 
+#: Folder of the packs in a store. A listing leaves out names that begin like this.
+PACKS = "_packs"
+PACKED = "relative_path string, content binary"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def pack_uploads(files: DataFrame, store: str) -> None:
+    """Add small ``files (relative_path, content)`` to the packs of the store.
+
+    Scans read thousands of packed files at a time, so those of more than some
+    64 KB should lie in the folder. A path must be in the store only once.
+    """
+    files.select("relative_path", "content").write.mode("append").parquet(f"{store.rstrip('/')}/{PACKS}")
+
+
 def scan_uploads(spark: SparkSession, store: str) -> DataFrame:
-    """All files under ``store`` as (relative_path, file_size, content).
+    """All files under ``store``, packed or not, as (relative_path, file_size, content).
 
     ``relative_path`` is the path below the store folder, which is how
     document rows name their files.
@@ -25,7 +49,13 @@ def scan_uploads(spark: SparkSession, store: str) -> DataFrame:
     prefix = store.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), r"^file:", "")
     rel = F.substring_index(rel, prefix.replace("file:", ""), -1)
-    return files.select(rel.alias("relative_path"), F.col("length").alias("file_size"), "content")
+    loose = files.select(rel.alias("relative_path"), F.col("length").alias("file_size"), "content")
+    packs = prefix + PACKS
+    if not _exists(spark, packs):
+        return loose
+    packed = spark.read.schema(PACKED).parquet(packs)
+    return loose.unionByName(packed.select(
+        "relative_path", F.octet_length("content").cast("long").alias("file_size"), "content"))
 
 
 def append_versions(records: DataFrame, store: str) -> None:
@@ -36,7 +66,6 @@ def append_versions(records: DataFrame, store: str) -> None:
 
 def read_versions(spark: SparkSession, store: str) -> DataFrame:
     """Read the version store with its fixed schema; a store that does not exist yet is empty."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not _exists(spark, store):
         return spark.createDataFrame([], VERSION_SCHEMA)
     return spark.read.schema(VERSION_SCHEMA).json(store)
