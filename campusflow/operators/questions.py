@@ -29,9 +29,9 @@ def unanswered_groups(tickets: DataFrame, matches: DataFrame, min_share: float,
     sets = write_and_reload(asked.groupBy("terms").agg(F.min("id").alias("set_id")), out.work("sets"))
     links = write_and_reload(similar_sets(sets, min_share), out.work("links"))
     labels = connected_components(links, out, "groups").withColumnRenamed("id", "set_id")
-    members = asked.join(sets, "terms").join(labels, "set_id", "left").select(
+    members = asked.join(sets.hint("merge"), "terms").join(labels, "set_id", "left").select(
         "id", F.coalesce("component", "set_id").alias("group_id"))
-    groups = members.join(tickets.select("id", "student_id", "created_at"), "id").groupBy("group_id").agg(
+    groups = members.join(tickets.select("id", "student_id", "created_at").hint("merge"), "id").groupBy("group_id").agg(
         F.count(F.lit(1)).alias("tickets"), F.count_distinct("student_id").alias("students"),
         F.min("created_at").alias("first_asked"), F.max("created_at").alias("last_asked")).where("tickets > 1")
     questions = tickets.select(F.col("id").alias("group_id"), F.col("description").alias("question"))
@@ -43,7 +43,11 @@ def similar_sets(sets: DataFrame, min_share: float) -> DataFrame:
 
     Alike sets differ in few terms. If all terms are dealt into some parts more
     than that, one or two parts must be the same in both sets. So only sets
-    that agree in such parts are compared, however common their terms are.
+    that agree in such parts are compared, however common their terms are. Most
+    of these are told apart by 64 bits each, before any pair is kept.
+
+    A few megabytes of stored sets have many times as much in signatures, so
+    every join here is merged and none sends a side through the driver.
     """
     share = Fraction(str(min_share))  # whole numbers decide whether a share is reached exactly
     part, whole = share.numerator, share.denominator
@@ -51,14 +55,17 @@ def similar_sets(sets: DataFrame, min_share: float) -> DataFrame:
     step = _step(size)
     largest = F.floor(size * whole / part).cast("int")
     bounds = F.sequence(_bound(size), _bound(largest), step)  # of the larger sets that may be alike
-    smaller = _signed(sets.select("set_id", "terms", F.explode(bounds).alias("bound")), part, whole)
+    smaller = _signed(sets.select("set_id", "terms", F.explode(bounds).alias("bound")), part, whole).hint("merge")
     larger = _signed(sets.select("set_id", "terms", _bound(size).alias("bound")), part, whole)
-    less = larger.select("bound", "signature", F.col("set_id").alias("a"), F.col("size").alias("a_size"))
+    less = larger.select("bound", "signature", F.col("set_id").alias("a"), F.col("size").alias("a_size"),
+                         F.col("sketch").alias("a_sketch"))
+    apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("a_sketch"))).cast("long")  # never more than the terms that differ
     pairs = (less.join(smaller, ["bound", "signature"])
              .where((F.col("size") < F.col("a_size")) | ((F.col("size") == F.col("a_size")) & (F.col("set_id") < F.col("a"))))
+             .where(apart * (whole + part) <= (F.col("size") + F.col("a_size")) * (whole - part))
              .select("a", F.col("set_id").alias("b")).distinct())
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("terms").alias("x")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("terms").alias("y")), "b"))
+    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("terms").alias("x")).hint("merge"), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("terms").alias("y")).hint("merge"), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(whole * shared >= part * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
@@ -73,7 +80,10 @@ def _bound(size: Column) -> Column:
 
 
 def _signed(sets: DataFrame, part: int, whole: int) -> DataFrame:
-    """``set_id, size, bound, signature``: alike sets of at most ``bound`` terms have a signature in common."""
+    """``set_id, size, sketch, bound, signature``: alike sets of at most ``bound`` terms have a signature in common.
+
+    A bit of ``sketch`` tells whether the number of terms that fall on it is odd.
+    """
     differ = F.floor(2 * F.col("bound") * (whole - part) / (whole + part)).cast("int")
     few = F.col("differ") <= MOST_IN_PAIRS
     hashes = F.transform("terms", lambda term: F.xxhash64(term))
@@ -81,7 +91,9 @@ def _signed(sets: DataFrame, part: int, whole: int) -> DataFrame:
         i, F.filter("hashes", lambda h: F.pmod(h, F.col("parts")) == i)))
     pairs = F.flatten(F.transform("dealt", lambda x, i: F.transform(
         F.slice("dealt", i + 2, F.col("parts")), lambda y: F.xxhash64(x, y))))
+    sketch = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
     return (sets.withColumn("differ", differ).withColumn("parts", F.col("differ") + F.when(few, 2).otherwise(1))
             .withColumn("hashes", hashes).withColumn("dealt", dealt)
-            .select("set_id", F.size("terms").alias("size"), "bound", F.explode(F.when(few, pairs).otherwise(F.col("dealt")))
-                    .alias("signature")))
+            .select("set_id", F.size("terms").alias("size"), sketch.alias("sketch"), "bound",
+                    F.explode(F.when(few, pairs).otherwise(F.col("dealt"))).alias("signature")))

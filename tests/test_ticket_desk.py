@@ -70,3 +70,12 @@ def test_similar_sets_equal_all_pairs(spark, share):
     got = [tuple(sorted(r)) for r in similar_sets(frame, share).collect()]
     want = {(i, j) for i in sets for j in sets if i < j and 10 * len(sets[i] & sets[j]) >= round(10 * share) * len(sets[i] | sets[j])}
     assert len(got) == len(want) and set(got) == want
+
+
+def test_signatures_of_small_files_are_not_broadcast(spark, tmp_path):
+    """The sets take little room as stored, but many times that once their signatures are made."""
+    sets = [(i, sorted({f"w{i * k % 97}" for k in range(1, 20)})) for i in range(200)]
+    spark.createDataFrame(sets, "set_id long, terms array<string>").write.parquet(str(tmp_path / "sets"))
+    links = similar_sets(spark.read.parquet(str(tmp_path / "sets")), 0.8)
+    plan = spark._jvm.PythonSQLUtils.explainString(links._jdf.queryExecution(), "simple")
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
