@@ -3,10 +3,12 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold. Sets of similar size share a band. Within a band, linked sets
 differ in at most ``k`` elements, so when the hashed element domain is cut
-into ``(k + 1) / 2`` partitions, at least one partition differs in at most one
+into ``k / 2 + 2`` partitions, at least two partitions differ in at most one
 element. Each partition has three cells; leaving out one cell at a time gives
-three signatures, one of which both sets must share. No link can be missed,
-and no pair without a shared signature is ever compared.
+three signatures, one of which both sets must share. Where the cells left are
+empty, a fixed share of all sets would have that signature, so it only counts
+together with a second empty one. No link can be missed, and no pair without a
+shared signature is ever compared.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from campusflow.sources.store import RunOutputs, write_and_reload
 
 #: Ratio between the largest and the smallest set of a band.
 BAND_RATIO = 1.4
+#: Most elements by which linked sets differ in the stretch of partitions where they differ least.
+MOST_APART = 32
 #: Members of a signature group that one block holds; larger groups are compared block by block.
 BLOCK = 512
 #: Sets a task remembers, so that a text copied many times sends its signatures once per task.
@@ -59,14 +63,32 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _band_signatures(elements: np.ndarray, number: int, high: int, percent: int) -> np.ndarray:
+    """Signatures of a set in one band. Empty ones count in twos, within stretches of the partitions.
+
+    Linked sets differ in at most ``MOST_APART`` elements in one stretch at
+    least, and in at most one element in two partitions of it.
+    """
     differ = 2 * high * (100 - percent) // (100 + percent)
-    partitions = differ // 2 + 1
-    cells = np.zeros(3 * partitions, np.uint64)
     spread = mix(elements + mix(np.array([number], np.uint64)))
-    np.add.at(cells, (spread >> np.uint64(20)) % np.uint64(3 * partitions), spread)
-    whole = np.repeat(cells.reshape(-1, 3).sum(axis=1, dtype=np.uint64), 3)
-    place = np.arange(3 * partitions, dtype=np.uint64) * GOLDEN + np.uint64(number)
-    return mix(whole - cells + mix(place))
+    if not differ:  # only equal sets link
+        return mix(spread.sum(keepdims=True, dtype=np.uint64) + np.uint64(number))
+    stretches = differ // (MOST_APART + 1) + 1
+    width = 3 * (differ // stretches // 2 + 2)
+    cell = ((spread >> np.uint64(20)) % np.uint64(stretches * width)).astype(np.int64)
+    sums, held = np.zeros(stretches * width, np.uint64), np.bincount(cell, minlength=stretches * width)
+    np.add.at(sums, cell, spread)
+    rest, left = (np.repeat(x.reshape(-1, 3).sum(axis=1, dtype=x.dtype), 3) - x for x in (sums, held))
+    place = np.arange(len(sums), dtype=np.uint64) * GOLDEN + np.uint64(number)
+    signed = mix(rest + mix(place))
+    out, empty = [signed[left > 0]], np.flatnonzero(left == 0)
+    for step in range(1, len(empty)):
+        one, other = empty[:-step], empty[step:]
+        near = one // width == other // width
+        if not near.any():
+            break
+        near &= one // 3 != other // 3
+        out.append(mix(signed[one[near]] * GOLDEN + signed[other[near]]))
+    return np.concatenate(out)
 
 
 def parity_sketch(elements: np.ndarray, percent: int) -> bytes:
@@ -249,34 +271,54 @@ def _passing_pairs(groups: DataFrame, sets: DataFrame, labels: DataFrame | None,
     keyed = groups.withColumn("grp", F.xxhash64("one", "other"))
     members = keyed.select("grp", F.lit(0).alias("side"), F.explode("one").alias("set_id")).union(
         keyed.select("grp", F.lit(1).alias("side"), F.explode("other").alias("set_id")))
-    rows = members.join(known, "set_id")
-    if labels is not None:
-        mixed = rows.groupBy("grp").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        rows = rows.join(mixed.where("lo <> hi").select("grp"), "grp")
+    rows = members.join(known, "set_id").select("grp", "side", "set_id", "n", "sketch", "component")
     every = labels is not None
-    return (rows.groupBy("grp").applyInArrow(lambda table: _compare(table, percent, every), "a long, b long")
-            .distinct())
-
-
-def _compare(table: pa.Table, percent: int, every: bool) -> pa.Table:
-    """One group (two blocks at most): pairs whose sketches differ in no more bits than links may."""
-    table = table.sort_by([("side", "ascending"), ("set_id", "ascending")])
-    ids, sides, sizes = (table[c].to_numpy() for c in ("set_id", "side", "n"))
-    component = table["component"].to_pylist()
-    sketches = [np.frombuffer(s, np.uint8) for s in table["sketch"].to_pylist()]
-    two = sides[-1] == 1
-    a, b = [], []
-    for i in range(1, len(ids)):
-        for j in range(i):
-            if two and sides[i] == sides[j] or every and component[i] == component[j]:
-                continue
-            most = allowed_difference(int(sizes[i] + sizes[j]), percent)
-            if abs(int(sizes[i]) - int(sizes[j])) <= most and sketch_distance(sketches[i], sketches[j]) <= most:
-                a.append(min(ids[i], ids[j]))
-                b.append(max(ids[i], ids[j]))
-                if not every:
-                    break
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return (rows.repartition("grp").sortWithinPartitions("grp", "side", "set_id")
+            .mapInArrow(lambda batches: _compare(batches, percent, every), "a long, b long").distinct())
+
+
+def _compare(batches: Iterator[pa.RecordBatch], percent: int, every: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of the same group (two blocks at most) whose sketches differ in no more bits than links may.
+
+    Most groups have a few sets only, so the sorted rows are read many groups
+    at a time; the last group of a batch waits for the rest of its rows.
+    """
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        groups = rows["grp"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+        ends = np.r_[starts[1:], len(groups)]
+        several = ends - starts > 1
+        sides, ids, sizes, component = (rows[c].to_pylist() for c in ("side", "set_id", "n", "component"))
+        sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in rows["sketch"]]
+        a, b = [], []
+        for start, end in zip(starts[several].tolist(), ends[several].tolist()):
+            two = sides[end - 1] == 1
+            for i in range(start + 1, end):
+                for j in range(start, i):
+                    if two and sides[i] == sides[j] or every and component[i] == component[j]:
+                        continue
+                    most = allowed_difference(sizes[i] + sizes[j], percent)
+                    if abs(sizes[i] - sizes[j]) <= most and sketch_distance(sketches[i], sketches[j]) <= most:
+                        a.append(min(ids[i], ids[j]))
+                        b.append(max(ids[i], ids[j]))
+                        if not every:
+                            break
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    waiting = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if waiting is not None:
+            rows = pa.concat_tables([waiting, rows])
+        if not len(rows):
+            continue
+        groups = rows["grp"].to_numpy()
+        last = len(groups) - int(np.argmax(groups[::-1] != groups[-1])) if groups[0] != groups[-1] else 0
+        if last:
+            yield pairs(rows.slice(0, last))
+        waiting = rows.slice(last)
+    if waiting is not None:
+        yield pairs(waiting)
 
 
 def _verified(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle: int, percent: int,

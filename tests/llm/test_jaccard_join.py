@@ -88,3 +88,21 @@ def test_null_ids_and_ids_with_several_texts(spark):
     got = J.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
     assert sorted(map(tuple, got), key=str) == sorted(
         [(None, 38, 7), (7, 37, 7), (5, 38, 3), (5, 38, 4), (3, 37, 3), (4, 37, 4)], key=str)
+
+
+def test_unrelated_sets_rarely_share_a_signature():
+    """Sets without a common element; what many of them shared would be compared in all pairs."""
+    rng = np.random.default_rng(3)
+    signed = np.concatenate([J.signatures(rng.integers(0, 1 << 63, 100, dtype=np.uint64), 80) for _ in range(3000)])
+    assert np.unique(signed, return_counts=True)[1].max() < 8
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 60), 150, 700, 3000] * 5:
+        kept = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        spare = rng.integers(0, 1 << 63, 100 * size // percent - size, dtype=np.uint64)
+        cut = int(rng.integers(0, len(spare) + 1))
+        one, other = np.concatenate([kept, spare[:cut]]), np.concatenate([kept, spare[cut:]])
+        assert len(np.intersect1d(J.signatures(one, percent), J.signatures(other, percent)))
