@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,35 +31,45 @@ def ip_validity(log: DataFrame) -> DataFrame:
                     .alias("version"), "count"))
 
 
-def sessionize(rows: DataFrame, key: str, gap_seconds: int,
-               bucket_seconds: int | None = None) -> DataFrame:
-    """Add ``session`` (epoch micros of the session's first row) per ``key``.
+def session_bucket(gap_seconds: int, bucket_seconds: int | None = None) -> Column:
+    """Time bucket of a row by its ``t``: 48 gaps wide, so that few sessions reach into a second one."""
+    return F.floor(F.col("t") / F.lit((bucket_seconds or 48 * gap_seconds) * MICROS))
+
+
+def sessionize(rows: DataFrame, key: str | list[str], gap_seconds: int,
+               bucket_seconds: int | None = None, bucket: str | None = None) -> DataFrame:
+    """Add ``session`` (epoch micros of the session's first row) per ``key``, whose columns hold no null.
 
     A row starts a session when it is the key's first row or comes at least
     ``gap_seconds`` after the previous row (by ``t``, then ``id``). Windows
-    run per (key, time bucket); the previous bucket's last time and last
-    session start reach the next bucket through a per-bucket summary.
+    run per (key, time bucket). Only rows at a bucket's very start can go on
+    with an earlier session; they learn it from a summary of the buckets that
+    have rows within a gap of their edges. Rows that were dealt by key and
+    ``session_bucket`` name that column in ``bucket`` and are not moved again.
     """
-    gap = gap_seconds * MICROS
-    # Ten gaps per bucket, at most an hour: a bucket bounds what one window task sorts.
-    width = bucket_seconds or min(BUCKET_SECONDS, 10 * gap_seconds)
-    b = rows.withColumn("_b", F.floor(F.col("t") / F.lit(width * MICROS)))
-    in_bucket = Window.partitionBy(key, "_b").orderBy("t", "id")
-    b = b.withColumn("_prev", F.lag("t").over(in_bucket))
-    per_key = Window.partitionBy(key).orderBy("_b")
-    last = b.groupBy(key, "_b").agg(F.max("t").alias("_last"))
-    carry_t = last.select(key, "_b", F.lag("_last").over(per_key).alias("_carry_t"))
-    b = b.join(carry_t, [key, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_carry_t"))
-    b = b.withColumn("_start", prev.isNull() | (F.col("t") - prev >= F.lit(gap)))
+    gap = F.lit(gap_seconds * MICROS)
+    width = F.lit((bucket_seconds or 48 * gap_seconds) * MICROS)
+    at = bucket or "_b"
+    keys = [key] if isinstance(key, str) else key
+    b = rows if bucket else rows.withColumn(at, session_bucket(gap_seconds, bucket_seconds))
+    in_bucket = Window.partitionBy(*keys, at).orderBy("t", "id")
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_local", F.max(F.when(F.col("_start"), F.col("t"))).over(upto))
-    starts = b.groupBy(key, "_b").agg(F.max(F.when(F.col("_start"), F.col("t"))).alias("_bs"))
-    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
-    carry_s = starts.select(key, "_b", F.max("_bs").over(before).alias("_carry_s"))
-    return (b.join(carry_s, [key, "_b"])
-            .withColumn("session", F.coalesce(F.col("_local"), F.col("_carry_s")))
-            .drop("_b", "_prev", "_carry_t", "_start", "_local", "_carry_s"))
+    b = b.withColumn("_prev", F.lag("t").over(in_bucket)).withColumn("_first", F.first("t").over(upto))
+    b = b.withColumn("_local", F.max(F.when(F.col("t") - F.col("_prev") >= gap, F.col("t"))).over(upto))
+
+    early = F.col("_first") < F.col(at) * width + gap
+    late = F.col("_last") >= (F.col(at) + 1) * width - gap
+    edges = b.groupBy(*keys, at).agg(F.min("t").alias("_first"), F.max("t").alias("_last"),
+                                     F.max("_local").alias("_start")).where(early | late)
+    per_key = Window.partitionBy(*keys).orderBy(at)
+    before = F.lag("_last").over(per_key)
+    edges = edges.withColumn("_opens", F.when(before.isNull() | (F.col("_first") - before >= gap), F.col("_first")))
+    running = F.max(F.coalesce("_start", "_opens")).over(per_key.rowsBetween(Window.unboundedPreceding, -1))
+    entered = (edges.withColumn("_entered", F.coalesce("_opens", running)).where(early)
+               .select(*keys, at, "_entered"))
+    return (b.join(entered, [*keys, at], "left")
+            .withColumn("session", F.coalesce("_local", "_entered", "_first"))
+            .drop("_b", "_prev", "_first", "_local", "_entered"))
 
 
 RATE_SCHEMA = T.StructType([
@@ -367,9 +377,14 @@ def _fold_in_blocks(rows: DataFrame, key: str, cap: int, span_us: int | None, de
             .sortWithinPartitions("key", "block", "kind", "t", "id").mapInPandas(_folder(decide, key), schema))
 
 
-def requests_once(log: DataFrame) -> DataFrame:
-    """One row per request id (redelivered copies are identical)."""
-    return log.dropDuplicates(["id"])
+def requests_once(log: DataFrame, *dealt_by: str) -> DataFrame:
+    """One row per request id (redelivered copies are identical).
+
+    Copies also agree in the columns ``dealt_by``. Naming those that a later
+    step deals the rows by saves moving every row twice.
+    """
+    rows = log.repartition(*dealt_by) if dealt_by else log
+    return rows.dropDuplicates([*dealt_by, "id"])
 
 
 def rate_limit(log: DataFrame, limit: int = 100, window_seconds: int = 60,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.dates import date_lit, epoch_micros, in_day_range, to_date, ts_lit
-from campusflow.operators.access import requests_once, sessionize
+from campusflow.operators.access import requests_once, session_bucket, sessionize
 
 MONEY = "decimal(28,2)"
 
@@ -103,16 +103,29 @@ def payment_disagreements(payments: DataFrame) -> DataFrame:
 
 
 def portal_sessions(log: DataFrame, timeout_seconds: int = 1800) -> DataFrame:
-    """Visits per address and browser, each ended by ``timeout_seconds`` without a request."""
-    requests = requests_once(log.where("ip is not null")).select(
-        "id", "ts", "ip", "user_agent", "path", "username", "success", epoch_micros(F.col("ts")).alias("t"),
-        F.to_json(F.struct("ip", "user_agent")).alias("visitor"))
+    """Visits per address and browser, each ended by ``timeout_seconds`` without a request.
+
+    The rows are dealt by visitor and day, where each visit is summed up per
+    page, and these sums are dealt by visit. A visitor that never pauses is
+    thus spread over its days.
+    """
+    visitor = ["ip", "browser"]
+    browser = F.coalesce(F.concat(F.lit("="), "user_agent"), F.lit(""))  # empty for null, so that it can be joined
+    requests = log.where("ip is not null").select(
+        "id", "ts", "ip", browser.alias("browser"), "path", "username", "success", epoch_micros(F.col("ts")).alias("t"))
+    once = requests_once(requests.withColumn("day", session_bucket(timeout_seconds)), *visitor, "day")
     login = F.col("path") == "/login"
     signed_in = login & F.col("success") & F.col("username").isNotNull()
-    return sessionize(requests, "visitor", timeout_seconds).groupBy("ip", "user_agent", "session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("path").alias("pages"), F.count_if(login & ~F.col("success")).alias("failed_logins"),
-        F.max_by("username", F.when(signed_in, F.struct("ts", "id"))).alias("username")).drop("session")
+    pages = sessionize(once, visitor, timeout_seconds, bucket="day").groupBy(*visitor, "day", "session", "path").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.count_if(login & ~F.col("success")).alias("failed"),
+        F.max(F.when(signed_in, F.struct("ts", "id", "username"))).alias("login"))
+    return pages.repartition(*visitor, "session").groupBy(*visitor, "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("requests"),
+        F.count_distinct("path").alias("pages"), F.sum("failed").alias("failed_logins"),
+        F.max("login").alias("login")).select(
+        "ip", F.when(F.col("browser") != "", F.expr("substring(browser, 2)")).alias("user_agent"), "session_start",
+        "session_end", "requests", "pages", "failed_logins", F.col("login.username").alias("username"))
 
 
 def cohorts(students: DataFrame, documents: DataFrame, payments: DataFrame, log: DataFrame, as_of) -> DataFrame:
