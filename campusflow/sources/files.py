@@ -35,7 +35,8 @@ def pack_uploads(files: DataFrame, store: str) -> None:
     Scans read thousands of packed files at a time, so those of more than some
     64 KB should lie in the folder. A path must be in the store only once.
     """
-    files.select("relative_path", "content").write.mode("append").parquet(f"{store.rstrip('/')}/{PACKS}")
+    (files.select("relative_path", "content").write.mode("append").option("compression", "zstd")
+     .parquet(f"{store.rstrip('/')}/{PACKS}"))
 
 
 def scan_uploads(spark: SparkSession, store: str) -> DataFrame:
@@ -59,9 +60,9 @@ def scan_uploads(spark: SparkSession, store: str) -> DataFrame:
 
 
 def append_versions(records: DataFrame, store: str) -> None:
-    """Append version metadata records to the JSON store (one object per line)."""
+    """Append version metadata records to the JSON store (one object per line, in gzip files)."""
     (records.select([f.name for f in VERSION_SCHEMA.fields])
-     .write.mode("append").option("ignoreNullFields", True).json(store))
+     .write.mode("append").option("ignoreNullFields", True).option("compression", "gzip").json(store))
 
 
 def read_versions(spark: SparkSession, store: str) -> DataFrame:
